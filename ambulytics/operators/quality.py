@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ambulytics.functions.jsonvalue import json_is_usable
+from ambulytics.functions.jsonvalue import strict_json
 from ambulytics.functions.timestamps import parse_feed_timestamp
 
 TIMESTAMP_COLUMNS = ("incident_ts", "response_start_ts", "response_end_ts")
@@ -24,18 +24,42 @@ TIMESTAMP_COLUMNS = ("incident_ts", "response_start_ts", "response_end_ts")
 # Rule names, in report order: each is named by the column it checks.
 INCIDENT_RULES = ("incident_ts", "response_start_ts", "response_end_ts", "metadata_json", "incident_type")
 
+# Parsed companions of the raw columns, added by parse_incident_fields.
+PARSED = {
+    "incident_ts": "event_ts",
+    "response_start_ts": "response_start_parsed",
+    "response_end_ts": "response_end_parsed",
+    "metadata_json": "metadata_value",
+}
 
-def incident_rule_breaks() -> dict[str, Column]:
-    """For each load rule, a condition that is true when a raw incidents row breaks it."""
-    rules = {c: parse_feed_timestamp(c).isNull() for c in TIMESTAMP_COLUMNS}
-    rules["metadata_json"] = ~json_is_usable("metadata_json")
-    rules["incident_type"] = F.col("incident_type").isNull()
-    return rules
 
+def parse_incident_fields(incidents: DataFrame) -> DataFrame:
+    """Add the parsed times (zone-less) and the metadata's JSON value, each parsed once."""
+    return incidents.select(
+        "*",
+        *[parse_feed_timestamp(raw).alias(PARSED[raw]) for raw in TIMESTAMP_COLUMNS],
+        strict_json("metadata_json").alias(PARSED["metadata_json"]),
+    )
+
+
+def rule_breaks() -> dict[str, Column]:
+    """For each load rule, a condition on parsed rows that is true when the row breaks it.
 
-def is_valid_incident() -> Column:
-    """True when a raw incidents row breaks no load rule."""
-    return ~reduce(lambda a, b: a | b, incident_rule_breaks().values())
+    A JSON ``null`` text parses to a variant holding null, which is a usable
+    value; only unusable text gives SQL null.
+    """
+    breaks = {raw: F.col(parsed).isNull() for raw, parsed in PARSED.items()}
+    breaks["incident_type"] = F.col("incident_type").isNull()
+    return breaks
+
+
+def with_broken_rules(parsed: DataFrame) -> DataFrame:
+    """Add ``broken_rules``: the names of the load rules a parsed row breaks, empty when valid."""
+    rules = F.filter(
+        F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rule_breaks().items()]),
+        lambda x: x.isNotNull(),
+    )
+    return parsed.withColumn("broken_rules", rules)
 
 
 def incident_rule_violations(incidents: DataFrame) -> DataFrame:
@@ -43,24 +67,14 @@ def incident_rule_violations(incidents: DataFrame) -> DataFrame:
     broken = F.array(
         *[
             F.when(cond, F.struct(F.lit(rule).alias("rule"), F.col(rule).cast("string").alias("bad_value")))
-            for rule, cond in incident_rule_breaks().items()
+            for rule, cond in rule_breaks().items()
         ]
     )
-    return incidents.select(
+    return parse_incident_fields(incidents).select(
         "incident_id", F.explode(F.filter(broken, lambda x: x.isNotNull())).alias("v")
     ).select("incident_id", "v.rule", "v.bad_value")
 
 
-def with_broken_rules(incidents: DataFrame) -> DataFrame:
-    """Add ``broken_rules``: the names of the load rules a row breaks, empty when valid."""
-    breaks = incident_rule_breaks()
-    rules = F.filter(
-        F.array(*[F.when(cond, F.lit(rule)) for rule, cond in breaks.items()]),
-        lambda x: x.isNotNull(),
-    )
-    return incidents.withColumn("broken_rules", rules)
-
-
 def _key_text(c: str) -> Column:
     return F.col(c).cast("string")
 

@@ -86,13 +86,11 @@ def rolling_sla_breaches_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def response_percentiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
-    return reports.response_percentiles(star.fact_rows, star.dim_incident_type)
+    return reports.response_percentiles(_star(spark, source_dir).valid)
 
 
 def approx_response_percentiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
-    return reports.approx_response_percentiles(star.fact_rows, star.dim_incident_type)
+    return reports.approx_response_percentiles(_star(spark, source_dir).valid)
 
 
 def daily_incident_delta_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,15 +42,14 @@ def rolling_sla_breaches(star: DataFrame, rows: int = 7) -> DataFrame:
     ).orderBy("full_date", "hospital_name")
 
 
-def response_percentiles(fact: DataFrame, types_dim: DataFrame) -> DataFrame:
+def response_percentiles(rows: DataFrame) -> DataFrame:
     """Exact interpolated median and 90th percentile, and the mean, of response minutes per type.
 
-    The exact percentile keeps a count per distinct duration, so its state is
-    bounded by the number of distinct whole minutes, not by rows.
+    ``rows`` are fact rows with their type text (incident_type,
+    response_duration_minutes); unknown hospitals count. The exact percentile
+    keeps a count per distinct duration, so its state is bounded by the
+    number of distinct whole minutes, not by rows.
     """
-    rows = fact.select("incident_type_key", "response_duration_minutes").join(
-        types_dim.select("incident_type_key", "incident_type"), "incident_type_key"
-    )
     agg = rows.groupBy("incident_type").agg(
         F.percentile("response_duration_minutes", [0.5, 0.9]).alias("p"),
         F.avg("response_duration_minutes").alias("avg_response_min"),
@@ -63,7 +62,7 @@ def response_percentiles(fact: DataFrame, types_dim: DataFrame) -> DataFrame:
     ).orderBy(F.col("p90_response_min").desc_nulls_last(), "incident_type")
 
 
-def approx_response_percentiles(fact: DataFrame, types_dim: DataFrame, rank_error: float = 0.01) -> DataFrame:
+def approx_response_percentiles(rows: DataFrame, rank_error: float = 0.01) -> DataFrame:
     """Approximate median and 90th percentile per type, each an observed duration within rank_error.
 
     ``percentile_approx`` keeps a fixed-size sketch per group whatever the
@@ -71,9 +70,6 @@ def approx_response_percentiles(fact: DataFrame, types_dim: DataFrame, rank_erro
     stated bound.
     """
     accuracy = int(round(10 / rank_error))
-    rows = fact.select("incident_type_key", "response_duration_minutes").join(
-        types_dim.select("incident_type_key", "incident_type"), "incident_type_key"
-    )
     agg = rows.groupBy("incident_type").agg(
         F.count(F.lit(1)).alias("incident_count"),
         F.percentile_approx("response_duration_minutes", [0.5, 0.9], accuracy).alias("p"),
@@ -167,7 +163,7 @@ def triage_response_correlation(star: DataFrame) -> DataFrame:
     denominator = F.sqrt("vx") * F.sqrt("vy")
     corr = F.when(F.col("pairs") >= 2, F.try_divide(F.col("cov"), denominator))
     # Rounding noise can push |r| a hair past 1.
-    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))
+    corr = F.when(corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
     return agg.select("incident_type", "pairs", corr.alias("correlation"))
 
 

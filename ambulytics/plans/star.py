@@ -14,24 +14,23 @@ broadcast unconditionally.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ambulytics.functions.jsonvalue import normalized_json
 from ambulytics.functions.timestamps import (
     SHIFTS,
     calendar_columns,
     date_key,
     is_breach,
-    parse_feed_timestamp,
     response_minutes,
     shift_key,
 )
 from ambulytics.operators.keys import dense_int_keys, dense_sequence
-from ambulytics.operators.quality import with_broken_rules
+from ambulytics.operators.quality import parse_incident_fields, with_broken_rules
+from ambulytics.session import shared_root
 from ambulytics.sources.schemas import DETAIL_COLUMNS, FACT_COLUMNS
 
 SLA_MINUTES = 40
@@ -65,15 +64,15 @@ def prepare_incidents(incidents: DataFrame, sla_minutes: int = SLA_MINUTES) -> D
     is empty for a valid row. Jobs that read the result several times
     checkpoint it so the parsing is not repeated.
     """
-    tagged = with_broken_rules(incidents)
-    duration = response_minutes(
-        parse_feed_timestamp("response_start_ts"), parse_feed_timestamp("response_end_ts")
-    )
-    return (
-        tagged.withColumn("event_ts", parse_feed_timestamp("incident_ts"))
-        .withColumn("response_duration_minutes", duration)
-        .withColumn("is_breach_sla", is_breach("response_duration_minutes", sla_minutes))
-        .withColumn("metadata_norm", normalized_json("metadata_json"))
+    tagged = with_broken_rules(parse_incident_fields(incidents))
+    duration = response_minutes("response_start_parsed", "response_end_parsed")
+    return tagged.select(
+        *incidents.columns,
+        "broken_rules",
+        "event_ts",
+        duration.alias("response_duration_minutes"),
+        is_breach(duration, sla_minutes).alias("is_breach_sla"),
+        F.to_json("metadata_value").alias("metadata_norm"),
     )
 
 
@@ -147,10 +146,10 @@ def number_fact(rows: DataFrame) -> DataFrame:
 
 
 def star_rows(fact: DataFrame, dates: DataFrame, hospitals_dim: DataFrame, types_dim: DataFrame) -> DataFrame:
-    """Fact rows inner-joined to their date, hospital and type; unknown hospitals drop out.
+    """Numbered fact rows inner-joined to their date, hospital and type, as stored.
 
-    Works on the numbered fact or on :func:`fact_rows`. The hospital's own
-    city is used; the incident's reported city is not.
+    Unknown hospitals (null key) drop out. The hospital's own city is used;
+    the incident's reported city is not.
     """
     f = fact.select(
         "date_key",
@@ -171,12 +170,34 @@ def star_rows(fact: DataFrame, dates: DataFrame, hospitals_dim: DataFrame, types
     )
 
 
+def star_rows_by_natural_key(valid: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """The same star rows, computed from valid incidents without surrogate keys.
+
+    Each dimension key stands for exactly one date, hospital row or type
+    text, so joining on the natural values gives the rows of
+    :func:`star_rows` without numbering anything: one join instead of three.
+    """
+    hosp = hospitals.select("hospital_id", "hospital_name", F.col("city").alias("hospital_city"))
+    return valid.join(hosp, "hospital_id").select(
+        F.col("event_ts").cast("date").alias("full_date"),
+        "hospital_name",
+        F.col("hospital_city").alias("city"),
+        "incident_type",
+        shift_key("event_ts").alias("shift_key"),
+        "severity",
+        "patient_count",
+        "triage_minutes",
+        "response_duration_minutes",
+        "cost_usd",
+        "is_breach_sla",
+    )
+
+
 def incident_detail(star: DataFrame) -> DataFrame:
     """The dashboard's denormalized rows, in their published column order."""
     return star.select(*DETAIL_COLUMNS)
 
 
-@dataclass
 class StarModel:
     """The star tables of one load, defined lazily from the raw feeds.
 
@@ -184,33 +205,57 @@ class StarModel:
     the cluster's checkpoint folder) and every table reads that copy.
     """
 
-    incidents: DataFrame
-    hospitals: DataFrame
-    sla_minutes: int = SLA_MINUTES
-    checkpoint: bool = False
-
-    def __post_init__(self) -> None:
+    def __init__(
+        self,
+        incidents: DataFrame,
+        hospitals: DataFrame,
+        sla_minutes: int = SLA_MINUTES,
+        checkpoint: bool = False,
+    ) -> None:
+        self.incidents = incidents
+        self.hospitals = hospitals
+        self.sla_minutes = sla_minutes
+        self._checkpoint = checkpoint
+
+    @cached_property
+    def prepared(self) -> DataFrame:
         prepared = prepare_incidents(self.incidents, self.sla_minutes)
-        if self.checkpoint:
-            from ambulytics.session import shared_root
-
+        if self._checkpoint:
             shared_root(prepared.sparkSession)
             prepared = prepared.checkpoint(eager=True)
-        self.prepared = prepared
-        self.valid = valid_rows(prepared)
-        self.dim_date = dim_date(self.valid)
-        self.dim_incident_type = dim_incident_type(self.valid)
-        self.dim_hospital = dim_hospital(self.hospitals)
-        self.dim_shift = dim_shift(self.incidents.sparkSession)
-        self.fact_rows = fact_rows(self.valid, self.dim_hospital, self.dim_incident_type)
+        return prepared
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        return valid_rows(self.prepared)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return dim_date(self.valid)
+
+    @cached_property
+    def dim_incident_type(self) -> DataFrame:
+        return dim_incident_type(self.valid)
+
+    @cached_property
+    def dim_hospital(self) -> DataFrame:
+        return dim_hospital(self.hospitals)
+
+    @cached_property
+    def dim_shift(self) -> DataFrame:
+        return dim_shift(self.incidents.sparkSession)
+
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        return fact_rows(self.valid, self.dim_hospital, self.dim_incident_type)
 
     def fact(self) -> DataFrame:
         """The numbered fact, as published."""
         return number_fact(self.fact_rows)
 
     def star(self) -> DataFrame:
-        """Star rows of the unnumbered fact, for reports."""
-        return star_rows(self.fact_rows, self.dim_date, self.dim_hospital, self.dim_incident_type)
+        """Star rows for reports (no surrogate keys needed)."""
+        return star_rows_by_natural_key(self.valid, self.hospitals)
 
     def detail(self) -> DataFrame:
         return incident_detail(self.star())
