@@ -9,14 +9,33 @@ checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+from functools import reduce
 
-from ambulytics.operators.quality import incident_rule_violations
-from ambulytics.plans import dashboard, reports
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ambulytics.functions.measures import count_true
+from ambulytics.operators import governance, layout
+from ambulytics.operators.keys import dense_sequence
+from ambulytics.operators.quality import (
+    ColumnRule,
+    column_violations,
+    duplicate_keys,
+    incident_rule_violations,
+    orphan_keys,
+)
+from ambulytics.plans import core, dashboard, forecast, maintenance, normalized, reports, warehouse
 from ambulytics.plans.load import build_star_schema, load_counts, run_daily_kpis
-from ambulytics.plans.star import StarModel, incident_detail
+from ambulytics.plans.quality_summary import load_quality_summary
+from ambulytics.plans.star import FACT_ORDER, StarModel
 from ambulytics.session import fresh_location, join_path
 from ambulytics.sources.feeds import read_feed
+from ambulytics.sources.schemas import CORE_FACT_COLUMNS, FACT_COLUMNS, STREAM_EVENTS
+from ambulytics.sources.sinks import publish, write_parquet
+from ambulytics.streaming.alerts import breach_alerts
+from ambulytics.streaming.kpis import KPI_COLUMNS, read_event_stream, run_available, windowed_kpis
+from ambulytics.streaming.replay import arrival_batches, replay
 
 
 def _star(spark: SparkSession, source_dir: str) -> StarModel:
@@ -143,3 +162,416 @@ def triage_vs_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def detail_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.detail_records(dashboard.filter_detail(_star(spark, source_dir).detail()))
+
+
+# --- integrity reports --------------------------------------------------------------------
+
+STAR_COLUMN_RULES = [
+    ColumnRule("dim_hospital", "hospital_id", "not_null"),
+    ColumnRule("dim_hospital", "hospital_id", "max_length", 10),
+    ColumnRule("dim_hospital", "hospital_name", "max_length", 150),
+    ColumnRule("dim_hospital", "city", "max_length", 100),
+    ColumnRule("dim_hospital", "state", "max_length", 50),
+    ColumnRule("dim_hospital", "region", "max_length", 50),
+    ColumnRule("dim_incident_type", "incident_type", "not_null"),
+    ColumnRule("dim_incident_type", "incident_type", "max_length", 100),
+    ColumnRule("dim_date", "day_of_week", "max_length", 10),
+    ColumnRule("dim_date", "month_name", "max_length", 10),
+    ColumnRule("fact_emergency_response", "incident_id", "not_null"),
+    ColumnRule("fact_emergency_response", "date_key", "not_null"),
+    ColumnRule("fact_emergency_response", "hospital_key", "not_null"),
+    ColumnRule("fact_emergency_response", "incident_type_key", "not_null"),
+    ColumnRule("fact_emergency_response", "shift_key", "not_null"),
+]
+
+
+def duplicate_key_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values found more than once where a feed's key should be unique."""
+    checks = [
+        ("incidents", "incident_id"),
+        ("hospitals", "hospital_id"),
+        ("staff", "staff_id"),
+        ("incident_events", "event_id"),
+        ("incident_groups", "incident_type"),
+    ]
+    parts = [duplicate_keys(read_feed(spark, source_dir, t), t, k) for t, k in checks]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def orphan_key_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reference values that point at no parent row."""
+    hospitals = read_feed(spark, source_dir, "hospitals")
+    incidents = read_feed(spark, source_dir, "incidents")
+    return reduce(
+        DataFrame.unionByName,
+        [
+            orphan_keys(incidents, "incidents", "hospital_id", hospitals, "hospitals", "hospital_id"),
+            orphan_keys(read_feed(spark, source_dir, "staff"), "staff", "hospital_id", hospitals, "hospitals", "hospital_id"),
+            orphan_keys(
+                read_feed(spark, source_dir, "incident_events"), "incident_events", "incident_id",
+                incidents, "incidents", "incident_id",
+            ),
+        ],
+    )
+
+
+def column_rule_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NOT NULL and length rule breaches in the built star tables, one row per rule."""
+    star = _star(spark, source_dir)
+    tables = {
+        "dim_hospital": star.dim_hospital,
+        "dim_incident_type": star.dim_incident_type,
+        "dim_date": star.dim_date,
+        "fact_emergency_response": star.fact_rows,
+    }
+    return column_violations(tables, STAR_COLUMN_RULES)
+
+
+def load_quality_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per data-quality check of a load, always present."""
+    return load_quality_summary(
+        read_feed(spark, source_dir, "incidents"),
+        read_feed(spark, source_dir, "hospitals"),
+        read_feed(spark, source_dir, "staff"),
+        read_feed(spark, source_dir, "incident_events"),
+    )
+
+
+def stage_staff_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the roster unchanged as stg_staff and return the staged copy."""
+    path = join_path(fresh_location(spark, "staging"), "stg_staff")
+    write_parquet(read_feed(spark, source_dir, "staff"), path)
+    return spark.table(publish(spark, "core", "stg_staff", path))
+
+
+# --- normalized dimensions ---------------------------------------------------------------
+
+
+def _normalized(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    hospitals = read_feed(spark, source_dir, "hospitals")
+    groups = read_feed(spark, source_dir, "incident_groups")
+    star = _star(spark, source_dir)
+    regions = normalized.dim_region(hospitals)
+    states = normalized.dim_state(hospitals, regions)
+    cities = normalized.dim_city(hospitals, states)
+    group_dim = normalized.dim_incident_group(groups)
+    return {
+        "dim_region": regions,
+        "dim_state": states,
+        "dim_city": cities,
+        "dim_hospital_norm": normalized.dim_hospital_norm(star.dim_hospital, cities, states),
+        "dim_incident_group": group_dim,
+        "dim_incident_type_norm": normalized.dim_incident_type_norm(star.dim_incident_type, groups, group_dim),
+    }
+
+
+def dim_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return normalized.dim_region(read_feed(spark, source_dir, "hospitals"))
+
+
+def dim_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    hospitals = read_feed(spark, source_dir, "hospitals")
+    return normalized.dim_state(hospitals, normalized.dim_region(hospitals))
+
+
+def dim_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    hospitals = read_feed(spark, source_dir, "hospitals")
+    return normalized.dim_city(hospitals, normalized.dim_state(hospitals, normalized.dim_region(hospitals)))
+
+
+def dim_hospital_norm_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _normalized(spark, source_dir)["dim_hospital_norm"]
+
+
+def dim_incident_group_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return normalized.dim_incident_group(read_feed(spark, source_dir, "incident_groups"))
+
+
+def dim_incident_type_norm_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _normalized(spark, source_dir)["dim_incident_type_norm"]
+
+
+def build_normalized_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the six normalized dimensions, then follow the hierarchy back from the written tables."""
+    root = fresh_location(spark, "normalized")
+    for name, df in _normalized(spark, source_dir).items():
+        write_parquet(df, join_path(root, name))
+        publish(spark, "core", name, join_path(root, name))
+
+    def written(name: str) -> DataFrame:
+        return spark.read.parquet(join_path(root, name))
+
+    return normalized.hierarchy_check(
+        written("dim_hospital_norm"), written("dim_city"), written("dim_state"), written("dim_region")
+    )
+
+
+# --- raw landing and the natural-key core --------------------------------------------------
+
+# Audit time stamped on rows by the jobs below, fixed so reruns compare equal.
+AUDIT_TIME = datetime.datetime(2026, 7, 1, 0, 0, 0)
+
+
+def land_raw_incidents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the whole incident feed, typed, to a raw landing table and return the table."""
+    path = join_path(fresh_location(spark, "raw"), "incidents_landing")
+    write_parquet(core.land_raw_incidents(read_feed(spark, source_dir, "incidents"), AUDIT_TIME), path, mode="append")
+    return spark.table(publish(spark, "raw", "incidents_landing", path))
+
+
+def land_incident_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the JSON incident events, payload parsed, to a raw landing table and return the table."""
+    path = join_path(fresh_location(spark, "raw"), "incident_events_landing")
+    write_parquet(core.land_incident_events(read_feed(spark, source_dir, "incident_events"), AUDIT_TIME), path, mode="append")
+    return spark.table(publish(spark, "raw", "incident_events_landing", path))
+
+
+def _write_core(spark: SparkSession, source_dir: str, database: str = "core") -> tuple[str, str, str]:
+    """Replace core_fact and core_hospital; return (fact table, hospital table, root folder)."""
+    root = fresh_location(spark, "core")
+    star = _star(spark, source_dir)
+    write_parquet(core.core_fact(star.valid, AUDIT_TIME), join_path(root, "core_fact"))
+    write_parquet(core.core_hospital(read_feed(spark, source_dir, "hospitals")), join_path(root, "core_hospital"))
+    fact = publish(spark, database, "core_fact", join_path(root, "core_fact"))
+    hosp = publish(spark, database, "core_hospital", join_path(root, "core_hospital"))
+    return fact, hosp, root
+
+
+def load_core_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the natural-key core fact and return it."""
+    fact, _, _ = _write_core(spark, source_dir)
+    return spark.table(fact)
+
+
+def load_core_hospital_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the core hospital table and return it."""
+    path = join_path(fresh_location(spark, "core"), "core_hospital")
+    write_parquet(core.core_hospital(read_feed(spark, source_dir, "hospitals")), path)
+    return spark.table(publish(spark, "core", "core_hospital", path))
+
+
+def daily_hospital_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.daily_hospital_metrics(core.core_rows(_star(spark, source_dir).valid, AUDIT_TIME))
+
+
+def incidents_by_source_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.incidents_by_source(core.core_rows(_star(spark, source_dir).valid, AUDIT_TIME), "911")
+
+
+# --- governance ----------------------------------------------------------------------------
+
+
+def mask_cost_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The analyst's view of cost: rounded to the nearest hundred."""
+    return governance.mask_cost(core.core_fact(_star(spark, source_dir).valid, AUDIT_TIME), governance.ANALYST)
+
+
+def restrict_hospitals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The executive's hospitals: state CA only."""
+    return governance.restrict_hospitals(
+        core.core_hospital(read_feed(spark, source_dir, "hospitals")), governance.EXECUTIVE, "CA"
+    )
+
+
+def role_cost_by_hospital_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The executive's masked costs per visible hospital (state CA)."""
+    return governance.role_cost_by_hospital(
+        core.core_rows(_star(spark, source_dir).valid, AUDIT_TIME),
+        core.core_hospital(read_feed(spark, source_dir, "hospitals")),
+        governance.EXECUTIVE,
+        "CA",
+    )
+
+
+def publish_role_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the core tables, then publish every role's views under the default grants."""
+    fact, hosp, _ = _write_core(spark, source_dir)
+    return governance.publish_role_views(spark, {"core_fact": fact, "core_hospital": hosp}, "mart")
+
+
+def classify_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the core tables and label them: the fact SENSITIVE, hospitals INTERNAL."""
+    fact, hosp, _ = _write_core(spark, source_dir)
+    return governance.classify_tables(
+        spark, {"core_fact": (fact, "SENSITIVE"), "core_hospital": (hosp, "INTERNAL")}
+    )
+
+
+# --- layout --------------------------------------------------------------------------------
+
+# Range read by the time-range jobs: mid-February up to April, half open.
+RANGE_START = datetime.datetime(2026, 2, 15, 0, 0, 0)
+RANGE_END = datetime.datetime(2026, 4, 1, 0, 0, 0)
+# Key looked up by the lookup job.
+LOOKUP_HOSPITAL_ID = "H000000001"
+LOOKUP_INCIDENT_TYPE = "Trauma"
+
+MONTHLY_COLUMNS = [
+    "response_key", "incident_id", "incident_ts", "date_key", "hospital_key", "incident_type_key", "shift_key",
+    "severity", "patient_count", "triage_minutes", "ambulance_eta_minutes", "response_duration_minutes",
+    "cost_usd", "is_breach_sla", "created_at", "incident_month",
+]
+
+
+def _monthly_fact(spark: SparkSession, source_dir: str) -> str:
+    """Write the numbered fact with its incident time into monthly partitions; return the folder."""
+    star = _star(spark, source_dir)
+    keyed = dense_sequence(star.fact_rows, FACT_ORDER, "response_key")
+    rows = layout.with_month(
+        keyed.withColumn("incident_ts", F.col("event_ts")).withColumn("created_at", core.audit_time(AUDIT_TIME))
+    ).select(*MONTHLY_COLUMNS)
+    path = join_path(fresh_location(spark, "layout"), "fact_emergency_response_monthly")
+    layout.write_partitioned(rows, path, "incident_month")
+    return path
+
+
+def write_fact_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(_monthly_fact(spark, source_dir)).select(*MONTHLY_COLUMNS)
+
+
+def read_fact_time_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = _monthly_fact(spark, source_dir)
+    return layout.read_time_range(spark, path, RANGE_START, RANGE_END).select(*MONTHLY_COLUMNS)
+
+
+def range_daily_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = _monthly_fact(spark, source_dir)
+    rows = layout.read_time_range(spark, path, RANGE_START, RANGE_END)
+    return rows.groupBy("date_key", "hospital_key").agg(
+        F.count(F.lit(1)).alias("incident_count"),
+        count_true("is_breach_sla").alias("sla_breach_count"),
+        F.sum("cost_usd").alias("total_cost_usd"),
+    )
+
+
+def write_fact_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = join_path(fresh_location(spark, "layout"), "fact_emergency_response_daily")
+    layout.write_partitioned(_star(spark, source_dir).fact(), path, "date_key")
+    return spark.read.parquet(path).select(*FACT_COLUMNS)
+
+
+def write_fact_clustered_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = join_path(fresh_location(spark, "layout"), "core_fact_clustered")
+    layout.write_clustered(
+        core.core_fact(_star(spark, source_dir).valid, AUDIT_TIME), path, ["event_date", "hospital_id", "incident_type"]
+    )
+    return spark.read.parquet(path).select(*CORE_FACT_COLUMNS)
+
+
+def lookup_fact_by_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = join_path(fresh_location(spark, "layout"), "core_fact_lookup")
+    layout.write_for_lookup(
+        core.core_fact(_star(spark, source_dir).valid, AUDIT_TIME), path, ["hospital_id", "incident_type"]
+    )
+    return layout.lookup(
+        spark, path, {"hospital_id": LOOKUP_HOSPITAL_ID, "incident_type": LOOKUP_INCIDENT_TYPE}
+    ).select(*CORE_FACT_COLUMNS)
+
+
+# --- maintenance ---------------------------------------------------------------------------
+
+
+def refresh_daily_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store metrics up to the median incident id, then refresh the dates the later incidents touch."""
+    incidents = read_feed(spark, source_dir, "incidents")
+    cutoff = maintenance.exact_median(incidents, "incident_id")
+    rows = core.core_rows(_star(spark, source_dir).valid, AUDIT_TIME)
+    path = join_path(fresh_location(spark, "mart"), "daily_hospital_metrics")
+    maintenance.store_daily_metrics(rows.where(F.col("incident_id") <= F.lit(cutoff)), path)
+    emptied = maintenance.refresh_daily_metrics(spark, rows, rows.where(F.col("incident_id") > F.lit(cutoff)), path)
+    store = spark.read.parquet(path)
+    if emptied:
+        store = store.where(~F.col("event_date").isin(emptied))
+    return store.select(
+        "event_date", "hospital_id", "incident_count", "avg_response_duration", "avg_triage_minutes", "sla_breach_count"
+    )
+
+
+def incremental_fact_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load incidents up to the median id, then append only the later arrivals newer than the store."""
+    incidents = read_feed(spark, source_dir, "incidents")
+    cutoff = maintenance.exact_median(incidents, "incident_id")
+    valid = _star(spark, source_dir).valid
+    path = join_path(fresh_location(spark, "core"), "core_fact_incremental")
+    return maintenance.incremental_core_load(
+        spark,
+        valid.where(F.col("incident_id") <= F.lit(cutoff)),
+        valid.where(F.col("incident_id") > F.lit(cutoff)),
+        path,
+        AUDIT_TIME,
+    )
+
+
+def snapshot_fact_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the core fact, then snapshot it into a separate table with its own files."""
+    fact, _, root = _write_core(spark, source_dir)
+    return layout.snapshot_table(spark, fact, "core.core_fact_snapshot", join_path(root, "core_fact_snapshot")).select(
+        *CORE_FACT_COLUMNS
+    )
+
+
+# --- warehouse layers and forecasting ------------------------------------------------------
+
+
+def create_layered_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the layered tables, land the raw feeds into the raw layer, and list every table with its rows."""
+    root = fresh_location(spark, "warehouse")
+    tables = warehouse.create_layered_tables(spark, root)
+    warehouse.append_to_table(
+        spark, "raw.incidents_landing", core.land_raw_incidents(read_feed(spark, source_dir, "incidents"), AUDIT_TIME)
+    )
+    warehouse.append_to_table(
+        spark,
+        "raw.incident_events_landing",
+        core.land_incident_events(read_feed(spark, source_dir, "incident_events"), AUDIT_TIME),
+    )
+    counts = [
+        spark.table(f"`{r['database_name']}`.`{r['table_name']}`").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(r["database_name"]).alias("database_name"), F.lit(r["table_name"]).alias("table_name"), "row_count"
+        )
+        for r in tables.select("database_name", "table_name").collect()
+    ]
+    return tables.join(reduce(DataFrame.unionByName, counts), ["database_name", "table_name"])
+
+
+def incident_volume_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two-week daily incident forecast per hospital name from the star rows."""
+    return forecast.fit_and_forecast(forecast.daily_counts(_star(spark, source_dir).star()))
+
+
+# --- streaming -----------------------------------------------------------------------------
+
+
+def stream_window_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the windowed KPI stream over the recorded events present now and return what it appended."""
+    root = fresh_location(spark, "stream")
+    events = read_event_stream(spark, source_dir, file_glob="stream_events.parquet")
+    run_available(windowed_kpis(events), join_path(root, "kpis"), join_path(root, "checkpoint"))
+    return spark.read.parquet(join_path(root, "kpis")).select(*KPI_COLUMNS)
+
+
+def stream_restart_resume_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed the recorded events as four arrival batches, stopping after two and resuming from the checkpoint."""
+    root = fresh_location(spark, "stream")
+    watched, out, checkpoint = (join_path(root, p) for p in ("arrivals", "kpis", "checkpoint"))
+    batched = arrival_batches(read_feed(spark, source_dir, "stream_events"), 4)
+    staged = join_path(root, "batched")
+    write_parquet(batched, staged)
+    batched = spark.read.parquet(staged)
+    columns = [f.name for f in STREAM_EVENTS.fields]
+
+    def consume() -> None:
+        run_available(windowed_kpis(read_event_stream(spark, watched)), out, checkpoint)
+
+    replay(batched, watched, [1, 2], consume, columns)
+    # The query has stopped; the next runs resume from the same checkpoint.
+    replay(batched, watched, [3, 4], consume, columns)
+    return spark.read.parquet(out).select(*KPI_COLUMNS)
+
+
+def sla_breach_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the breach alert stream over the recorded events present now and return the alerts raised."""
+    root = fresh_location(spark, "stream")
+    events = read_event_stream(spark, source_dir, file_glob="stream_events.parquet")
+    run_available(breach_alerts(events), join_path(root, "alerts"), join_path(root, "checkpoint"))
+    return spark.read.parquet(join_path(root, "alerts"))
