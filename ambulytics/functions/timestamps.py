@@ -17,6 +17,8 @@ FEED_TIMESTAMP_PATTERN = (
 )
 
 # Shift of the day by the hour of the incident: (shift_key, name, first hour, last hour).
+FEED_TIMESTAMP_FORMAT = "yyyy-M-d H:m:s"
+
 SHIFTS = [(1, "Night", 0, 7), (2, "Day", 8, 15), (3, "Evening", 16, 23)]
 
 SECONDS_PER_DAY = 86400
@@ -27,18 +29,16 @@ def _col(c) -> Column:
 
 
 def parse_feed_timestamp(text) -> Column:
-    """Zone-less timestamp of a feed time text, or null when the text breaks the layout."""
-    text = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, FEED_TIMESTAMP_PATTERN, i).cast("int")
+    """Zone-less timestamp of a feed time text, or null when the text breaks the layout.
 
-    # make_timestamp treats second 60 as the next minute; the layout forbids it.
-    well_formed = text.rlike(FEED_TIMESTAMP_PATTERN) & (part(6) <= 59)
-    return F.when(
-        well_formed,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    The layout check is a regular expression; whether the text names a real
+    date and time is decided by the lenient parser (which returns null rather
+    than failing); the value itself comes from the zone-less parser, which
+    only ever sees texts already known to be valid.
+    """
+    text = _col(text)
+    valid = text.rlike(FEED_TIMESTAMP_PATTERN) & F.try_to_timestamp(text, F.lit(FEED_TIMESTAMP_FORMAT)).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(text, F.lit(FEED_TIMESTAMP_FORMAT)))
 
 
 def epoch_seconds(ts) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ambulytics.functions.jsonvalue import strict_json
 from ambulytics.functions.timestamps import parse_feed_timestamp
+from ambulytics.sources.feeds import spread
 
 TIMESTAMP_COLUMNS = ("incident_ts", "response_start_ts", "response_end_ts")
 
@@ -70,7 +71,7 @@ def incident_rule_violations(incidents: DataFrame) -> DataFrame:
             for rule, cond in rule_breaks().items()
         ]
     )
-    return parse_incident_fields(incidents).select(
+    return parse_incident_fields(spread(incidents)).select(
         "incident_id", F.explode(F.filter(broken, lambda x: x.isNotNull())).alias("v")
     ).select("incident_id", "v.rule", "v.bad_value")
 

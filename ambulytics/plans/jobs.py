@@ -38,8 +38,11 @@ from ambulytics.streaming.kpis import KPI_COLUMNS, read_event_stream, run_availa
 from ambulytics.streaming.replay import arrival_batches, replay
 
 
-def _star(spark: SparkSession, source_dir: str) -> StarModel:
-    return StarModel(read_feed(spark, source_dir, "incidents"), read_feed(spark, source_dir, "hospitals"))
+def _star(spark: SparkSession, source_dir: str, checkpoint: bool = False) -> StarModel:
+    """The star model of a feed folder; ``checkpoint`` when the job reads the incidents more than once."""
+    return StarModel(
+        read_feed(spark, source_dir, "incidents"), read_feed(spark, source_dir, "hospitals"), checkpoint=checkpoint
+    )
 
 
 # --- validation and the star model -------------------------------------------------------
@@ -63,7 +66,7 @@ def dim_hospital_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_emergency_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).fact()
+    return _star(spark, source_dir, checkpoint=True).fact()
 
 
 def build_star_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,7 +220,7 @@ def orphan_key_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_rule_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """NOT NULL and length rule breaches in the built star tables, one row per rule."""
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, checkpoint=True)
     tables = {
         "dim_hospital": star.dim_hospital,
         "dim_incident_type": star.dim_incident_type,
@@ -329,7 +332,7 @@ def land_incident_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def _write_core(spark: SparkSession, source_dir: str, database: str = "core") -> tuple[str, str, str]:
     """Replace core_fact and core_hospital; return (fact table, hospital table, root folder)."""
     root = fresh_location(spark, "core")
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, checkpoint=True)
     write_parquet(core.core_fact(star.valid, AUDIT_TIME), join_path(root, "core_fact"))
     write_parquet(core.core_hospital(read_feed(spark, source_dir, "hospitals")), join_path(root, "core_hospital"))
     fact = publish(spark, database, "core_fact", join_path(root, "core_fact"))
@@ -363,7 +366,7 @@ def incidents_by_source_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mask_cost_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The analyst's view of cost: rounded to the nearest hundred."""
-    return governance.mask_cost(core.core_fact(_star(spark, source_dir).valid, AUDIT_TIME), governance.ANALYST)
+    return governance.mask_cost(core.core_fact(_star(spark, source_dir, checkpoint=True).valid, AUDIT_TIME), governance.ANALYST)
 
 
 def restrict_hospitals_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,7 +418,7 @@ MONTHLY_COLUMNS = [
 
 def _monthly_fact(spark: SparkSession, source_dir: str) -> str:
     """Write the numbered fact with its incident time into monthly partitions; return the folder."""
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, checkpoint=True)
     keyed = dense_sequence(star.fact_rows, FACT_ORDER, "response_key")
     rows = layout.with_month(
         keyed.withColumn("incident_ts", F.col("event_ts")).withColumn("created_at", core.audit_time(AUDIT_TIME))
@@ -446,14 +449,14 @@ def range_daily_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_fact_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     path = join_path(fresh_location(spark, "layout"), "fact_emergency_response_daily")
-    layout.write_partitioned(_star(spark, source_dir).fact(), path, "date_key")
+    layout.write_partitioned(_star(spark, source_dir, checkpoint=True).fact(), path, "date_key")
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
 def write_fact_clustered_job(spark: SparkSession, source_dir: str) -> DataFrame:
     path = join_path(fresh_location(spark, "layout"), "core_fact_clustered")
     layout.write_clustered(
-        core.core_fact(_star(spark, source_dir).valid, AUDIT_TIME), path, ["event_date", "hospital_id", "incident_type"]
+        core.core_fact(_star(spark, source_dir, checkpoint=True).valid, AUDIT_TIME), path, ["event_date", "hospital_id", "incident_type"]
     )
     return spark.read.parquet(path).select(*CORE_FACT_COLUMNS)
 
@@ -461,7 +464,7 @@ def write_fact_clustered_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def lookup_fact_by_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
     path = join_path(fresh_location(spark, "layout"), "core_fact_lookup")
     layout.write_for_lookup(
-        core.core_fact(_star(spark, source_dir).valid, AUDIT_TIME), path, ["hospital_id", "incident_type"]
+        core.core_fact(_star(spark, source_dir, checkpoint=True).valid, AUDIT_TIME), path, ["hospital_id", "incident_type"]
     )
     return layout.lookup(
         spark, path, {"hospital_id": LOOKUP_HOSPITAL_ID, "incident_type": LOOKUP_INCIDENT_TYPE}
@@ -475,7 +478,7 @@ def refresh_daily_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Store metrics up to the median incident id, then refresh the dates the later incidents touch."""
     incidents = read_feed(spark, source_dir, "incidents")
     cutoff = maintenance.exact_median(incidents, "incident_id")
-    rows = core.core_rows(_star(spark, source_dir).valid, AUDIT_TIME)
+    rows = core.core_rows(_star(spark, source_dir, checkpoint=True).valid, AUDIT_TIME)
     path = join_path(fresh_location(spark, "mart"), "daily_hospital_metrics")
     maintenance.store_daily_metrics(rows.where(F.col("incident_id") <= F.lit(cutoff)), path)
     emptied = maintenance.refresh_daily_metrics(spark, rows, rows.where(F.col("incident_id") > F.lit(cutoff)), path)
@@ -491,7 +494,7 @@ def incremental_fact_load_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Load incidents up to the median id, then append only the later arrivals newer than the store."""
     incidents = read_feed(spark, source_dir, "incidents")
     cutoff = maintenance.exact_median(incidents, "incident_id")
-    valid = _star(spark, source_dir).valid
+    valid = _star(spark, source_dir, checkpoint=True).valid
     path = join_path(fresh_location(spark, "core"), "core_fact_incremental")
     return maintenance.incremental_core_load(
         spark,

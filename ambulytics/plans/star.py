@@ -31,6 +31,7 @@ from ambulytics.functions.timestamps import (
 from ambulytics.operators.keys import dense_int_keys, dense_sequence
 from ambulytics.operators.quality import parse_incident_fields, with_broken_rules
 from ambulytics.session import shared_root
+from ambulytics.sources.feeds import spread
 from ambulytics.sources.schemas import DETAIL_COLUMNS, FACT_COLUMNS
 
 SLA_MINUTES = 40
@@ -64,10 +65,12 @@ def prepare_incidents(incidents: DataFrame, sla_minutes: int = SLA_MINUTES) -> D
     is empty for a valid row. Jobs that read the result several times
     checkpoint it so the parsing is not repeated.
     """
-    tagged = with_broken_rules(parse_incident_fields(incidents))
+    tagged = with_broken_rules(parse_incident_fields(spread(incidents)))
     duration = response_minutes("response_start_parsed", "response_end_parsed")
+    extra = ["spread_partition"] if "spread_partition" in tagged.columns else []
     return tagged.select(
         *incidents.columns,
+        *extra,
         "broken_rules",
         "event_ts",
         duration.alias("response_duration_minutes"),
@@ -77,8 +80,16 @@ def prepare_incidents(incidents: DataFrame, sla_minutes: int = SLA_MINUTES) -> D
 
 
 def valid_rows(prepared: DataFrame) -> DataFrame:
-    """Prepared rows that break no load rule."""
-    return prepared.where(F.size("broken_rules") == 0).drop("broken_rules")
+    """Prepared rows that break no load rule.
+
+    When the feed was spread over more partitions, the filter also names the
+    partition column (always true there), which keeps it, and the parsing it needs,
+    after the spread rather than in the few scan tasks.
+    """
+    valid = F.size("broken_rules") == 0
+    if "spread_partition" in prepared.columns:
+        valid = valid & (F.col("spread_partition") >= 0)
+    return prepared.where(valid).drop("broken_rules")
 
 
 def valid_incidents(incidents: DataFrame, sla_minutes: int = SLA_MINUTES) -> DataFrame:
