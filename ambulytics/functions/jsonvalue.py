@@ -50,3 +50,11 @@ def json_scalar_text(value, path: str) -> Column:
     kind = F.schema_of_variant(node)
     is_scalar = (kind == "STRING") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     return F.when(is_scalar, F.try_variant_get(node, "$", "string"))
+
+
+def json_text(value, path: str) -> Column:
+    """Text of the JSON value at a path: strings unchanged, numbers in plain decimal, other values as JSON.
+
+    Null when the path is absent or holds JSON null.
+    """
+    return F.try_variant_get(_col(value), path, "string")

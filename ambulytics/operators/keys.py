@@ -8,6 +8,12 @@ per-partition row counts -- one small row per partition, a size fixed by the
 partition count -- give each partition its offset, which is broadcast back.
 The result equals a global numbering in the order given.
 
+The positioned rows are checkpointed (to the cluster's checkpoint folder)
+before they are counted: the counts and the final keys must come from the
+same partitions, and two separate evaluations could sample different range
+bounds. The checkpoint also cuts the lineage, so a lost executor never
+renumbers rows.
+
 The ordering must be total over the rows that should differ; rows that tie on
 every ordering column are numbered in arbitrary order among themselves.
 """
@@ -19,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ambulytics.session import shared_root
+
 _PART = "__seq_part"
 _POS = "__seq_pos"
 _ROWS = "__seq_rows"
@@ -39,19 +47,18 @@ def dense_sequence(
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_columns(order_by)
-    partitioned = df.repartitionByRange(parts, *keys)
+    shared_root(spark)
     ranged = (
-        partitioned.sortWithinPartitions(*keys)
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(
             _POS,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
         )
+        .checkpoint(eager=True)
     )
-    # Same exchange as `ranged` (reused at run time); counting needs no sort.
-    sizes = partitioned.groupBy(F.spark_partition_id().alias(_PART)).agg(
-        F.count(F.lit(1)).alias(_ROWS)
-    )
+    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_ROWS))
     # At most `parts` rows: safe to order in one task and to broadcast.
     offsets = sizes.select(
         _PART,

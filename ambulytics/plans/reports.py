@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ambulytics.functions.jsonvalue import json_scalar_text
+from ambulytics.functions.jsonvalue import json_scalar_text, json_text
 from ambulytics.functions.measures import count_true, delta_from_previous, exact_sum, rate_half_up
 from ambulytics.functions.timestamps import date_of_key
 from ambulytics.operators.ranking import top_k_dense
@@ -184,5 +184,5 @@ def incidents_by_source(core_fact: DataFrame, source: str = "911") -> DataFrame:
     return core_fact.select(
         "incident_id",
         channel.alias("source_channel"),
-        json_scalar_text(meta, "$.language").alias("language_code"),
+        json_text(meta, "$.language").alias("language_code"),
     ).where(F.col("source_channel") == F.lit(source))

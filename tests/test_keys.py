@@ -24,3 +24,12 @@ def test_dense_sequence_any_input_partitioning(spark, values, parts):
     expected = sorted(((v, i) for i, v in enumerate(values)), key=lambda t: (t[0] is not None, t[0] if t[0] is not None else 0, t[1]))
     assert got == expected
     assert sorted(r.k for r in rows) == list(range(1, len(values) + 1))
+
+
+def test_dense_sequence_over_joined_shuffled_input(spark):
+    left = spark.range(0, 3000, 1, 5).select((F.col("id") % 997).alias("k"), F.col("id").alias("v"))
+    right = spark.range(0, 997, 1, 3).select(F.col("id").alias("k"), (F.col("id") * 31 % 7).alias("g"))
+    joined = left.join(right, "k", "left").repartition(6, "g")
+    out = dense_sequence(joined, ["g", "v", "k"], "n", num_partitions=4)
+    expected = out.withColumn("rn", F.row_number().over(Window.orderBy("g", "v", "k")))
+    assert expected.where("rn != n").count() == 0

@@ -30,6 +30,30 @@ CASES = {
     "headline_kpis": "headline_kpis",
     "daily_trend": "daily_trend",
     "cost_by_hospital": "cost_by_hospital",
+    "build_star_schema": "build_star_schema",
+    "duplicate_key_report": "duplicate_key_report",
+    "orphan_key_report": "orphan_key_report",
+    "column_rule_violations": "column_rule_violations",
+    "load_quality_summary": "load_quality_summary",
+    "dim_region": "dim_region",
+    "dim_state": "dim_state",
+    "dim_city": "dim_city",
+    "dim_hospital_norm": "dim_hospital_norm",
+    "dim_incident_group": "dim_incident_group",
+    "dim_incident_type_norm": "dim_incident_type_norm",
+    "build_normalized_schema": "build_normalized_schema",
+    "daily_hospital_metrics": "daily_hospital_metrics",
+    "refresh_daily_metrics": "daily_hospital_metrics",
+    "incidents_by_source": "incidents_by_source",
+    "mask_cost": "mask_cost",
+    "role_cost_by_hospital": "role_cost_by_hospital",
+    "publish_role_views": "publish_role_views",
+    "write_fact_by_month": "write_fact_by_month",
+    "read_fact_time_range": "read_fact_time_range",
+    "range_daily_metrics": "range_daily_metrics",
+    "incremental_fact_load": "incremental_fact_load",
+    "stream_window_kpis": "stream_window_kpis",
+    "daily_hospital_kpis": "daily_hospital_kpis",
 }
 
 
