@@ -79,3 +79,84 @@ def dense_sequence(
 def dense_int_keys(df: DataFrame, order_by: Sequence, name: str) -> DataFrame:
     """Like :func:`dense_sequence`, typed int, for dimension keys."""
     return dense_sequence(df, order_by, name).withColumn(name, F.col(name).cast("int"))
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & left[c].eqNullSafe(right[c])
+    return cond
+
+
+def sequence_within(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence,
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` numbering the rows 1..n within each group of ``partition_by``, in ``order_by`` order.
+
+    The same range-partition and offset scheme as :func:`dense_sequence`,
+    with offsets kept per group: a group may span several partitions, and
+    its rows in a partition start after its rows in earlier partitions. No
+    group is ever gathered into one task, however large it is. Null group
+    values form their own group.
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = list(partition_by)
+    keys = _sort_columns(groups) + _sort_columns(order_by)
+    shared_root(spark)
+    ranged = (
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(
+            _POS,
+            F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
+        )
+        .checkpoint(eager=True)
+    )
+    # One row per (partition, group): at most partitions + groups rows.
+    stats = ranged.groupBy(_PART, *groups).agg(
+        F.count(F.lit(1)).alias(_ROWS), F.min(_POS).alias("__seq_first")
+    )
+    earlier = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        _PART,
+        *groups,
+        "__seq_first",
+        F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0)).alias(_OFFSET),
+    ).withColumnsRenamed({g: f"__seq_g_{i}" for i, g in enumerate(groups)})
+    cond = ranged[_PART] == offsets[_PART]
+    for i, g in enumerate(groups):
+        cond = cond & ranged[g].eqNullSafe(offsets[f"__seq_g_{i}"])
+    return (
+        ranged.join(offsets, cond)
+        .withColumn(name, F.col(_OFFSET) + F.col(_POS) - F.col("__seq_first") + 1)
+        .select(*df.columns, name)
+    )
+
+
+def dense_rank_within(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Column,
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Dense rank of ``value`` within each group, by the ordering ``order_by`` of that column.
+
+    Equal values share a rank and the next rank is not skipped. Only the
+    distinct (group, value) pairs are numbered, then joined back (null-safe)
+    to the rows.
+    """
+    groups = list(partition_by)
+    distinct = df.select(*groups, value).distinct()
+    ranked = sequence_within(distinct, groups, [order_by], name)
+    renamed = ranked.withColumnsRenamed({c: f"__rank_{c}" for c in [*groups, value]})
+    cond = F.lit(True)
+    for c in [*groups, value]:
+        cond = cond & df[c].eqNullSafe(renamed[f"__rank_{c}"])
+    return df.join(renamed, cond).select(*df.columns, F.col(name).cast("int").alias(name))

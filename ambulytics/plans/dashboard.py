@@ -72,5 +72,11 @@ def triage_vs_response(filtered: DataFrame) -> DataFrame:
 
 
 def detail_records(filtered: DataFrame) -> DataFrame:
-    """Every filtered row, newest date first; no row limit."""
-    return filtered.orderBy(F.col("full_date").desc())
+    """Every filtered row, newest date first; no row limit.
+
+    The later sort columns only break ties, so the range partitioning of the
+    sort can split a busy date over several tasks.
+    """
+    return filtered.orderBy(
+        F.col("full_date").desc(), "hospital_name", "incident_type", "cost_usd", "triage_minutes"
+    )

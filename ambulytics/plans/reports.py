@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ambulytics.functions.jsonvalue import json_scalar_text, json_text
 from ambulytics.functions.measures import count_true, delta_from_previous, exact_sum, rate_half_up
 from ambulytics.functions.timestamps import date_of_key
+from ambulytics.operators.keys import dense_rank_within
 from ambulytics.operators.ranking import top_k_dense
 
 
@@ -100,7 +101,9 @@ def daily_hospital_kpis(fact: DataFrame, hospitals_dim: DataFrame) -> DataFrame:
     """Daily KPIs per hospital key, with breach rate and the cost rank within the hospital's city.
 
     Aggregates first and joins the hospital names to the much smaller daily
-    rows afterwards. The city rank spans all dates of a city.
+    rows afterwards. The city rank spans all dates of a city; it is computed
+    on the distinct (city, total) pairs with per-city offsets, so a city with
+    many hospitals is never ranked in a single task.
     """
     daily = (
         fact.groupBy("date_key", "hospital_key")
@@ -115,8 +118,10 @@ def daily_hospital_kpis(fact: DataFrame, hospitals_dim: DataFrame) -> DataFrame:
         .join(hospitals_dim.select("hospital_key", "hospital_name", "city"), "hospital_key", "left")
         .withColumn("sla_breach_rate", rate_half_up("sla_breach_count", "incident_count"))
     )
-    city = Window.partitionBy("city").orderBy(F.col("total_cost_usd").desc_nulls_last())
-    return daily.withColumn("cost_rank_in_city", F.dense_rank().over(city)).select(
+    ranked = dense_rank_within(
+        daily, ["city"], F.col("total_cost_usd").desc_nulls_last(), "total_cost_usd", "cost_rank_in_city"
+    )
+    return ranked.select(
         "hospital_key",
         "event_date",
         "incident_count",

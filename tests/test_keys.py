@@ -33,3 +33,17 @@ def test_dense_sequence_over_joined_shuffled_input(spark):
     out = dense_sequence(joined, ["g", "v", "k"], "n", num_partitions=4)
     expected = out.withColumn("rn", F.row_number().over(Window.orderBy("g", "v", "k")))
     assert expected.where("rn != n").count() == 0
+
+
+def test_dense_rank_within_equals_window_dense_rank(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = [(rnd.choice(["a", "b", None, "c"]), rnd.choice([None, 1, 2, 2, 3, 5, 8, 8])) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(5)
+    from ambulytics.operators.keys import dense_rank_within
+
+    got = dense_rank_within(df, ["g"], F.col("v").desc_nulls_last(), "v", "r")
+    expected = got.withColumn("e", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())))
+    assert got.count() == 400
+    assert expected.where("e != r").count() == 0
