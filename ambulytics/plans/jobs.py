@@ -304,9 +304,10 @@ def build_normalized_schema_job(spark: SparkSession, source_dir: str) -> DataFra
     def written(name: str) -> DataFrame:
         return spark.read.parquet(join_path(root, name))
 
-    return normalized.hierarchy_check(
+    hierarchy = normalized.hierarchy_check(
         written("dim_hospital_norm"), written("dim_city"), written("dim_state"), written("dim_region")
     )
+    return normalized.verify_hierarchy(hierarchy, _star(spark, source_dir).dim_hospital)
 
 
 # --- raw landing and the natural-key core --------------------------------------------------

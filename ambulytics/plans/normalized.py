@@ -84,3 +84,33 @@ def hierarchy_check(hospital_norm: DataFrame, cities: DataFrame, states: DataFra
             F.col("region_name").alias("region"),
         )
     )
+
+
+class HierarchyMismatch(RuntimeError):
+    """Raised when the normalized hospital hierarchy does not give back the star hospital's location."""
+
+
+def verify_hierarchy(hierarchy: DataFrame, hospitals_dim: DataFrame) -> DataFrame:
+    """Check the followed-back location against the star hospital dimension; return the hierarchy.
+
+    For a hospital with a city and a state, city, state and region must equal
+    the star dimension's exactly; otherwise all three must be null. Rows are
+    matched on hospital_key, and a missing or extra hospital also counts.
+    """
+    star = hospitals_dim.select(
+        "hospital_key",
+        F.col("city").alias("s_city"),
+        F.col("state").alias("s_state"),
+        F.col("region").alias("s_region"),
+    )
+    located = F.col("s_city").isNotNull() & F.col("s_state").isNotNull()
+    same = (
+        F.col("city").eqNullSafe(F.when(located, F.col("s_city")))
+        & F.col("state").eqNullSafe(F.when(located, F.col("s_state")))
+        & F.col("region").eqNullSafe(F.when(located, F.col("s_region")))
+    )
+    joined = hierarchy.join(star, "hospital_key", "full_outer")
+    bad = joined.where(~F.coalesce(same, F.lit(False)) | F.col("hospital_id").isNull()).limit(1).count()
+    if bad:
+        raise HierarchyMismatch("the normalized hospital hierarchy does not join back to dim_hospital")
+    return hierarchy
