@@ -35,8 +35,12 @@ PARSED = {
 
 
 def parse_incident_fields(incidents: DataFrame) -> DataFrame:
-    """Add the parsed times (zone-less) and the metadata's JSON value, each parsed once."""
-    return incidents.select(
+    """Add the parsed times (zone-less) and the metadata's JSON value, each parsed once.
+
+    A feed read by fewer tasks than the cluster runs at once is spread first
+    (see :func:`ambulytics.sources.feeds.spread`).
+    """
+    return spread(incidents).select(
         "*",
         *[parse_feed_timestamp(raw).alias(PARSED[raw]) for raw in TIMESTAMP_COLUMNS],
         strict_json("metadata_json").alias(PARSED["metadata_json"]),
@@ -71,7 +75,7 @@ def incident_rule_violations(incidents: DataFrame) -> DataFrame:
             for rule, cond in rule_breaks().items()
         ]
     )
-    return parse_incident_fields(spread(incidents)).select(
+    return parse_incident_fields(incidents).select(
         "incident_id", F.explode(F.filter(broken, lambda x: x.isNotNull())).alias("v")
     ).select("incident_id", "v.rule", "v.bad_value")
 
