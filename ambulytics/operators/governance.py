@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ambulytics.sources.sinks import ensure_database
+
 ADMIN = "ER_ADMIN"
 ANALYST = "ER_ANALYST"
 EXECUTIVE = "ER_EXECUTIVE"
@@ -127,7 +129,7 @@ def publish_role_views(
     catalog table it reads; only names listed there and granted to a role
     are published, so a snapshot or other copy is never exposed by accident.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database)
     reports = []
     for role in roles:
         for table in effective_tables(role, grants):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ambulytics.session import join_path
+from ambulytics.sources.sinks import ensure_database
 
 # layer -> table -> DDL column list (partition columns last).
 LAYERED_TABLES: dict[str, dict[str, str]] = {
@@ -90,7 +91,7 @@ def create_layered_tables(spark: SparkSession, root: str, prefix: str = "") -> D
     rows = []
     for layer, tables in LAYERED_TABLES.items():
         database = f"{prefix}{layer}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        ensure_database(spark, database)
         for table, columns in tables.items():
             partition = PARTITION_COLUMNS.get(table)
             partitioned = f" PARTITIONED BY ({partition})" if partition else ""

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ambulytics.session import join_path, shared_root
+
 
 def write_parquet(
     df: DataFrame,
@@ -33,7 +35,11 @@ def _quote(name: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    """Create a catalog database if absent, with its folder under the shared root."""
+    if spark.catalog.databaseExists(database):
+        return
+    location = join_path(shared_root(spark), "warehouse", f"{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
 
 
 def publish(spark: SparkSession, database: str, name: str, path: str) -> str:
