@@ -16,6 +16,10 @@ renumbers rows.
 
 The ordering must be total over the rows that should differ; rows that tie on
 every ordering column are numbered in arbitrary order among themselves.
+
+Inputs counted at no more than ``single_task_rows`` rows are numbered with a
+plain window in one task instead: the count is the size check, and below it
+one task is cheaper than the four jobs of the distributed scheme.
 """
 
 from __future__ import annotations
@@ -32,6 +36,9 @@ _POS = "__seq_pos"
 _ROWS = "__seq_rows"
 _OFFSET = "__seq_offset"
 
+# Inputs up to this many rows are numbered in a single task.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def _sort_columns(order_by: Sequence) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
@@ -42,11 +49,14 @@ def dense_sequence(
     order_by: Sequence,
     name: str,
     num_partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name`` (bigint) numbering the rows 1..N in ascending ``order_by`` (nulls first)."""
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_columns(order_by)
+    if single_task_rows > 0 and df.count() <= single_task_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("long"))
     shared_root(spark)
     ranged = (
         df.repartitionByRange(parts, *keys)
@@ -76,9 +86,9 @@ def dense_sequence(
     )
 
 
-def dense_int_keys(df: DataFrame, order_by: Sequence, name: str) -> DataFrame:
+def dense_int_keys(df: DataFrame, order_by: Sequence, name: str, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Like :func:`dense_sequence`, typed int, for dimension keys."""
-    return dense_sequence(df, order_by, name).withColumn(name, F.col(name).cast("int"))
+    return dense_sequence(df, order_by, name, single_task_rows=single_task_rows).withColumn(name, F.col(name).cast("int"))
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
@@ -94,6 +104,7 @@ def sequence_within(
     order_by: Sequence,
     name: str,
     num_partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name`` numbering the rows 1..n within each group of ``partition_by``, in ``order_by`` order.
 
@@ -107,6 +118,9 @@ def sequence_within(
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(partition_by)
     keys = _sort_columns(groups) + _sort_columns(order_by)
+    if single_task_rows > 0 and df.count() <= single_task_rows:
+        w = Window.partitionBy(*groups).orderBy(*_sort_columns(order_by))
+        return df.withColumn(name, F.row_number().over(w).cast("long"))
     shared_root(spark)
     ranged = (
         df.repartitionByRange(parts, *keys)
@@ -145,6 +159,7 @@ def dense_rank_within(
     order_by: Column,
     value: str,
     name: str,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Dense rank of ``value`` within each group, by the ordering ``order_by`` of that column.
 
@@ -154,7 +169,7 @@ def dense_rank_within(
     """
     groups = list(partition_by)
     distinct = df.select(*groups, value).distinct()
-    ranked = sequence_within(distinct, groups, [order_by], name)
+    ranked = sequence_within(distinct, groups, [order_by], name, single_task_rows=single_task_rows)
     renamed = ranked.withColumnsRenamed({c: f"__rank_{c}" for c in [*groups, value]})
     cond = F.lit(True)
     for c in [*groups, value]:
