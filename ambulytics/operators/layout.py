@@ -25,7 +25,7 @@ def with_month(fact: DataFrame, ts: str = "incident_ts", name: str = "incident_m
     return fact.withColumn(name, month_key(ts))
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "errorifexists") -> None:
     """Write one folder per value of ``by``; rows of a value are gathered first to limit file counts."""
     df.repartition(by).write.mode(mode).partitionBy(by).parquet(path)
 
@@ -53,7 +53,7 @@ def read_time_range(
     )
 
 
-def write_clustered(df: DataFrame, path: str, by: Sequence[str], files: int | None = None, mode: str = "overwrite") -> None:
+def write_clustered(df: DataFrame, path: str, by: Sequence[str], files: int | None = None, mode: str = "errorifexists") -> None:
     """Range-partition files on ``by`` and sort rows within each file by the same columns."""
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df.repartitionByRange(n, *by).sortWithinPartitions(*by).write.mode(mode).parquet(path)
@@ -65,7 +65,7 @@ def write_for_lookup(
     keys: Sequence[str],
     files: int | None = None,
     expected_distinct: int = 1_000_000,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Clustered on the lookup keys, with a Parquet bloom filter per key column."""
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -87,6 +87,9 @@ def lookup(spark: SparkSession, path: str, equals: dict[str, object]) -> DataFra
 
 
 def snapshot_table(spark: SparkSession, source_table: str, target_table: str, path: str) -> DataFrame:
-    """Copy a table as it is now into a separate table with its own files; return the copy."""
-    spark.table(source_table).write.mode("overwrite").option("path", path).saveAsTable(target_table)
+    """Copy a table as it is now into a new table with its own files; return the copy.
+
+    The target table and folder must not exist yet: a snapshot never replaces data.
+    """
+    spark.table(source_table).write.mode("errorifexists").option("path", path).saveAsTable(target_table)
     return spark.table(target_table)

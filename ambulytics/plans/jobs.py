@@ -243,7 +243,7 @@ def load_quality_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_staff_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the roster unchanged as stg_staff and return the staged copy."""
     path = join_path(fresh_location(spark, "staging"), "stg_staff")
-    write_parquet(read_feed(spark, source_dir, "staff"), path)
+    write_parquet(read_feed(spark, source_dir, "staff"), path, mode="overwrite")
     return spark.table(publish(spark, "core", "stg_staff", path))
 
 
@@ -334,8 +334,10 @@ def _write_core(spark: SparkSession, source_dir: str, database: str = "core") ->
     """Replace core_fact and core_hospital; return (fact table, hospital table, root folder)."""
     root = fresh_location(spark, "core")
     star = _star(spark, source_dir, checkpoint=True)
-    write_parquet(core.core_fact(star.valid, AUDIT_TIME), join_path(root, "core_fact"))
-    write_parquet(core.core_hospital(read_feed(spark, source_dir, "hospitals")), join_path(root, "core_hospital"))
+    write_parquet(core.core_fact(star.valid, AUDIT_TIME), join_path(root, "core_fact"), mode="overwrite")
+    write_parquet(
+        core.core_hospital(read_feed(spark, source_dir, "hospitals")), join_path(root, "core_hospital"), mode="overwrite"
+    )
     fact = publish(spark, database, "core_fact", join_path(root, "core_fact"))
     hosp = publish(spark, database, "core_hospital", join_path(root, "core_hospital"))
     return fact, hosp, root
@@ -350,7 +352,7 @@ def load_core_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_core_hospital_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the core hospital table and return it."""
     path = join_path(fresh_location(spark, "core"), "core_hospital")
-    write_parquet(core.core_hospital(read_feed(spark, source_dir, "hospitals")), path)
+    write_parquet(core.core_hospital(read_feed(spark, source_dir, "hospitals")), path, mode="overwrite")
     return spark.table(publish(spark, "core", "core_hospital", path))
 
 
@@ -425,7 +427,8 @@ def _monthly_fact(spark: SparkSession, source_dir: str) -> str:
         keyed.withColumn("incident_ts", F.col("event_ts")).withColumn("created_at", core.audit_time(AUDIT_TIME))
     ).select(*MONTHLY_COLUMNS)
     path = join_path(fresh_location(spark, "layout"), "fact_emergency_response_monthly")
-    layout.write_partitioned(rows, path, "incident_month")
+    # A full load replaces the whole monthly table.
+    layout.write_partitioned(rows, path, "incident_month", mode="overwrite")
     return path
 
 
@@ -509,9 +512,9 @@ def incremental_fact_load_job(spark: SparkSession, source_dir: str) -> DataFrame
 def snapshot_fact_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the core fact, then snapshot it into a separate table with its own files."""
     fact, _, root = _write_core(spark, source_dir)
-    return layout.snapshot_table(spark, fact, "core.core_fact_snapshot", join_path(root, "core_fact_snapshot")).select(
-        *CORE_FACT_COLUMNS
-    )
+    run_id = root.rsplit("-", 1)[-1]
+    target = f"core.core_fact_snapshot_{run_id}"
+    return layout.snapshot_table(spark, fact, target, join_path(root, "core_fact_snapshot")).select(*CORE_FACT_COLUMNS)
 
 
 # --- warehouse layers and forecasting ------------------------------------------------------

@@ -71,19 +71,22 @@ def build_star_schema(
         return join_path(curated_root, name)
 
     # Rejected rows are set aside with the rules they break.
+    # A refresh replaces every table in full.
+    replace = "overwrite"
     write_parquet(
         model.prepared.where(F.size("broken_rules") > 0).select(*incidents.columns, "broken_rules"),
         path("rejected_incidents"),
+        mode=replace,
     )
-    write_parquet(model.dim_date, path("dim_date"))
-    write_parquet(model.dim_shift, path("dim_shift"), files=1)
-    write_parquet(model.dim_incident_type, path("dim_incident_type"))
-    write_parquet(model.dim_hospital, path("dim_hospital"))
+    write_parquet(model.dim_date, path("dim_date"), mode=replace)
+    write_parquet(model.dim_shift, path("dim_shift"), mode=replace, files=1)
+    write_parquet(model.dim_incident_type, path("dim_incident_type"), mode=replace)
+    write_parquet(model.dim_hospital, path("dim_hospital"), mode=replace)
     # The fact looks keys up in the dimensions as written, not recomputed.
     hospitals_dim = spark.read.parquet(path("dim_hospital"))
     types_dim = spark.read.parquet(path("dim_incident_type"))
-    write_parquet(number_fact(fact_rows(model.valid, hospitals_dim, types_dim)), path("fact_emergency_response"))
-    write_parquet(staff, path("stg_staff"))
+    write_parquet(number_fact(fact_rows(model.valid, hospitals_dim, types_dim)), path("fact_emergency_response"), mode=replace)
+    write_parquet(staff, path("stg_staff"), mode=replace)
 
     for name in (*STAR_TABLES, "stg_staff"):
         publish(spark, database, name, path(name))
@@ -123,5 +126,5 @@ def run_daily_kpis(spark: SparkSession, curated_root: str, output_path: str, fil
     """Batch KPI job: read the curated fact and hospital dimension, overwrite ``daily_kpis``, return it."""
     fact = spark.read.parquet(join_path(curated_root, "fact_emergency_response"))
     hospitals_dim = spark.read.parquet(join_path(curated_root, "dim_hospital"))
-    write_parquet(reports.daily_hospital_kpis(fact, hospitals_dim), output_path, files=files)
+    write_parquet(reports.daily_hospital_kpis(fact, hospitals_dim), output_path, mode="overwrite", files=files)
     return spark.read.parquet(output_path)

@@ -39,7 +39,7 @@ def exact_median(df: DataFrame, column: str) -> float | None:
 
 def store_daily_metrics(core_rows: DataFrame, path: str) -> None:
     """Write the daily metrics store, one partition per event_date."""
-    write_parquet(daily_hospital_metrics(core_rows), path, partition_by=["event_date"])
+    write_parquet(daily_hospital_metrics(core_rows), path, mode="overwrite", partition_by=["event_date"])
 
 
 def refresh_daily_metrics(spark: SparkSession, all_rows: DataFrame, new_rows: DataFrame, path: str) -> list[datetime.date]:
@@ -73,7 +73,7 @@ def incremental_core_load(
 
     Returns one row per arriving row: incident_id, incident_ts, loaded.
     """
-    write_parquet(core_fact(stored_valid, loaded_at), path)
+    write_parquet(core_fact(stored_valid, loaded_at), path, mode="overwrite")
     stored = spark.read.parquet(path)
     bounds = stored.agg(F.max("incident_ts").alias("latest"), F.max("response_key").alias("top")).first()
     latest, top = bounds["latest"], bounds["top"] or 0

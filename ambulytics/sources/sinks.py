@@ -1,8 +1,10 @@
 """Table sinks: Parquet datasets and catalog tables over them.
 
 A published table is an external catalog table over a Parquet folder, so the
-data is written once and the catalog only records where it is. Replacing a
-table overwrites its folder and re-points the name.
+data is written once and the catalog only records where it is.
+
+Writes refuse to touch existing data unless the caller asks for ``append``
+or, where a job's purpose is to replace a table, ``overwrite``.
 """
 
 from __future__ import annotations
@@ -17,11 +19,14 @@ from ambulytics.session import join_path, shared_root
 def write_parquet(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     files: int | None = None,
 ) -> None:
-    """Write a Parquet dataset. ``files`` asks for that many output files; by default output stays parallel."""
+    """Write a Parquet dataset. ``files`` asks for that many output files; by default output stays parallel.
+
+    ``mode`` is Spark's save mode; the default fails if data is already there.
+    """
     if files is not None:
         df = df.repartition(files)
     writer = df.write.mode(mode)

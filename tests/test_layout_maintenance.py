@@ -51,7 +51,7 @@ def test_snapshot_is_independent(spark, scratch):
     src = publish(spark, "snap_core", "core_fact", scratch + "/src")
     snap = layout.snapshot_table(spark, src, "snap_core.core_fact_copy", scratch + "/snap")
     before = sorted(map(tuple, snap.collect()))
-    write_parquet(core_fact(model.valid, LOADED).limit(3), scratch + "/src")
+    write_parquet(core_fact(model.valid, LOADED).limit(3), scratch + "/src", mode="overwrite")
     spark.catalog.refreshTable(src)
     assert spark.table(src).count() == 3
     assert sorted(map(tuple, spark.table("snap_core.core_fact_copy").collect())) == before
