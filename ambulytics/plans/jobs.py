@@ -523,13 +523,17 @@ def snapshot_fact_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def create_layered_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the layered tables, land the raw feeds into the raw layer, and list every table with its rows."""
     root = fresh_location(spark, "warehouse")
-    tables = warehouse.create_layered_tables(spark, root)
+    # Databases named for this run, so tables published by other jobs are never reused.
+    prefix = f"w{root.rsplit('-', 1)[-1]}_"
+    tables = warehouse.create_layered_tables(spark, root, prefix=prefix)
     warehouse.append_to_table(
-        spark, "raw.incidents_landing", core.land_raw_incidents(read_feed(spark, source_dir, "incidents"), AUDIT_TIME)
+        spark,
+        f"{prefix}raw.incidents_landing",
+        core.land_raw_incidents(read_feed(spark, source_dir, "incidents"), AUDIT_TIME),
     )
     warehouse.append_to_table(
         spark,
-        "raw.incident_events_landing",
+        f"{prefix}raw.incident_events_landing",
         core.land_incident_events(read_feed(spark, source_dir, "incident_events"), AUDIT_TIME),
     )
     counts = [
