@@ -31,11 +31,10 @@ from ambulytics.plans.quality_summary import load_quality_summary
 from ambulytics.plans.star import FACT_ORDER, StarModel
 from ambulytics.session import fresh_location, join_path
 from ambulytics.sources.feeds import read_feed
-from ambulytics.sources.schemas import CORE_FACT_COLUMNS, FACT_COLUMNS, STREAM_EVENTS
+from ambulytics.sources.schemas import CORE_FACT_COLUMNS, FACT_COLUMNS
 from ambulytics.sources.sinks import publish, write_parquet
 from ambulytics.streaming.alerts import breach_alerts
 from ambulytics.streaming.kpis import KPI_COLUMNS, read_event_stream, run_available, windowed_kpis
-from ambulytics.streaming.replay import arrival_batches, replay
 
 
 def _star(spark: SparkSession, source_dir: str, checkpoint: bool = False) -> StarModel:
@@ -561,25 +560,6 @@ def stream_window_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(join_path(root, "kpis")).select(*KPI_COLUMNS)
 
 
-def stream_restart_resume_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Feed the recorded events as four arrival batches, stopping after two and resuming from the checkpoint."""
-    root = fresh_location(spark, "stream")
-    watched, out, checkpoint = (join_path(root, p) for p in ("arrivals", "kpis", "checkpoint"))
-    batched = arrival_batches(read_feed(spark, source_dir, "stream_events"), 4)
-    staged = join_path(root, "batched")
-    write_parquet(batched, staged)
-    batched = spark.read.parquet(staged)
-    columns = [f.name for f in STREAM_EVENTS.fields]
-
-    def consume() -> None:
-        run_available(windowed_kpis(read_event_stream(spark, watched)), out, checkpoint)
-
-    replay(batched, watched, [1, 2], consume, columns)
-    # The query has stopped; the next runs resume from the same checkpoint.
-    replay(batched, watched, [3, 4], consume, columns)
-    return spark.read.parquet(out).select(*KPI_COLUMNS)
-
-
 def sla_breach_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the breach alert stream over the recorded events present now and return the alerts raised."""
     root = fresh_location(spark, "stream")

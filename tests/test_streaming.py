@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from ambulytics.sources.schemas import STREAM_EVENTS
 from ambulytics.streaming.alerts import breach_alerts
 from ambulytics.streaming.kpis import read_event_stream, run_available, windowed_kpis
-from ambulytics.streaming.replay import arrival_batches, replay
 
 COLUMNS = [f.name for f in STREAM_EVENTS.fields]
 
@@ -53,58 +52,6 @@ def test_unparseable_times_join_no_window(spark, scratch):
     assert [(r.window_start, r.incident_count) for r in rows] == [(datetime.datetime(2026, 7, 1, 10, 0), 1)]
 
 
-def brute_force(batches, width=15, delay=10):
-    """Replay the batches in plain Python: per-batch watermark, late-row drops, closed windows."""
-    state, watermark, latest = {}, None, None
-    for rows in batches:
-        for r in rows:
-            try:
-                ts = datetime.datetime.strptime(r[1], "%Y-%m-%d %H:%M:%S")
-            except (TypeError, ValueError):
-                continue
-            start = ts.replace(minute=ts.minute - ts.minute % width, second=0)
-            end = start + datetime.timedelta(minutes=width)
-            if watermark is not None and end <= watermark:
-                continue
-            state.setdefault((start, r[2], r[3]), []).append(r)
-        times = [datetime.datetime.strptime(r[1], "%Y-%m-%d %H:%M:%S") for rows_ in [rows] for r in rows_ if r[1] and r[1][0].isdigit()]
-        if times:
-            latest = max([latest] + times) if latest else max(times)
-            watermark = latest - datetime.timedelta(minutes=delay)
-    closed = {k: v for k, v in state.items() if watermark is not None and k[0] + datetime.timedelta(minutes=width) <= watermark}
-    return sorted((k[0], k[1], k[2], len(v)) for k, v in closed.items())
-
-
-def test_replay_equals_uninterrupted_and_brute_force(spark, scratch):
-    base = datetime.datetime(2026, 7, 1, 8, 0)
-    rows = []
-    for i in range(60):
-        offset = i * 3 - (40 if i % 9 == 0 else 0)  # some rows arrive late
-        ts = (base + datetime.timedelta(minutes=offset)).strftime("%Y-%m-%d %H:%M:%S")
-        rows.append(event(i, ts, hospital="H%d" % (i % 2), itype="Fall" if i % 3 else "Burn"))
-    rows.append(event(99, "not a time"))
-    feed = scratch + "/feed"
-    spark.createDataFrame(rows, STREAM_EVENTS).coalesce(1).write.parquet(feed)
-    batched = arrival_batches(spark.read.parquet(feed), 4)
-    sizes = [r[1] for r in batched.groupBy("batch").count().orderBy("batch").collect()]
-    assert sizes == [15, 15, 15, 16]
-    expected_batches = [[tuple(r[c] for c in COLUMNS) for r in batched.where(F.col("batch") == b).orderBy("arrival").collect()] for b in range(1, 5)]
-
-    def run(folder, stops):
-        watched, out, ck = folder + "/in", folder + "/out", folder + "/ck"
-
-        def consume():
-            run_available(windowed_kpis(read_event_stream(spark, watched)), out, ck)
-
-        for group in stops:
-            replay(batched, watched, group, consume, COLUMNS)
-        return sorted((r.window_start, r.hospital_id, r.incident_type, r.incident_count) for r in spark.read.parquet(out).collect())
-
-    interrupted = run(scratch + "/a", [[1, 2], [3, 4]])
-    straight = run(scratch + "/b", [[1, 2, 3, 4]])
-    assert interrupted == straight == brute_force(expected_batches)
-
-
 def test_breach_alerts_match_brute_force(spark, scratch):
     base = datetime.datetime(2026, 7, 1, 8, 0)
     rows = [event(i, (base + datetime.timedelta(minutes=7 * i)).strftime("%Y-%m-%d %H:%M:%S"), hospital="H1", minutes=45 if i % 2 else 20) for i in range(30)]
