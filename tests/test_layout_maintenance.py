@@ -99,3 +99,35 @@ def test_incremental_load_appends_only_newer(spark, scratch):
     assert sorted(keys) == [1001, 1002, 1003, 1004, 1005, 1006, 1007, 1008, 1009, 1010]
     assert [keys[i] for i in (1001, 1002, 1003, 1004, 1005)] == [1, 2, 3, 4, 5]
     assert sorted(keys[i] for i in (1006, 1007, 1008, 1009, 1010)) == [6, 7, 8, 9, 10]
+
+
+def test_day_partitioned_fact_round_trips_and_prunes(spark, scratch):
+    import json
+
+    model = StarModel(sample_incidents(spark), sample_hospitals(spark))
+    fact = model.fact()
+    layout.write_partitioned(fact, scratch + "/d", "date_key")
+    back = spark.read.parquet(scratch + "/d").select(*fact.columns)
+
+    def rows(df):
+        return sorted(tuple(json.loads(v) if c == "metadata_json" else v for c, v in zip(df.columns, r)) for r in df.collect())
+
+    assert rows(back) == rows(fact)
+    one = spark.read.parquet(scratch + "/d").where("date_key = 20260105")
+    assert sorted(r.incident_id for r in one.collect()) == [1001, 1002, 1003]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_key" in plan and "(date_key#" in plan
+
+
+def test_core_fact_agrees_with_star_fact(spark):
+    model = StarModel(sample_incidents(spark, [incident_row(4000, 12, 9, "H999", "Trauma", 4, 9, 41, 700, "911")]), sample_hospitals(spark))
+    star = {r.response_key: r for r in model.fact().collect()}
+    core = {r.response_key: r for r in core_fact(model.valid, LOADED).collect()}
+    assert sorted(star) == sorted(core) == list(range(1, 12))
+    for k, s in star.items():
+        c = core[k]
+        assert (c.incident_id, c.response_duration_minutes, c.sla_breach_flag, c.cost_usd, c.metadata) == (
+            s.incident_id, s.response_duration_minutes, s.is_breach_sla, s.cost_usd, s.metadata_json
+        )
+        assert c.load_ts == LOADED and c.event_date.strftime("%Y%m%d") == str(s.date_key)
+    assert core[11].hospital_id == "H999" and star[11].hospital_key is None
