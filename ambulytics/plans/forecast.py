@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def daily_counts(star: DataFrame, key: str = "hospital_name") -> DataFrame:
+def daily_counts(star: DataFrame, key: str = "hospital_id") -> DataFrame:
     """Incidents per key and date, with explicit zero rows for quiet days inside each key's span."""
     counts = star.groupBy(key, "full_date").agg(F.count(F.lit(1)).alias("incidents"))
     spans = counts.groupBy(key).agg(F.min("full_date").alias("first"), F.max("full_date").alias("last"))
@@ -29,7 +29,7 @@ def daily_counts(star: DataFrame, key: str = "hospital_name") -> DataFrame:
 
 def fit_and_forecast(
     daily: DataFrame,
-    key: str = "hospital_name",
+    key: str = "hospital_id",
     horizon_days: int = 14,
     level_days: int = 28,
     smoothing: float = 2.0,
@@ -72,7 +72,7 @@ def fit_and_forecast(
     )
 
 
-def backtest(daily: DataFrame, key: str = "hospital_name", holdout_days: int = 14, **model) -> DataFrame:
+def backtest(daily: DataFrame, key: str = "hospital_id", holdout_days: int = 14, **model) -> DataFrame:
     """Mean absolute error per key over the last ``holdout_days``, for the model and a flat-mean baseline."""
     last = daily.groupBy(key).agg(F.max("full_date").alias("last"))
     marked = daily.join(last, key).withColumn(

@@ -545,8 +545,13 @@ def create_layered_tables_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def incident_volume_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Two-week daily incident forecast per hospital name from the star rows."""
-    return forecast.fit_and_forecast(forecast.daily_counts(_star(spark, source_dir).star()))
+    """Two-week daily incident forecast per known hospital from the star rows, with its name."""
+    star = _star(spark, source_dir)
+    predicted = forecast.fit_and_forecast(forecast.daily_counts(star.star()))
+    names = read_feed(spark, source_dir, "hospitals").select("hospital_id", "hospital_name")
+    return predicted.join(names, "hospital_id").select(
+        "hospital_id", "hospital_name", "forecast_date", "day_of_week", "predicted_incidents", "level", "weekday_factor"
+    )
 
 
 # --- streaming -----------------------------------------------------------------------------

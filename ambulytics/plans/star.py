@@ -175,7 +175,7 @@ def star_rows(fact: DataFrame, dates: DataFrame, hospitals_dim: DataFrame, types
     )
     return (
         f.join(dates.select("date_key", "full_date"), "date_key")
-        .join(hospitals_dim.select("hospital_key", "hospital_name", "city"), "hospital_key")
+        .join(hospitals_dim.select("hospital_key", "hospital_id", "hospital_name", "city"), "hospital_key")
         .join(types_dim.select("incident_type_key", "incident_type"), "incident_type_key")
     )
 
@@ -190,6 +190,7 @@ def star_rows_by_natural_key(valid: DataFrame, hospitals: DataFrame) -> DataFram
     hosp = hospitals.select("hospital_id", "hospital_name", F.col("city").alias("hospital_city"))
     return valid.join(hosp, "hospital_id").select(
         F.col("event_ts").cast("date").alias("full_date"),
+        "hospital_id",
         "hospital_name",
         F.col("hospital_city").alias("city"),
         "incident_type",

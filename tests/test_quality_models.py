@@ -95,7 +95,7 @@ def test_forecast_recovers_weekly_pattern_and_beats_flat_mean(spark):
     start = datetime.date(2026, 1, 5)  # a Monday
     pattern = [10, 12, 8, 9, 11, 3, 2]
     rows = [("A", start + datetime.timedelta(days=d), pattern[d % 7]) for d in range(84)]
-    daily = spark.createDataFrame(rows, "hospital_name string, full_date date, incidents long")
+    daily = spark.createDataFrame(rows, "hospital_id string, full_date date, incidents long")
     fc = forecast.fit_and_forecast(daily, horizon_days=7, smoothing=0.0).orderBy("forecast_date").collect()
     assert [round(r.predicted_incidents, 6) for r in fc] == [float(p) for p in pattern]
     score = forecast.backtest(daily, holdout_days=14, smoothing=0.0).first()
@@ -103,6 +103,6 @@ def test_forecast_recovers_weekly_pattern_and_beats_flat_mean(spark):
 
 
 def test_daily_counts_fill_quiet_days(spark):
-    star = spark.createDataFrame([("A", datetime.date(2026, 1, 1)), ("A", datetime.date(2026, 1, 4)), ("A", datetime.date(2026, 1, 4))], "hospital_name string, full_date date")
+    star = spark.createDataFrame([("A", datetime.date(2026, 1, 1)), ("A", datetime.date(2026, 1, 4)), ("A", datetime.date(2026, 1, 4))], "hospital_id string, full_date date")
     got = [(r.full_date.day, r.incidents) for r in forecast.daily_counts(star).orderBy("full_date").collect()]
     assert got == [(1, 1), (2, 0), (3, 0), (4, 2)]
