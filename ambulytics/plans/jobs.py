@@ -29,7 +29,7 @@ from ambulytics.plans import core, dashboard, forecast, maintenance, normalized,
 from ambulytics.plans.load import build_star_schema, load_counts, run_daily_kpis
 from ambulytics.plans.quality_summary import load_quality_summary
 from ambulytics.plans.star import FACT_ORDER, StarModel
-from ambulytics.session import fresh_location, join_path
+from ambulytics.session import fresh_location, join_path, shared_root
 from ambulytics.sources.feeds import read_feed
 from ambulytics.sources.schemas import CORE_FACT_COLUMNS, FACT_COLUMNS
 from ambulytics.sources.sinks import publish, write_parquet
@@ -546,8 +546,10 @@ def create_layered_tables_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def incident_volume_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two-week daily incident forecast per known hospital from the star rows, with its name."""
-    star = _star(spark, source_dir)
-    predicted = forecast.fit_and_forecast(forecast.daily_counts(star.star()))
+    shared_root(spark)
+    # Daily counts are read by three model branches; materialize them once.
+    daily = forecast.daily_counts(_star(spark, source_dir).star()).checkpoint(eager=True)
+    predicted = forecast.fit_and_forecast(daily)
     names = read_feed(spark, source_dir, "hospitals").select("hospital_id", "hospital_name")
     return predicted.join(names, "hospital_id").select(
         "hospital_id", "hospital_name", "forecast_date", "day_of_week", "predicted_incidents", "level", "weekday_factor"
