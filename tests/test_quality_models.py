@@ -1,14 +1,13 @@
 import datetime
 
-import pytest
 
 from ambulytics.operators.quality import ColumnRule, column_violations, duplicate_keys, incident_rule_violations, orphan_keys
 from ambulytics.plans import forecast, normalized
 from ambulytics.plans.core import land_incident_events, land_raw_incidents
 from ambulytics.plans.quality_summary import load_quality_summary
-from ambulytics.plans.star import StarModel, dim_hospital
+from ambulytics.plans.star import dim_hospital
 from ambulytics.sources import schemas
-from sample import incident_row, sample_hospitals, sample_incidents
+from sample import incident_row, sample_hospitals
 
 
 def bad_rows():

@@ -1,8 +1,6 @@
 import datetime
 
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from ambulytics.sources.schemas import STREAM_EVENTS
 from ambulytics.streaming.alerts import breach_alerts
