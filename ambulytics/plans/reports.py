@@ -2,7 +2,7 @@
 
 Every report aggregates before it ranks or windows, so each window sees one
 row per group (hospital-day, hospital-type), never the raw fact. Grouping by
-hospital *name* merges namesake hospitals, as the published reports do;
+hospital *name* merges namesake hospitals, so a name shown on a report is one row;
 the KPI job groups by hospital key.
 """
 
