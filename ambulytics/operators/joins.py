@@ -1,0 +1,61 @@
+"""Lookup joins that stay balanced when one key holds a large share of the rows.
+
+A fact-to-dimension join on a key that one value dominates (a hospital that
+receives a tenth or a third of all incidents) sends that value's rows to a
+single shuffle partition. ``lookup_join`` first counts the fact rows per key
+(partially aggregated, so the count itself is cheap and balanced) and takes
+the keys holding at least ``hot_share`` of the rows: there are at most
+``1 / hot_share`` of them, so their dimension rows are a bounded set that is
+broadcast. Rows with a hot key join that broadcast where they are; all other
+rows take the ordinary shuffle join, which Spark may still turn into a
+broadcast at run time when the dimension is small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Scans with at least this many splits are large enough to check for hot keys.
+SPLIT_HOT_MIN_PARTITIONS = 64
+
+
+def should_split_hot(facts: DataFrame, min_partitions: int = SPLIT_HOT_MIN_PARTITIONS) -> bool:
+    """True for inputs large enough that one hot key could overwhelm a shuffle partition."""
+    return facts.rdd.getNumPartitions() >= min_partitions
+
+
+def hot_keys(facts: DataFrame, key: str, hot_share: float) -> list:
+    """Key values held by at least ``hot_share`` of the rows; at most 1 / hot_share of them."""
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n")).first()[0] or 0
+    if total == 0:
+        return []
+    return [r[0] for r in counts.where(F.col("__n") >= F.lit(hot_share * total)).select(key).collect()]
+
+
+def lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    split_hot: bool = False,
+    hot_share: float = 0.01,
+) -> DataFrame:
+    """Join ``facts`` to ``dim`` (unique on ``key``) with ``how`` in ("inner", "left").
+
+    With ``split_hot``, rows of hot keys are joined to a broadcast of their
+    few dimension rows and the rest by a shuffle join; the union is the same
+    result as the plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("lookup_join supports inner and left joins")
+    if not split_hot:
+        return facts.join(dim, key, how)
+    hot = hot_keys(facts, key, hot_share)
+    if not hot:
+        return facts.join(dim, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_rows = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    other_rows = facts.where(~is_hot).join(dim.where(~is_hot), key, how)
+    return hot_rows.unionByName(other_rows)

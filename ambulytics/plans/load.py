@@ -85,7 +85,8 @@ def build_star_schema(
     # The fact looks keys up in the dimensions as written, not recomputed.
     hospitals_dim = spark.read.parquet(path("dim_hospital"))
     types_dim = spark.read.parquet(path("dim_incident_type"))
-    write_parquet(number_fact(fact_rows(model.valid, hospitals_dim, types_dim)), path("fact_emergency_response"), mode=replace)
+    facts = fact_rows(model.valid, hospitals_dim, types_dim, model.split_hot)
+    write_parquet(number_fact(facts), path("fact_emergency_response"), mode=replace)
     write_parquet(staff, path("stg_staff"), mode=replace)
 
     for name in (*STAR_TABLES, "stg_staff"):

@@ -7,9 +7,11 @@ for the same input however Spark partitions it.
 
 Hospitals and incident types are looked up with plain joins: neither
 dimension has a size bound, so Spark (and adaptive execution at run time)
-decides whether a side is small enough to broadcast, and splits a skewed
-hospital's partition when it is not. Only the three-row shift dimension is
-broadcast unconditionally.
+decides whether a side is small enough to broadcast. For large feeds the
+hospital lookup also joins the rows of hot hospitals against a broadcast of
+just those hospitals (a bounded set), so one busy hospital never fills a
+shuffle partition. Only the three-row shift dimension is broadcast
+unconditionally.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from ambulytics.functions.timestamps import (
     response_minutes,
     shift_key,
 )
+from ambulytics.operators.joins import lookup_join, should_split_hot
 from ambulytics.operators.keys import dense_int_keys, dense_sequence
 from ambulytics.operators.quality import parse_incident_fields, with_broken_rules
 from ambulytics.session import shared_root
@@ -130,18 +133,17 @@ def dim_hospital(hospitals: DataFrame) -> DataFrame:
     return keyed.select("hospital_key", *HOSPITAL_COLUMNS)
 
 
-def fact_rows(valid: DataFrame, hospitals_dim: DataFrame, types_dim: DataFrame) -> DataFrame:
+def fact_rows(valid: DataFrame, hospitals_dim: DataFrame, types_dim: DataFrame, split_hot: bool = False) -> DataFrame:
     """Fact rows before numbering: every fact column but response_key, plus the raw ordering columns.
 
     Reports that never show response_key use these rows directly, so they do
     not pay for numbering.
     """
-    return (
-        valid.withColumn("date_key", date_key("event_ts"))
-        .withColumn("shift_key", shift_key("event_ts"))
-        .join(hospitals_dim.select("hospital_id", "hospital_key"), "hospital_id", "left")
-        .join(types_dim.select("incident_type", "incident_type_key"), "incident_type", "left")
+    keyed = valid.withColumn("date_key", date_key("event_ts")).withColumn("shift_key", shift_key("event_ts"))
+    with_hospital = lookup_join(
+        keyed, hospitals_dim.select("hospital_id", "hospital_key"), "hospital_id", "left", split_hot=split_hot
     )
+    return with_hospital.join(types_dim.select("incident_type", "incident_type_key"), "incident_type", "left")
 
 
 def number_fact(rows: DataFrame) -> DataFrame:
@@ -180,7 +182,7 @@ def star_rows(fact: DataFrame, dates: DataFrame, hospitals_dim: DataFrame, types
     )
 
 
-def star_rows_by_natural_key(valid: DataFrame, hospitals: DataFrame) -> DataFrame:
+def star_rows_by_natural_key(valid: DataFrame, hospitals: DataFrame, split_hot: bool = False) -> DataFrame:
     """The same star rows, computed from valid incidents without surrogate keys.
 
     Each dimension key stands for exactly one date, hospital row or type
@@ -188,7 +190,7 @@ def star_rows_by_natural_key(valid: DataFrame, hospitals: DataFrame) -> DataFram
     :func:`star_rows` without numbering anything: one join instead of three.
     """
     hosp = hospitals.select("hospital_id", "hospital_name", F.col("city").alias("hospital_city"))
-    return valid.join(hosp, "hospital_id").select(
+    return lookup_join(valid, hosp, "hospital_id", "inner", split_hot=split_hot).select(
         F.col("event_ts").cast("date").alias("full_date"),
         "hospital_id",
         "hospital_name",
@@ -214,6 +216,9 @@ class StarModel:
 
     With ``checkpoint=True`` the prepared incidents are checkpointed once (to
     the cluster's checkpoint folder) and every table reads that copy.
+    ``split_hot`` joins the rows of hospitals holding a large share of the
+    incidents apart from the rest (see :func:`lookup_join`); by default it is
+    on for feeds read in many splits.
     """
 
     def __init__(
@@ -222,11 +227,13 @@ class StarModel:
         hospitals: DataFrame,
         sla_minutes: int = SLA_MINUTES,
         checkpoint: bool = False,
+        split_hot: bool | None = None,
     ) -> None:
         self.incidents = incidents
         self.hospitals = hospitals
         self.sla_minutes = sla_minutes
         self._checkpoint = checkpoint
+        self.split_hot = should_split_hot(incidents) if split_hot is None else split_hot
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -258,7 +265,7 @@ class StarModel:
 
     @cached_property
     def fact_rows(self) -> DataFrame:
-        return fact_rows(self.valid, self.dim_hospital, self.dim_incident_type)
+        return fact_rows(self.valid, self.dim_hospital, self.dim_incident_type, self.split_hot)
 
     def fact(self) -> DataFrame:
         """The numbered fact, as published."""
@@ -266,7 +273,7 @@ class StarModel:
 
     def star(self) -> DataFrame:
         """Star rows for reports (no surrogate keys needed)."""
-        return star_rows_by_natural_key(self.valid, self.hospitals)
+        return star_rows_by_natural_key(self.valid, self.hospitals, self.split_hot)
 
     def detail(self) -> DataFrame:
         return incident_detail(self.star())

@@ -1,0 +1,36 @@
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from ambulytics.operators.joins import hot_keys, lookup_join
+from ambulytics.plans import reports
+from ambulytics.plans.star import StarModel
+from sample import incident_row, sample_hospitals, sample_incidents
+
+
+def test_lookup_join_split_equals_plain_join(spark):
+    # One key holds a third of the rows; nulls and unknown keys are present too.
+    facts = spark.range(0, 3000, 1, 6).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT"))
+        .when(F.col("id") % 97 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("K"), (F.col("id") % 50).cast("string")))
+        .alias("k"),
+        F.col("id"),
+    )
+    dim = spark.createDataFrame([("HOT", "hot")] + [(f"K{i}", f"v{i}") for i in range(0, 50, 2)], "k string, v string")
+    assert hot_keys(facts, "k", 0.1) == ["HOT"]
+    for how in ("inner", "left"):
+        plain = Counter(map(tuple, facts.join(dim, "k", how).collect()))
+        split = Counter(map(tuple, lookup_join(facts, dim, "k", how, split_hot=True, hot_share=0.1).collect()))
+        assert split == plain
+
+
+def test_star_model_with_split_equals_without(spark):
+    extra = [incident_row(6000 + i, 12, 9, "H001", "Fall", 2, 5, 30 + i, 100, "911") for i in range(30)]
+    extra += [incident_row(7000, 12, 9, "H404", "Fall", 2, 5, 30, 100, "911")]
+    incidents, hospitals = sample_incidents(spark, extra), sample_hospitals(spark)
+    split = StarModel(incidents, hospitals, split_hot=True)
+    plain = StarModel(incidents, hospitals, split_hot=False)
+    assert Counter(map(tuple, split.star().collect())) == Counter(map(tuple, plain.star().collect()))
+    assert Counter(map(tuple, split.fact().collect())) == Counter(map(tuple, plain.fact().collect()))
+    assert reports.top_triage_delays(split.star()).collect() == reports.top_triage_delays(plain.star()).collect()
