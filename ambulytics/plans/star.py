@@ -143,7 +143,9 @@ def fact_rows(valid: DataFrame, hospitals_dim: DataFrame, types_dim: DataFrame,
     with_hospital = lookup_join(
         keyed, hospitals_dim.select("hospital_id", "hospital_key"), "hospital_id", "left", split_hot=split_hot
     )
-    return with_hospital.join(types_dim.select("incident_type", "incident_type_key"), "incident_type", "left")
+    return lookup_join(
+        with_hospital, types_dim.select("incident_type", "incident_type_key"), "incident_type", "left", split_hot=split_hot
+    )
 
 
 def number_fact(rows: DataFrame) -> DataFrame:
