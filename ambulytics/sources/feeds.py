@@ -22,7 +22,7 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer partitions than the cluster runs at once.
+    """Spread a scan over every core when it yields at most half as many partitions as the cluster runs at once.
 
     A feed stored as a single Parquet row group is read by one task; the
     per-row parsing that follows would then use one core. Large feeds are
@@ -34,7 +34,7 @@ def spread(df: DataFrame) -> DataFrame:
     tasks.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df.rdd.getNumPartitions() * 2 <= parallelism:
         return df.repartition(parallelism).withColumn("spread_partition", F.spark_partition_id())
     return df
 
