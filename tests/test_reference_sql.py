@@ -53,6 +53,7 @@ CASES = {
     "range_daily_metrics": "range_daily_metrics",
     "incremental_fact_load": "incremental_fact_load",
     "stream_window_kpis": "stream_window_kpis",
+    "sla_breach_alerts": "sla_breach_alerts",
     "daily_hospital_kpis": "daily_hospital_kpis",
 }
 
