@@ -53,18 +53,22 @@ def validate_incident_feed_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension: one row per date with a valid incident."""
     return _star(spark, source_dir).dim_date
 
 
 def dim_incident_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incident type dimension: exact type texts keyed in code-point order, truncated median severity."""
     return _star(spark, source_dir).dim_incident_type
 
 
 def dim_hospital_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hospital dimension: every hospital row keyed in code-point order of its id."""
     return _star(spark, source_dir).dim_hospital
 
 
 def fact_emergency_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The numbered star fact over the valid incidents."""
     return _star(spark, source_dir, checkpoint=True).fact()
 
 
@@ -99,35 +103,43 @@ def daily_hospital_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_triage_delays_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per hospital name, the types with the slowest mean triage (dense ranks 1-3)."""
     return reports.top_triage_delays(_star(spark, source_dir).star())
 
 
 def rolling_sla_breaches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily breaches per hospital name with the mean over the current and six previous observed days."""
     return reports.rolling_sla_breaches(_star(spark, source_dir).star())
 
 
 def response_percentiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact P50, P90 and mean response minutes per incident type."""
     return reports.response_percentiles(_star(spark, source_dir).valid)
 
 
 def approx_response_percentiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based P50 and P90 response minutes per type, within 1% rank error."""
     return reports.approx_response_percentiles(_star(spark, source_dir).valid)
 
 
 def daily_incident_delta_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily incidents per hospital name, the previous observed day's count and the change."""
     return reports.daily_incident_delta(_star(spark, source_dir).star())
 
 
 def breaches_by_shift_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breach counts and rates by hospital name, shift and incident type."""
     star = _star(spark, source_dir)
     return reports.breaches_by_shift_type(star.star(), star.dim_shift)
 
 
 def cost_by_hospital_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total cost and incidents by hospital name and incident type."""
     return reports.cost_by_hospital_type(_star(spark, source_dir).star())
 
 
 def triage_response_correlation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of triage and response minutes per incident type."""
     return reports.triage_response_correlation(_star(spark, source_dir).star())
 
 
@@ -135,34 +147,42 @@ def triage_response_correlation_job(spark: SparkSession, source_dir: str) -> Dat
 
 
 def incident_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Denormalized star rows behind the dashboard."""
     return _star(spark, source_dir).detail()
 
 
 def filter_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard rows with no hospital or type chosen (every row)."""
     return dashboard.filter_detail(_star(spark, source_dir).detail())
 
 
 def filter_options_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hospital names and incident types offered by the dashboard filters."""
     return dashboard.filter_options(_star(spark, source_dir).detail())
 
 
 def headline_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard headline figures over every row."""
     return dashboard.headline_kpis(dashboard.filter_detail(_star(spark, source_dir).detail()))
 
 
 def daily_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard daily trend over every row."""
     return dashboard.daily_trend(dashboard.filter_detail(_star(spark, source_dir).detail()))
 
 
 def cost_by_hospital_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard cost per hospital name over every row."""
     return dashboard.cost_by_hospital(dashboard.filter_detail(_star(spark, source_dir).detail()))
 
 
 def triage_vs_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard scatter points for every row."""
     return dashboard.triage_vs_response(dashboard.filter_detail(_star(spark, source_dir).detail()))
 
 
 def detail_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard record table: every row, newest date first."""
     return dashboard.detail_records(dashboard.filter_detail(_star(spark, source_dir).detail()))
 
 
@@ -250,6 +270,7 @@ def stage_staff_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _normalized(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The six normalized dimensions of a feed folder, by name."""
     hospitals = read_feed(spark, source_dir, "hospitals")
     groups = read_feed(spark, source_dir, "incident_groups")
     star = _star(spark, source_dir)
@@ -268,28 +289,34 @@ def _normalized(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def dim_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized region dimension."""
     return normalized.dim_region(read_feed(spark, source_dir, "hospitals"))
 
 
 def dim_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized state dimension, each state linked to its region."""
     hospitals = read_feed(spark, source_dir, "hospitals")
     return normalized.dim_state(hospitals, normalized.dim_region(hospitals))
 
 
 def dim_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized city dimension: one row per city and state pair."""
     hospitals = read_feed(spark, source_dir, "hospitals")
     return normalized.dim_city(hospitals, normalized.dim_state(hospitals, normalized.dim_region(hospitals)))
 
 
 def dim_hospital_norm_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized hospital dimension with a city key in place of the location."""
     return _normalized(spark, source_dir)["dim_hospital_norm"]
 
 
 def dim_incident_group_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized incident group dimension."""
     return normalized.dim_incident_group(read_feed(spark, source_dir, "incident_groups"))
 
 
 def dim_incident_type_norm_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized incident type dimension with its group key."""
     return _normalized(spark, source_dir)["dim_incident_type_norm"]
 
 
@@ -356,10 +383,12 @@ def load_core_hospital_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_hospital_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily metrics per raw hospital id over the core fact rows."""
     return reports.daily_hospital_metrics(core.core_rows(_star(spark, source_dir).valid, AUDIT_TIME))
 
 
 def incidents_by_source_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core fact incidents reported through the 911 channel, with the caller language."""
     return reports.incidents_by_source(core.core_rows(_star(spark, source_dir).valid, AUDIT_TIME), "911")
 
 
@@ -432,15 +461,18 @@ def _monthly_fact(spark: SparkSession, source_dir: str) -> str:
 
 
 def write_fact_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the numbered fact into monthly partitions and return the table."""
     return spark.read.parquet(_monthly_fact(spark, source_dir)).select(*MONTHLY_COLUMNS)
 
 
 def read_fact_time_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the monthly table in the fixed range, reading only the months it touches."""
     path = _monthly_fact(spark, source_dir)
     return layout.read_time_range(spark, path, RANGE_START, RANGE_END).select(*MONTHLY_COLUMNS)
 
 
 def range_daily_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily metrics per hospital key over the fixed range of the monthly table."""
     path = _monthly_fact(spark, source_dir)
     rows = layout.read_time_range(spark, path, RANGE_START, RANGE_END)
     return rows.groupBy("date_key", "hospital_key").agg(
@@ -451,12 +483,14 @@ def range_daily_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_fact_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the numbered fact with one partition per date key and return the table."""
     path = join_path(fresh_location(spark, "layout"), "fact_emergency_response_daily")
     layout.write_partitioned(_star(spark, source_dir, checkpoint=True).fact(), path, "date_key")
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
 def write_fact_clustered_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite the core fact clustered on date, hospital and type and return it."""
     path = join_path(fresh_location(spark, "layout"), "core_fact_clustered")
     layout.write_clustered(
         core.core_fact(_star(spark, source_dir, checkpoint=True).valid, AUDIT_TIME), path, ["event_date", "hospital_id", "incident_type"]
@@ -465,6 +499,7 @@ def write_fact_clustered_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lookup_fact_by_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the core fact for lookups, then read the rows of one hospital and type."""
     path = join_path(fresh_location(spark, "layout"), "core_fact_lookup")
     layout.write_for_lookup(
         core.core_fact(_star(spark, source_dir, checkpoint=True).valid, AUDIT_TIME), path, ["hospital_id", "incident_type"]
