@@ -34,3 +34,9 @@ def test_star_model_with_split_equals_without(spark):
     assert Counter(map(tuple, split.star().collect())) == Counter(map(tuple, plain.star().collect()))
     assert Counter(map(tuple, split.fact().collect())) == Counter(map(tuple, plain.fact().collect()))
     assert reports.top_triage_delays(split.star()).collect() == reports.top_triage_delays(plain.star()).collect()
+
+
+def test_hot_key_split_turns_on_for_many_split_feeds(spark):
+    incidents, hospitals = sample_incidents(spark), sample_hospitals(spark)
+    assert StarModel(incidents, hospitals).split_hot is False
+    assert StarModel(incidents.repartition(64), hospitals).split_hot is True
