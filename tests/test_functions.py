@@ -21,6 +21,7 @@ def one_column(spark, values, ddl="v string"):
 
 
 def test_feed_timestamp_layout(spark):
+    # Made-up time texts, malformed on purpose.
     cases = {
         "2020-1-5 8:15:00": datetime.datetime(2020, 1, 5, 8, 15),
         "2026-01-05 08:15:59": datetime.datetime(2026, 1, 5, 8, 15, 59),
@@ -68,6 +69,7 @@ def test_shift_boundaries(spark):
     assert [r[0] for r in df.select(shift_key("t")).collect()] == [1, 1, 2, 2, 3, 3]
 
 
+# Made-up JSON texts; the unusable ones are corrupted on purpose.
 @pytest.mark.parametrize(
     "text, usable",
     [

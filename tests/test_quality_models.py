@@ -11,6 +11,7 @@ from sample import incident_row, sample_hospitals
 
 
 def bad_rows():
+    # Made-up rows for the tests; the broken times and JSON are corrupted on purpose.
     good = incident_row(7000, 12, 9, "H001", "Fall", 2, 5, 30, 100, "911")
     r1 = list(good); r1[0] = 7001; r1[1] = "2026-02-30 01:00:00"; r1[13] = '{"a": 1, "a": 2}'
     r2 = list(good); r2[0] = 7002; r2[3] = None; r2[6] = None
