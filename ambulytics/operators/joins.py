@@ -41,18 +41,22 @@ def lookup_join(
     how: str = "inner",
     split_hot: bool = False,
     hot_share: float = 0.01,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` (unique on ``key``) with ``how`` in ("inner", "left").
 
     With ``split_hot``, rows of hot keys are joined to a broadcast of their
     few dimension rows and the rest by a shuffle join; the union is the same
-    result as the plain join.
+    result as the plain join. ``hot`` may give the hot keys, counted on a
+    cheaper input (for instance the raw key column); any list gives the
+    same result, it only decides which rows skip the shuffle.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     if not split_hot:
         return facts.join(dim, key, how)
-    hot = hot_keys(facts, key, hot_share)
+    if hot is None:
+        hot = hot_keys(facts, key, hot_share)
     if not hot:
         return facts.join(dim, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))

@@ -85,7 +85,7 @@ def build_star_schema(
     # The fact looks keys up in the dimensions as written, not recomputed.
     hospitals_dim = spark.read.parquet(path("dim_hospital"))
     types_dim = spark.read.parquet(path("dim_incident_type"))
-    facts = fact_rows(model.valid, hospitals_dim, types_dim, model.split_hot)
+    facts = fact_rows(model.valid, hospitals_dim, types_dim, model.split_hot, model.hot)
     write_parquet(number_fact(facts), path("fact_emergency_response"), mode=replace)
     write_parquet(staff, path("stg_staff"), mode=replace)
 

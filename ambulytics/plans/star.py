@@ -30,7 +30,7 @@ from ambulytics.functions.timestamps import (
     response_minutes,
     shift_key,
 )
-from ambulytics.operators.joins import lookup_join, should_split_hot
+from ambulytics.operators.joins import hot_keys, lookup_join, should_split_hot
 from ambulytics.operators.keys import dense_int_keys, dense_sequence
 from ambulytics.operators.quality import parse_incident_fields, with_broken_rules
 from ambulytics.session import shared_root
@@ -133,18 +133,35 @@ def dim_hospital(hospitals: DataFrame) -> DataFrame:
     return keyed.select("hospital_key", *HOSPITAL_COLUMNS)
 
 
-def fact_rows(valid: DataFrame, hospitals_dim: DataFrame, types_dim: DataFrame, split_hot: bool = False) -> DataFrame:
+def fact_rows(
+    valid: DataFrame,
+    hospitals_dim: DataFrame,
+    types_dim: DataFrame,
+    split_hot: bool = False,
+    hot: dict[str, list] | None = None,
+) -> DataFrame:
     """Fact rows before numbering: every fact column but response_key, plus the raw ordering columns.
 
     Reports that never show response_key use these rows directly, so they do
     not pay for numbering.
     """
     keyed = valid.withColumn("date_key", date_key("event_ts")).withColumn("shift_key", shift_key("event_ts"))
+    hot = hot or {}
     with_hospital = lookup_join(
-        keyed, hospitals_dim.select("hospital_id", "hospital_key"), "hospital_id", "left", split_hot=split_hot
+        keyed,
+        hospitals_dim.select("hospital_id", "hospital_key"),
+        "hospital_id",
+        "left",
+        split_hot=split_hot,
+        hot=hot.get("hospital_id"),
     )
     return lookup_join(
-        with_hospital, types_dim.select("incident_type", "incident_type_key"), "incident_type", "left", split_hot=split_hot
+        with_hospital,
+        types_dim.select("incident_type", "incident_type_key"),
+        "incident_type",
+        "left",
+        split_hot=split_hot,
+        hot=hot.get("incident_type"),
     )
 
 
@@ -184,7 +201,9 @@ def star_rows(fact: DataFrame, dates: DataFrame, hospitals_dim: DataFrame, types
     )
 
 
-def star_rows_by_natural_key(valid: DataFrame, hospitals: DataFrame, split_hot: bool = False) -> DataFrame:
+def star_rows_by_natural_key(
+    valid: DataFrame, hospitals: DataFrame, split_hot: bool = False, hot: list | None = None
+) -> DataFrame:
     """The same star rows, computed from valid incidents without surrogate keys.
 
     Each dimension key stands for exactly one date, hospital row or type
@@ -192,7 +211,7 @@ def star_rows_by_natural_key(valid: DataFrame, hospitals: DataFrame, split_hot:
     :func:`star_rows` without numbering anything: one join instead of three.
     """
     hosp = hospitals.select("hospital_id", "hospital_name", F.col("city").alias("hospital_city"))
-    return lookup_join(valid, hosp, "hospital_id", "inner", split_hot=split_hot).select(
+    return lookup_join(valid, hosp, "hospital_id", "inner", split_hot=split_hot, hot=hot).select(
         F.col("event_ts").cast("date").alias("full_date"),
         "hospital_id",
         "hospital_name",
@@ -237,6 +256,13 @@ class StarModel:
         self._checkpoint = checkpoint
         self.split_hot = should_split_hot(incidents) if split_hot is None else split_hot
 
+    @cached_property
+    def hot(self) -> dict[str, list]:
+        """Hot hospital ids and type texts, counted on the raw key columns (no parsing)."""
+        if not self.split_hot:
+            return {}
+        return {k: hot_keys(self.incidents.select(k), k, 0.01) for k in ("hospital_id", "incident_type")}
+
     @cached_property
     def prepared(self) -> DataFrame:
         prepared = prepare_incidents(self.incidents, self.sla_minutes)
@@ -267,7 +293,7 @@ class StarModel:
 
     @cached_property
     def fact_rows(self) -> DataFrame:
-        return fact_rows(self.valid, self.dim_hospital, self.dim_incident_type, self.split_hot)
+        return fact_rows(self.valid, self.dim_hospital, self.dim_incident_type, self.split_hot, self.hot)
 
     def fact(self) -> DataFrame:
         """The numbered fact, as published."""
@@ -275,7 +301,7 @@ class StarModel:
 
     def star(self) -> DataFrame:
         """Star rows for reports (no surrogate keys needed)."""
-        return star_rows_by_natural_key(self.valid, self.hospitals, self.split_hot)
+        return star_rows_by_natural_key(self.valid, self.hospitals, self.split_hot, self.hot.get("hospital_id"))
 
     def detail(self) -> DataFrame:
         return incident_detail(self.star())

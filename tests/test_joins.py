@@ -40,3 +40,15 @@ def test_hot_key_split_turns_on_for_many_split_feeds(spark):
     incidents, hospitals = sample_incidents(spark), sample_hospitals(spark)
     assert StarModel(incidents, hospitals).split_hot is False
     assert StarModel(incidents.repartition(64), hospitals).split_hot is True
+
+
+def test_star_model_counts_hot_keys_on_raw_columns(spark):
+    extra = [incident_row(6000 + i, 12, 9, "H001", "Fall", 2, 5, 30, 100, "911") for i in range(30)]
+    model = StarModel(sample_incidents(spark, extra), sample_hospitals(spark), split_hot=True)
+    assert "H001" in model.hot["hospital_id"] and "Fall" in model.hot["incident_type"]
+    assert StarModel(sample_incidents(spark), sample_hospitals(spark), split_hot=False).hot == {}
+    # A supplied list that names no real key gives the same rows as the plain join.
+    facts = sample_incidents(spark).select("incident_id", "hospital_id")
+    dim = sample_hospitals(spark).select("hospital_id", "hospital_name")
+    same = lookup_join(facts, dim, "hospital_id", "left", split_hot=True, hot=["nobody"]).collect()
+    assert Counter(map(tuple, same)) == Counter(map(tuple, facts.join(dim, "hospital_id", "left").collect()))
