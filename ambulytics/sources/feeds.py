@@ -80,3 +80,22 @@ def read_hospitals_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_staff_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headered staff roster CSV."""
     return _read_csv(spark, path, schemas.STAFF)
+
+
+def read_json_event_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Incident events delivered as JSON lines: event_id, incident_id and the whole event as payload.
+
+    Each line is one event object. ``event_id`` and ``incident_id`` are read
+    from its top-level keys (null when absent or of another type); the line
+    itself, as text, is the payload, so the landing step applies the same
+    strict JSON rule as to any other payload.
+    """
+    from ambulytics.functions.jsonvalue import strict_json
+
+    lines = spark.read.text(path).select(F.col("value").alias("payload"))
+    event = strict_json("payload")
+    return lines.select(
+        F.try_variant_get(event, "$.event_id", "string").alias("event_id"),
+        F.try_variant_get(event, "$.incident_id", "bigint").alias("incident_id"),
+        "payload",
+    )

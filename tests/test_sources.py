@@ -64,3 +64,21 @@ def test_hierarchy_check_detects_a_lost_location(spark):
     bad = spark.createDataFrame([(1, "H1", "X", "NV", "West"), (2, "H2", None, None, None)], "hospital_key int, hospital_id string, city string, state string, region string")
     with pytest.raises(HierarchyMismatch):
         verify_hierarchy(bad, dim)
+
+
+def test_json_event_lines_land_like_the_feed(spark, scratch):
+    from ambulytics.plans.core import land_incident_events
+    from ambulytics.sources.feeds import read_json_event_lines
+
+    # Made-up event lines; the third is truncated on purpose.
+    write(
+        scratch + "/events/day1.jsonl",
+        '{"event_id": "E1", "incident_id": 1001, "type": "dispatched", "unit": "M-1"}\n'
+        '{"event_id": "E2", "incident_id": "x", "type": "closed"}\n'
+        '{"event_id": "E3", "incident_id": 1003, "type": "on_sc\n',
+    )
+    rows = land_incident_events(read_json_event_lines(spark, scratch + "/events"), datetime.datetime(2026, 7, 1)).orderBy("event_id").collect()
+    assert [(r.event_id, r.incident_id) for r in rows] == [(None, None), ("E1", 1001), ("E2", None)]
+    by_id = {r.event_id: r.payload for r in rows}
+    assert by_id["E1"] == '{"event_id":"E1","incident_id":1001,"type":"dispatched","unit":"M-1"}'
+    assert by_id[None] is None
