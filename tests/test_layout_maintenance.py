@@ -131,3 +131,31 @@ def test_core_fact_agrees_with_star_fact(spark):
         )
         assert c.load_ts == LOADED and c.event_date.strftime("%Y%m%d") == str(s.date_key)
     assert core[11].hospital_id == "H999" and star[11].hospital_key is None
+
+
+def test_clustered_files_are_sorted_and_disjoint(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    extra = [incident_row(8000 + i, 1 + i % 28, 9, ("H001", "H002", "H003")[i % 3], "Fall", 2, 5, 30, 100, "911") for i in range(300)]
+    model = StarModel(sample_incidents(spark, extra), sample_hospitals(spark))
+    layout.write_clustered(core_fact(model.valid, LOADED), scratch + "/c", ["event_date", "hospital_id", "incident_type"], files=4)
+    ranges = []
+    for f in sorted(glob.glob(scratch + "/c/*.parquet")):
+        t = pq.read_table(f, columns=["event_date", "hospital_id", "incident_type"]).to_pylist()
+        keys = [(r["event_date"], r["hospital_id"], r["incident_type"]) for r in t]
+        assert keys == sorted(keys)
+        if keys:
+            ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert len(ranges) >= 2
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_lookup_pushes_equality_filters_to_the_scan(spark, scratch):
+    model = StarModel(sample_incidents(spark), sample_hospitals(spark))
+    layout.write_for_lookup(core_fact(model.valid, LOADED), scratch + "/l", ["hospital_id", "incident_type"], files=2)
+    plan = layout.lookup(spark, scratch + "/l", {"hospital_id": "H001", "incident_type": "Trauma"})._jdf.queryExecution().executedPlan().toString()
+    # The plan text is abbreviated; the visible part names both pushed columns.
+    assert "PushedFilters: [IsNotNull(hospital_id), IsNotNull(incident_type), EqualTo(hospital_id,H001)" in plan
