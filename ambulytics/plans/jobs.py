@@ -44,6 +44,14 @@ def _star(spark: SparkSession, source_dir: str, checkpoint: bool = False) -> Sta
     )
 
 
+def _write_and_publish(
+    spark: SparkSession, df: DataFrame, database: str, name: str, path: str, mode: str = "overwrite"
+) -> str:
+    """Write ``df`` as Parquet at ``path`` and publish it as ``database.name`` with its schema."""
+    write_parquet(df, path, mode=mode)
+    return publish(spark, database, name, path, df.schema)
+
+
 # --- validation and the star model -------------------------------------------------------
 
 
@@ -262,8 +270,7 @@ def load_quality_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_staff_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the roster unchanged as stg_staff and return the staged copy."""
     path = join_path(fresh_location(spark, "staging"), "stg_staff")
-    write_parquet(read_feed(spark, source_dir, "staff"), path, mode="overwrite")
-    return spark.table(publish(spark, "core", "stg_staff", path))
+    return spark.table(_write_and_publish(spark, read_feed(spark, source_dir, "staff"), "core", "stg_staff", path))
 
 
 # --- normalized dimensions ---------------------------------------------------------------
@@ -324,8 +331,7 @@ def build_normalized_schema_job(spark: SparkSession, source_dir: str) -> DataFra
     """Write the six normalized dimensions, then follow the hierarchy back from the written tables."""
     root = fresh_location(spark, "normalized")
     for name, df in _normalized(spark, source_dir).items():
-        write_parquet(df, join_path(root, name))
-        publish(spark, "core", name, join_path(root, name))
+        _write_and_publish(spark, df, "core", name, join_path(root, name))
 
     def written(name: str) -> DataFrame:
         return spark.read.parquet(join_path(root, name))
@@ -345,27 +351,32 @@ AUDIT_TIME = datetime.datetime(2026, 7, 1, 0, 0, 0)
 def land_raw_incidents_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the whole incident feed, typed, to a raw landing table and return the table."""
     path = join_path(fresh_location(spark, "raw"), "incidents_landing")
-    write_parquet(core.land_raw_incidents(read_feed(spark, source_dir, "incidents"), AUDIT_TIME), path, mode="append")
-    return spark.table(publish(spark, "raw", "incidents_landing", path))
+    landed = core.land_raw_incidents(read_feed(spark, source_dir, "incidents"), AUDIT_TIME)
+    return spark.table(_write_and_publish(spark, landed, "raw", "incidents_landing", path, mode="append"))
 
 
 def land_incident_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the JSON incident events, payload parsed, to a raw landing table and return the table."""
     path = join_path(fresh_location(spark, "raw"), "incident_events_landing")
-    write_parquet(core.land_incident_events(read_feed(spark, source_dir, "incident_events"), AUDIT_TIME), path, mode="append")
-    return spark.table(publish(spark, "raw", "incident_events_landing", path))
+    landed = core.land_incident_events(read_feed(spark, source_dir, "incident_events"), AUDIT_TIME)
+    return spark.table(_write_and_publish(spark, landed, "raw", "incident_events_landing", path, mode="append"))
 
 
 def _write_core(spark: SparkSession, source_dir: str, database: str = "core") -> tuple[str, str, str]:
     """Replace core_fact and core_hospital; return (fact table, hospital table, root folder)."""
     root = fresh_location(spark, "core")
     star = _star(spark, source_dir, checkpoint=True)
-    write_parquet(core.core_fact(star.valid, AUDIT_TIME), join_path(root, "core_fact"), mode="overwrite")
-    write_parquet(
-        core.core_hospital(read_feed(spark, source_dir, "hospitals")), join_path(root, "core_hospital"), mode="overwrite"
+    fact = _write_and_publish(
+        spark, core.core_fact(star.valid, AUDIT_TIME), database, "core_fact", join_path(root, "core_fact"), "overwrite"
+    )
+    hosp = _write_and_publish(
+        spark,
+        core.core_hospital(read_feed(spark, source_dir, "hospitals")),
+        database,
+        "core_hospital",
+        join_path(root, "core_hospital"),
+        "overwrite",
     )
-    fact = publish(spark, database, "core_fact", join_path(root, "core_fact"))
-    hosp = publish(spark, database, "core_hospital", join_path(root, "core_hospital"))
     return fact, hosp, root
 
 
@@ -378,8 +389,8 @@ def load_core_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_core_hospital_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the core hospital table and return it."""
     path = join_path(fresh_location(spark, "core"), "core_hospital")
-    write_parquet(core.core_hospital(read_feed(spark, source_dir, "hospitals")), path, mode="overwrite")
-    return spark.table(publish(spark, "core", "core_hospital", path))
+    hospitals = core.core_hospital(read_feed(spark, source_dir, "hospitals"))
+    return spark.table(_write_and_publish(spark, hospitals, "core", "core_hospital", path))
 
 
 def daily_hospital_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:

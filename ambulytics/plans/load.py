@@ -78,19 +78,25 @@ def build_star_schema(
         path("rejected_incidents"),
         mode=replace,
     )
-    write_parquet(model.dim_date, path("dim_date"), mode=replace)
-    write_parquet(model.dim_shift, path("dim_shift"), mode=replace, files=1)
-    write_parquet(model.dim_incident_type, path("dim_incident_type"), mode=replace)
-    write_parquet(model.dim_hospital, path("dim_hospital"), mode=replace)
+    written = {
+        "dim_date": model.dim_date,
+        "dim_shift": model.dim_shift,
+        "dim_incident_type": model.dim_incident_type,
+        "dim_hospital": model.dim_hospital,
+    }
+    for name, df in written.items():
+        write_parquet(df, path(name), mode=replace, files=1 if name == "dim_shift" else None)
     # The fact looks keys up in the dimensions as written, not recomputed.
     hospitals_dim = spark.read.parquet(path("dim_hospital"))
     types_dim = spark.read.parquet(path("dim_incident_type"))
     facts = fact_rows(model.valid, hospitals_dim, types_dim, model.split_hot, model.hot)
-    write_parquet(number_fact(facts), path("fact_emergency_response"), mode=replace)
+    written["fact_emergency_response"] = number_fact(facts)
+    written["stg_staff"] = staff
+    write_parquet(written["fact_emergency_response"], path("fact_emergency_response"), mode=replace)
     write_parquet(staff, path("stg_staff"), mode=replace)
 
     for name in (*STAR_TABLES, "stg_staff"):
-        publish(spark, database, name, path(name))
+        publish(spark, database, name, path(name), written[name].schema)
 
     def rows(name: str) -> int:
         return spark.read.parquet(path(name)).count()

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ambulytics.session import join_path, shared_root
 
@@ -47,10 +48,16 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
 
 
-def publish(spark: SparkSession, database: str, name: str, path: str) -> str:
-    """Register (or re-point) ``database.name`` as an external Parquet table at ``path``."""
+def publish(spark: SparkSession, database: str, name: str, path: str, schema: StructType | None = None) -> str:
+    """Register (or re-point) ``database.name`` as an external Parquet table at ``path``.
+
+    Given the written schema, the catalog does not have to infer it from the files.
+    """
     ensure_database(spark, database)
     full = f"{database}.{name}"
+    columns = ""
+    if schema is not None:
+        columns = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
     spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
-    spark.sql(f"CREATE TABLE {_quote(full)} USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {_quote(full)}{columns} USING parquet LOCATION '{path}'")
     return full
