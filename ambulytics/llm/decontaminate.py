@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulytics.llm.tables import read_table, saved, type_of
+from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 from ambulytics.llm.words import SHINGLE_WORDS, ngram_hashes, shingle_sets, word_hashes
 
 CONTAINED_PERCENT = 75
@@ -79,7 +79,7 @@ def _search(items, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = [(n, np.frombuffer(s, np.uint64)) for n, s in items.value]
         partitions = build_partitions(sets, percent)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             rows, numbers, shares = [], [], []
             for first, counts, hashes in word_hashes(x.as_py() for x in batch.column(1)):
                 ends = np.cumsum(counts)

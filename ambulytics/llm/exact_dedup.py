@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulytics.llm.tables import read_table, saved, type_of
+from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 MIN_CHUNK = 1 << 10
@@ -53,7 +53,7 @@ def chunk_ends(data: bytes) -> list[int]:
 
 
 def _recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         lengths, digests, chunks = [], [], []
         for text in batch.column(1):
             text = text.as_py() or ""

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulytics.llm.tables import read_table, saved, type_of
+from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 
 TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 3
@@ -119,7 +119,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens_out = [pa.array([k[n] for k in keys]) for n in range(3)] if keys else [pa.array([], t) for t in (pa.string(), pa.string(), pa.bool_())]
         return pa.RecordBatch.from_arrays([*tokens_out, *[pa.array(sums[:, n]) for n in range(3)]], ["host", "token", "is_text", "vector", "pages", "chars"])
 
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         for host, page, weight in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
             own: dict[tuple[str, bool], list[int]] = {}
             for path, text in text_blocks(page.as_py()):
@@ -163,7 +163,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 2):
         texts = []
         for page, slot, boilerplate in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
             drop = set(boilerplate or ())

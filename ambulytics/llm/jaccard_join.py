@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulytics.llm.components import connected_components
-from ambulytics.llm.tables import read_table, saved, type_of
+from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 from ambulytics.llm.words import shingle_sets
 
 THRESHOLD_PERCENT = 75
@@ -62,7 +62,7 @@ def _listed(size: int, percent: int) -> int:
 
 def _points(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             sizes, keys, smallest, vectors, sets = [], [], [], [], []
             for found in shingle_sets(x.as_py() for x in batch.column(1)):
                 data = found.tobytes()

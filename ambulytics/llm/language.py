@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulytics.llm.tables import read_table, saved, type_of
+from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 
 PROFILE_TEXTS = 2000
 LEAST_TEXTS = 5
@@ -61,7 +61,7 @@ def _cells(text: str | None) -> Iterator[np.ndarray]:
 
 def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         for language, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             own = counts.setdefault(language, np.zeros(CELLS, np.int64))
             for cells in _cells(text.as_py()):
@@ -99,7 +99,7 @@ def language_profiles(texts: DataFrame, sample: int = PROFILE_TEXTS) -> tuple[li
 def _text_evidence(profiles):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.ascontiguousarray(profiles.value.T, np.float32)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             evidence = []
             for text in batch.column(1):
                 total, count = np.zeros(table.shape[1]), 0

@@ -23,13 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ambulytics.llm.tables import read_table, saved, type_of
+from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 
 CAPACITY = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 700_000
-RUN_CHARS = 2 << 20
 #: ASCII punctuation but the apostrophe, which can begin a token with letters.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
@@ -102,18 +101,6 @@ class WordTokenizer:
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
-def _runs(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of texts of about RUN_CHARS characters together."""
-    first = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size > RUN_CHARS:
-            yield first, i + 1
-            first, size = i + 1, 0
-    if first < len(texts):
-        yield first, len(texts)
-
-
 def _pieces(path: str, capacity: int, end_id: int):
     closing = np.array([end_id], "<u4").tobytes()
 
@@ -121,20 +108,18 @@ def _pieces(path: str, capacity: int, end_id: int):
         if path not in _tokenizers:
             _tokenizers[path] = WordTokenizer(path)
         tokenizer = _tokenizers[path]
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for first, last in _runs(texts):
-                rows, pieces, parts = [], [], []
-                for i, ids in enumerate(tokenizer.ids(texts[first:last]), first):
-                    ids += closing
-                    for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        rows.append(i)
-                        pieces.append(k)
-                        parts.append(ids[at : at + 4 * capacity])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), pa.array([k * capacity for k in pieces], pa.int64()), pa.array([len(p) // 4 for p in parts], pa.int64()), pa.array(parts, pa.binary())],
-                    ["id", "piece", "start", "length", "ids"],
-                )
+        for batch in small_batches(batches, 1):
+            rows, pieces, parts = [], [], []
+            for i, ids in enumerate(tokenizer.ids(batch.column(1).to_pylist())):
+                ids += closing
+                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
+                    rows.append(i)
+                    pieces.append(k)
+                    parts.append(ids[at : at + 4 * capacity])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), pa.array([k * capacity for k in pieces], pa.int64()), pa.array([len(p) // 4 for p in parts], pa.int64()), pa.array(parts, pa.binary())],
+                ["id", "piece", "start", "length", "ids"],
+            )
 
     return run
 

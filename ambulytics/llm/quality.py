@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulytics.llm.tables import read_table, saved, type_of
+from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 from ambulytics.llm.words import ngram_hashes, word_hashes
 
 TRAINING_ROWS = 20_000
@@ -61,7 +61,7 @@ def text_measures(text: str | None, words: np.ndarray) -> list[float]:
 
 
 def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 3):
         texts, found = batch.column(3), []
         for first, counts, hashes in word_hashes(x.as_py() for x in texts):
             ends = np.cumsum(counts)

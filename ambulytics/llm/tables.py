@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from ambulytics.session import fresh_location
@@ -26,3 +31,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def type_of(df: DataFrame, column: str) -> str:
     """SQL type of a column, for the schema of a function that passes the column on."""
     return df.schema[column].dataType.simpleString()
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], text: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Views of the batches that hold about size bytes in column number text, or one longer text.
+
+    What a function derives from a batch stays as small, however long the texts are.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            limit = size + (ends[start - 1] if start else 0)
+            end = max(int(np.searchsorted(ends, limit, "right")), start + 1)
+            yield batch.slice(start, end - start)
+            start = end

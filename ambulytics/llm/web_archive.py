@@ -35,7 +35,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulytics.llm.tables import read_table, saved, type_of
+from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 from ambulytics.session import fresh_location
 
 REVISIT_BYTES = 100
@@ -101,7 +101,7 @@ def _archive(folder: str, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open(folder)
         out, name, at = None, "", 0
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             rows = []
             for capture, url, page, digest, first in zip(*batch.columns, strict=True):
                 if out is None or at > ARCHIVE_BYTES:
