@@ -3,7 +3,8 @@
 Every container of a page and every text block is a token. Tokens that occur equally often on
 each page of a host form an equivalence class; their occurrence vectors are compared by a
 sum of per-page hash weights, so a host's pages never meet in one task. Classes that span at
-least half of the host's pages are its template. Text blocks in it are boilerplate. Of its
+least half of the host's pages are its template. Text blocks in it are boilerplate, unless the page
+marks them as part of its article: there a line may well come up again and again. Of its
 containers, nested by their paths, the innermost that holds most of the host's running text
 is the slot for the article; what remains of that slot on a page is its main text.
 
@@ -42,6 +43,8 @@ _MARKUP = re.compile(
     re.S | re.I,
 )
 _HINTS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Paths inside an element that the page itself marks as its article.
+_MARKED = re.compile(r"(?:^|/)(?:article|main)\b")
 #: Elements that never hold article text.
 _ASIDE_TAGS = frozenset("nav header footer aside form head menu button select dialog".split())
 #: Words in class, id or role that mark a part as something other than the article.
@@ -167,7 +170,7 @@ def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, slot, boilerplate in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
             drop = set(boilerplate or ())
-            blocks = [(p, t) for p, t in text_blocks(page.as_py()) if _text_token(t) not in drop]
+            blocks = [(p, t) for p, t in text_blocks(page.as_py()) if _MARKED.search(p) or _text_token(t) not in drop]
             inside = [t for p, t in blocks if slot and (p == slot or p.startswith(slot + "/"))]
             texts.append(" ".join(inside or [t for _, t in blocks]))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])

@@ -60,20 +60,23 @@ def _listed(size: int, percent: int) -> int:
     return min(certain, LISTED)
 
 
+def _set_key(data: bytes) -> bytes | None:
+    return hashlib.blake2b(data, digest_size=16).digest() if data else None
+
+
 def _points(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            sizes, keys, smallest, vectors, sets = [], [], [], [], []
+            sizes, keys, smallest, vectors = [], [], [], []
             for found in shingle_sets(x.as_py() for x in batch.column(1)):
                 data = found.tobytes()
                 sizes.append(len(found))
-                keys.append(hashlib.blake2b(data, digest_size=16).digest() if data else None)
+                keys.append(_set_key(data))
                 smallest.append(found[: _listed(len(found), percent)].view(np.int64) if data else [])
                 vectors.append(count_vector(found).tobytes() if data else None)
-                sets.append(data)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(smallest, pa.list_(pa.int64())), pa.array(vectors, pa.binary()), pa.array(sets, pa.binary())],
-                ["id", "size", "set_key", "listed", "vector", "shingles"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(smallest, pa.list_(pa.int64())), pa.array(vectors, pa.binary())],
+                ["id", "size", "set_key", "listed", "vector"],
             )
 
     return run
@@ -121,12 +124,27 @@ def possible_partners(
     return np.concatenate(left), np.concatenate(right)
 
 
+def _meet_here_first(lists: list[list[int]], i: np.ndarray, j: np.ndarray, token: int) -> np.ndarray:
+    """Whether token is the smallest listed hash that both i and j have, so that a pair is given once."""
+    if not len(i):
+        return np.zeros(0, np.bool_)
+    table = np.full((len(lists), LISTED), token)
+    for row, own in enumerate(lists):
+        table[row, : len(own)] = own
+    first = np.empty(len(i), np.int64)
+    for at in range(0, len(i), 10_000):
+        x, y = table[i[at : at + 10_000]], table[j[at : at + 10_000]]
+        first[at : at + 10_000] = np.where((x[:, :, None] == y[:, None]).any(2), x, token).min(1)
+    return first == token
+
+
 def _partners_by_group(percent: int, closest_only: bool):
     """Rows arrive in order of group and size; a group may go on in the next batch."""
 
     def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         column = {n: rows.column(n).to_numpy() for n in ("token", "band", "block_a", "block_b", "row", "size", "home", "block", "root")}
         vectors = rows.column("vector").to_pylist()
+        lists = None if closest_only else rows.column("listed").to_pylist()
         key = np.stack([column[n] for n in ("token", "band", "block_a", "block_b")])
         starts = np.flatnonzero(np.concatenate(([True], (key[:, 1:] != key[:, :-1]).any(0)))).tolist()
         found: tuple[list, list] = ([], [])
@@ -141,6 +159,9 @@ def _partners_by_group(percent: int, closest_only: bool):
                 return fits & (own["block"][i] != own["block"][j]) if across else fits
 
             i, j = possible_partners(own["size"], vectors[start:end], allowed, percent, closest_only)
+            if lists is not None:
+                here = _meet_here_first(lists[start:end], i, j, own["token"][0])
+                i, j = i[here], j[here]
             found[0].append(own["row"][i])
             found[1].append(own["row"][j])
         if found[0]:
@@ -189,12 +210,12 @@ def _meetings(points: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(meetings: DataFrame, points: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame:
-    known = points.select("row", "size", "vector")
+    known = points.select("row", "size", "vector", "listed")
     if roots is None:
-        known = known.withColumn("root", F.col("row"))
+        known = known.drop("listed").withColumn("root", F.col("row"))
     else:
         known = known.join(roots, known["row"] == roots["node"], "left").select(
-            "row", "size", "vector", F.coalesce("root", "row").alias("root")
+            "row", "size", "vector", "listed", F.coalesce("root", "row").alias("root")
         )
     keys = ["token", "band", "block_a", "block_b"]
     return (
@@ -206,6 +227,12 @@ def _candidates(meetings: DataFrame, points: DataFrame, roots: DataFrame | None,
     )
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, 1):
+        sets = [found.tobytes() for found in shingle_sets(x.as_py() for x in batch.column(1))]
+        yield pa.RecordBatch.from_arrays([pa.array([_set_key(x) for x in sets], pa.binary()), pa.array(sets, pa.binary())], ["set_key", "shingles"])
+
+
 def _similar(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,12 +246,18 @@ def _similar(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the threshold. Only sets that occur in a pair are moved."""
-    needed = saved(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "row"), "rows-in-pairs")
-    if needed.count() <= BROADCAST_ROWS:
-        needed = F.broadcast(needed)
-    sets = saved(points.select("row", "shingles").join(needed, "row", "left_semi"), "sets-in-pairs")
+def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the threshold. Only texts that occur in a pair are read for their sets."""
+    needed = saved(
+        pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "row")
+        .join(classes, "row").select("row", "set_key", F.col("id").alias("first_id")),
+        "texts-in-pairs",
+    )
+    chosen = needed.select("first_id").distinct()
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    sets = texts.join(chosen, texts["id"].eqNullSafe(chosen["first_id"]), "left_semi").mapInArrow(_sets, "set_key binary, shingles binary")
+    sets = saved(needed.join(sets, "set_key").dropDuplicates(["row"]).select("row", "shingles"), "sets-in-pairs")
     return (
         pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         .select("a", "b", "set_a", "set_b").mapInArrow(_similar(percent), "a bigint, b bigint")
@@ -239,7 +272,7 @@ def similarity_groups(
     component_id is the smallest id reachable by links, n_equal the number of documents with
     the same set. Two documents link when 100 * shared >= percent * united shingles.
     """
-    schema = f"id {type_of(docs, id_column)}, size bigint, set_key binary, listed array<bigint>, vector binary, shingles binary"
+    schema = f"id {type_of(docs, id_column)}, size bigint, set_key binary, listed array<bigint>, vector binary"
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = saved(texts.mapInArrow(_points(percent), schema).withColumn("row", F.monotonically_increasing_id()), "points")
     classes = saved(
@@ -250,10 +283,10 @@ def similarity_groups(
     light = saved(points.select("row", "size", "listed", "vector"), "distinct-points")
     meetings = saved(_meetings(light, percent), "meetings")
     pairs = saved(_candidates(meetings, light, None, percent), "closest-pairs")
-    links = saved(_verified(pairs, rows, percent), "closest-links")
+    links = saved(_verified(pairs, classes, texts, percent), "closest-links")
     roots = connected_components(links)
     more = saved(_candidates(meetings, light, roots, percent), "open-pairs")
-    roots = connected_components(links.union(_verified(more, rows, percent)))
+    roots = connected_components(links.union(_verified(more, classes, texts, percent)))
     classes = classes.join(roots, classes["row"] == roots["node"], "left").withColumn("root", F.coalesce("root", "row"))
     smallest = classes.groupBy("root").agg(F.min("id").alias("component_id"))
     labels = classes.join(smallest, "root").select("set_key", "component_id", "n_equal")
