@@ -41,6 +41,14 @@ def normalized_json(text) -> Column:
     return F.to_json(strict_json(text))
 
 
+def _plain_text(node: Column, kind: Column) -> Column:
+    """Text of a variant, where a number written with an exponent becomes a plain decimal."""
+    text = F.try_variant_get(node, "$", "string")
+    exact = F.try_variant_get(node, "$", "decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(exact, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.when(kind.isin("DOUBLE", "FLOAT"), F.coalesce(plain, text)).otherwise(text)
+
+
 def json_scalar_text(value, path: str) -> Column:
     """Text of a string or number at a JSON path of a variant; null for anything else.
 
@@ -49,7 +57,7 @@ def json_scalar_text(value, path: str) -> Column:
     node = F.try_variant_get(_col(value), path, "variant")
     kind = F.schema_of_variant(node)
     is_scalar = (kind == "STRING") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(is_scalar, F.try_variant_get(node, "$", "string"))
+    return F.when(is_scalar, _plain_text(node, kind))
 
 
 def json_text(value, path: str) -> Column:
@@ -57,4 +65,5 @@ def json_text(value, path: str) -> Column:
 
     Null when the path is absent or holds JSON null.
     """
-    return F.try_variant_get(_col(value), path, "string")
+    node = F.try_variant_get(_col(value), path, "variant")
+    return _plain_text(node, F.schema_of_variant(node))

@@ -9,6 +9,8 @@ dates or hours -- becomes null.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,6 +75,11 @@ def as_wall_clock(instant) -> Column:
     )
 
 
+def local_time(value: datetime.datetime) -> Column:
+    """A date and time as a zone-less timestamp, the same in every session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def date_key(ts) -> Column:
     """``yyyyMMdd`` as an integer."""
     ts = _col(ts)

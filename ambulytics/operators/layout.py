@@ -14,10 +14,10 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulytics.functions.timestamps import month_key
+from ambulytics.functions.timestamps import local_time, month_key
 
 
 def with_month(fact: DataFrame, ts: str = "incident_ts", name: str = "incident_month") -> DataFrame:
@@ -25,9 +25,19 @@ def with_month(fact: DataFrame, ts: str = "incident_ts", name: str = "incident_m
     return fact.withColumn(name, month_key(ts))
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """A last ordering column that tells rows with equal keys apart."""
+    return F.xxhash64(*[c for c, kind in df.dtypes if not kind.startswith(("map", "variant"))])
+
+
 def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "errorifexists") -> None:
-    """Write one folder per value of ``by``; rows of a value are gathered first to limit file counts."""
-    df.repartition(by).write.mode(mode).partitionBy(by).parquet(path)
+    """Write one folder per value of ``by``, each by a few tasks.
+
+    Rows are dealt by range on ``by`` and then on a hash of the row, so a value with a large
+    share of the rows gets as many files as it needs, and a small one mostly a single file.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.repartitionByRange(n, by, _row_hash(df)).write.mode(mode).partitionBy(by).parquet(path)
 
 
 def month_bounds(start: datetime.datetime, end: datetime.datetime) -> tuple[int, int]:
@@ -49,14 +59,14 @@ def read_time_range(
     return (
         spark.read.parquet(path)
         .where(F.col(month).between(first, last))
-        .where((F.col(ts) >= F.lit(start).cast("timestamp_ntz")) & (F.col(ts) < F.lit(end).cast("timestamp_ntz")))
+        .where((F.col(ts) >= local_time(start)) & (F.col(ts) < local_time(end)))
     )
 
 
 def write_clustered(df: DataFrame, path: str, by: Sequence[str], files: int | None = None, mode: str = "errorifexists") -> None:
     """Range-partition files on ``by`` and sort rows within each file by the same columns."""
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *by).sortWithinPartitions(*by).write.mode(mode).parquet(path)
+    df.repartitionByRange(n, *by, _row_hash(df)).sortWithinPartitions(*by).write.mode(mode).parquet(path)
 
 
 def write_for_lookup(
@@ -69,7 +79,7 @@ def write_for_lookup(
 ) -> None:
     """Clustered on the lookup keys, with a Parquet bloom filter per key column."""
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode(mode)
+    writer = df.repartitionByRange(n, *keys, _row_hash(df)).sortWithinPartitions(*keys).write.mode(mode)
     for k in keys:
         writer = writer.option(f"parquet.bloom.filter.enabled#{k}", "true").option(
             f"parquet.bloom.filter.expected.ndv#{k}", str(expected_distinct)

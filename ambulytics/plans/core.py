@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambulytics.functions.jsonvalue import normalized_json
+from ambulytics.functions.timestamps import local_time
 from ambulytics.operators.keys import dense_sequence
 from ambulytics.operators.quality import parse_incident_fields
 from ambulytics.plans.star import FACT_ORDER, HOSPITAL_COLUMNS
@@ -24,7 +25,7 @@ def audit_time(loaded_at: datetime.datetime | None) -> Column:
     """The load's audit time as a zone-less timestamp: the given one, or the session's local time."""
     if loaded_at is None:
         return F.localtimestamp()
-    return F.lit(loaded_at).cast("timestamp_ntz")
+    return local_time(loaded_at)
 
 
 def land_raw_incidents(incidents: DataFrame, loaded_at: datetime.datetime | None = None) -> DataFrame:

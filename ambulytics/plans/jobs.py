@@ -10,6 +10,7 @@ checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import datetime
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from ambulytics.plans.star import FACT_ORDER, StarModel
 from ambulytics.session import fresh_location, join_path, shared_root
 from ambulytics.sources.feeds import read_feed
 from ambulytics.sources.schemas import CORE_FACT_COLUMNS, FACT_COLUMNS
-from ambulytics.sources.sinks import publish, write_parquet
+from ambulytics.sources.sinks import append_to_table, publish, write_parquet
 from ambulytics.streaming.alerts import breach_alerts
 from ambulytics.streaming.kpis import KPI_COLUMNS, read_event_stream, run_available, windowed_kpis
 
@@ -348,18 +349,21 @@ def build_normalized_schema_job(spark: SparkSession, source_dir: str) -> DataFra
 AUDIT_TIME = datetime.datetime(2026, 7, 1, 0, 0, 0)
 
 
-def land_raw_incidents_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the whole incident feed, typed, to a raw landing table and return the table."""
-    path = join_path(fresh_location(spark, "raw"), "incidents_landing")
+def _run_name(name: str) -> str:
+    """A table name of its own for this run."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+def land_raw_incidents_job(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Append the whole incident feed, typed, to a raw landing table, by default a new one, and return the table."""
     landed = core.land_raw_incidents(read_feed(spark, source_dir, "incidents"), AUDIT_TIME)
-    return spark.table(_write_and_publish(spark, landed, "raw", "incidents_landing", path, mode="append"))
+    return spark.table(append_to_table(landed, "raw", table or _run_name("incidents_landing")))
 
 
-def land_incident_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the JSON incident events, payload parsed, to a raw landing table and return the table."""
-    path = join_path(fresh_location(spark, "raw"), "incident_events_landing")
+def land_incident_events_job(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Append the JSON incident events, payload parsed, to a raw landing table, by default a new one, and return the table."""
     landed = core.land_incident_events(read_feed(spark, source_dir, "incident_events"), AUDIT_TIME)
-    return spark.table(_write_and_publish(spark, landed, "raw", "incident_events_landing", path, mode="append"))
+    return spark.table(append_to_table(landed, "raw", table or _run_name("incident_events_landing")))
 
 
 def _write_core(spark: SparkSession, source_dir: str, database: str = "core") -> tuple[str, str, str]:
@@ -528,13 +532,10 @@ def refresh_daily_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame
     incidents = read_feed(spark, source_dir, "incidents")
     cutoff = maintenance.exact_median(incidents, "incident_id")
     rows = core.core_rows(_star(spark, source_dir, checkpoint=True).valid, AUDIT_TIME)
-    path = join_path(fresh_location(spark, "mart"), "daily_hospital_metrics")
-    maintenance.store_daily_metrics(rows.where(F.col("incident_id") <= F.lit(cutoff)), path)
-    emptied = maintenance.refresh_daily_metrics(spark, rows, rows.where(F.col("incident_id") > F.lit(cutoff)), path)
-    store = spark.read.parquet(path)
-    if emptied:
-        store = store.where(~F.col("event_date").isin(emptied))
-    return store.select(
+    store = f"mart.{_run_name('daily_hospital_metrics')}"
+    maintenance.store_daily_metrics(rows.where(F.col("incident_id") <= F.lit(cutoff)), store)
+    maintenance.refresh_daily_metrics(rows, rows.where(F.col("incident_id") > F.lit(cutoff)), store)
+    return spark.table(store).select(
         "event_date", "hospital_id", "incident_count", "avg_response_duration", "avg_triage_minutes", "sla_breach_count"
     )
 

@@ -89,7 +89,7 @@ def build_star_schema(
     # The fact looks keys up in the dimensions as written, not recomputed.
     hospitals_dim = spark.read.parquet(path("dim_hospital"))
     types_dim = spark.read.parquet(path("dim_incident_type"))
-    facts = fact_rows(model.valid, hospitals_dim, types_dim, model.split_hot, model.hot)
+    facts = fact_rows(model.valid, hospitals_dim, types_dim)
     written["fact_emergency_response"] = number_fact(facts)
     written["stg_staff"] = staff
     write_parquet(written["fact_emergency_response"], path("fact_emergency_response"), mode=replace)

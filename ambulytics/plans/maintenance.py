@@ -15,10 +15,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ambulytics.functions.timestamps import local_time
 from ambulytics.operators.keys import dense_sequence
 from ambulytics.plans.core import core_fact
 from ambulytics.plans.reports import daily_hospital_metrics
-from ambulytics.sources.sinks import write_parquet
+from ambulytics.session import shared_root
+from ambulytics.sources.sinks import ensure_database, write_parquet
 
 
 def exact_median(df: DataFrame, column: str) -> float | None:
@@ -37,29 +39,37 @@ def exact_median(df: DataFrame, column: str) -> float | None:
     return float(middle)
 
 
-def store_daily_metrics(core_rows: DataFrame, path: str) -> None:
-    """Write the daily metrics store, one partition per event_date."""
-    write_parquet(daily_hospital_metrics(core_rows), path, mode="overwrite", partition_by=["event_date"])
+def store_daily_metrics(core_rows: DataFrame, table: str) -> None:
+    """Create the daily metrics table, ``database.name``, with one partition per event_date."""
+    ensure_database(core_rows.sparkSession, table.split(".")[0])
+    metrics = daily_hospital_metrics(core_rows)
+    _by_date(metrics).write.format("parquet").partitionBy("event_date").saveAsTable(table)
 
 
-def refresh_daily_metrics(spark: SparkSession, all_rows: DataFrame, new_rows: DataFrame, path: str) -> list[datetime.date]:
-    """Recompute the dates ``new_rows`` touch from ``all_rows`` and replace those partitions in place.
+def _by_date(metrics: DataFrame) -> DataFrame:
+    parts = int(metrics.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return metrics.repartitionByRange(parts, "event_date", "hospital_id")
 
-    Returns the touched dates that were left without rows; their stale
-    partitions must be dropped by the caller's catalog (a partition folder is
-    never deleted here). The list is bounded by the number of touched dates.
+
+def refresh_daily_metrics(all_rows: DataFrame, new_rows: DataFrame, table: str) -> None:
+    """Recompute the dates ``new_rows`` touch from ``all_rows`` and replace those partitions of the table.
+
+    A touched date left without rows loses its partition, files included. Other dates' files stay as they are.
     """
+    spark = all_rows.sparkSession
+    shared_root(spark)
     touched = new_rows.select("event_date").distinct()
-    recomputed = daily_hospital_metrics(all_rows.join(touched, "event_date", "left_semi"))
-    (
-        recomputed.repartition("event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
-    emptied = touched.join(recomputed.select("event_date").distinct(), "event_date", "left_anti")
-    return [r["event_date"] for r in emptied.collect()]
+    recomputed = daily_hospital_metrics(all_rows.join(touched, "event_date", "left_semi")).checkpoint(eager=True)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        _by_date(recomputed).select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(mode, before)
+    # One row per touched date that has no incidents any more.
+    for row in touched.join(recomputed.select("event_date").distinct(), "event_date", "left_anti").collect():
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (event_date = DATE'{row['event_date']}')")
 
 
 def incremental_core_load(
@@ -79,7 +89,7 @@ def incremental_core_load(
     latest, top = bounds["latest"], bounds["top"] or 0
     arrivals = arriving_valid.withColumn(
         "loaded",
-        F.lit(False) if latest is None else F.coalesce(F.col("event_ts") > F.lit(latest), F.lit(False)),
+        F.lit(False) if latest is None else F.coalesce(F.col("event_ts") > local_time(latest), F.lit(False)),
     )
     if latest is None:
         arrivals = arrivals.withColumn("loaded", F.lit(True))

@@ -16,6 +16,7 @@ from ambulytics.functions.measures import count_true, delta_from_previous, exact
 from ambulytics.functions.timestamps import date_of_key
 from ambulytics.operators.keys import dense_rank_within
 from ambulytics.operators.ranking import top_k_dense
+from ambulytics.session import shared_root
 
 
 def top_triage_delays(star: DataFrame, k: int = 3) -> DataFrame:
@@ -118,6 +119,9 @@ def daily_hospital_kpis(fact: DataFrame, hospitals_dim: DataFrame) -> DataFrame:
         .join(hospitals_dim.select("hospital_key", "hospital_name", "city"), "hospital_key", "left")
         .withColumn("sla_breach_rate", rate_half_up("sla_breach_count", "incident_count"))
     )
+    # The ranking reads the few daily rows more than once; the fact is aggregated only here.
+    shared_root(fact.sparkSession)
+    daily = daily.checkpoint(eager=True)
     ranked = dense_rank_within(
         daily, ["city"], F.col("total_cost_usd").desc_nulls_last(), "total_cost_usd", "cost_rank_in_city"
     )

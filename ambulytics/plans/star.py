@@ -30,7 +30,6 @@ from ambulytics.functions.timestamps import (
     response_minutes,
     shift_key,
 )
-from ambulytics.operators.joins import hot_keys, lookup_join, should_split_hot
 from ambulytics.operators.keys import dense_int_keys, dense_sequence
 from ambulytics.operators.quality import parse_incident_fields, with_broken_rules
 from ambulytics.session import shared_root
@@ -69,10 +68,8 @@ def prepare_incidents(incidents: DataFrame, sla_minutes: int = SLA_MINUTES) -> D
     """
     tagged = with_broken_rules(parse_incident_fields(incidents))
     duration = response_minutes("response_start_parsed", "response_end_parsed")
-    extra = ["spread_partition"] if "spread_partition" in tagged.columns else []
     return tagged.select(
         *incidents.columns,
-        *extra,
         "broken_rules",
         "event_ts",
         duration.alias("response_duration_minutes"),
@@ -84,19 +81,12 @@ def prepare_incidents(incidents: DataFrame, sla_minutes: int = SLA_MINUTES) -> D
 def valid_rows(prepared: DataFrame) -> DataFrame:
     """Prepared rows that break no load rule.
 
-    When the feed was spread over more partitions, the filter also names the
-    partition column (always true there), which keeps it, and the parsing it needs,
-    after the spread rather than in the few scan tasks.
+    The rows are filtered as elements of an array: a plain filter would be moved
+    below the parsing, which Spark would then do once for the filter and again for the rows.
     """
-    valid = F.size("broken_rules") == 0
-    if "spread_partition" in prepared.columns:
-        valid = valid & (F.col("spread_partition") >= 0)
-    return prepared.where(valid).drop("broken_rules")
-
-
-def valid_incidents(incidents: DataFrame, sla_minutes: int = SLA_MINUTES) -> DataFrame:
-    """Raw incidents rows that break no load rule, with their derived columns."""
-    return valid_rows(prepare_incidents(incidents, sla_minutes))
+    row = F.struct(*[F.col(c) for c in prepared.columns])
+    valid = F.filter(F.array(row), lambda r: F.size(r["broken_rules"]) == 0)
+    return prepared.select(F.inline(valid)).drop("broken_rules")
 
 
 def dim_date(valid: DataFrame) -> DataFrame:
@@ -137,31 +127,16 @@ def fact_rows(
     valid: DataFrame,
     hospitals_dim: DataFrame,
     types_dim: DataFrame,
-    split_hot: bool = False,
-    hot: dict[str, list] | None = None,
 ) -> DataFrame:
     """Fact rows before numbering: every fact column but response_key, plus the raw ordering columns.
 
     Reports that never show response_key use these rows directly, so they do
-    not pay for numbering.
+    not pay for numbering. Adaptive execution splits the rows of a hospital
+    or type that holds a large share of them over several tasks.
     """
     keyed = valid.withColumn("date_key", date_key("event_ts")).withColumn("shift_key", shift_key("event_ts"))
-    hot = hot or {}
-    with_hospital = lookup_join(
-        keyed,
-        hospitals_dim.select("hospital_id", "hospital_key"),
-        "hospital_id",
-        "left",
-        split_hot=split_hot,
-        hot=hot.get("hospital_id"),
-    )
-    return lookup_join(
-        with_hospital,
-        types_dim.select("incident_type", "incident_type_key"),
-        "incident_type",
-        "left",
-        split_hot=split_hot,
-        hot=hot.get("incident_type"),
+    return keyed.join(hospitals_dim.select("hospital_id", "hospital_key"), "hospital_id", "left").join(
+        types_dim.select("incident_type", "incident_type_key"), "incident_type", "left"
     )
 
 
@@ -201,9 +176,7 @@ def star_rows(fact: DataFrame, dates: DataFrame, hospitals_dim: DataFrame, types
     )
 
 
-def star_rows_by_natural_key(
-    valid: DataFrame, hospitals: DataFrame, split_hot: bool = False, hot: list | None = None
-) -> DataFrame:
+def star_rows_by_natural_key(valid: DataFrame, hospitals: DataFrame) -> DataFrame:
     """The same star rows, computed from valid incidents without surrogate keys.
 
     Each dimension key stands for exactly one date, hospital row or type
@@ -211,7 +184,7 @@ def star_rows_by_natural_key(
     :func:`star_rows` without numbering anything: one join instead of three.
     """
     hosp = hospitals.select("hospital_id", "hospital_name", F.col("city").alias("hospital_city"))
-    return lookup_join(valid, hosp, "hospital_id", "inner", split_hot=split_hot, hot=hot).select(
+    return valid.join(hosp, "hospital_id").select(
         F.col("event_ts").cast("date").alias("full_date"),
         "hospital_id",
         "hospital_name",
@@ -237,9 +210,6 @@ class StarModel:
 
     With ``checkpoint=True`` the prepared incidents are checkpointed once (to
     the cluster's checkpoint folder) and every table reads that copy.
-    ``split_hot`` joins the rows of hospitals holding a large share of the
-    incidents apart from the rest (see :func:`lookup_join`); by default it is
-    on for feeds read in many splits.
     """
 
     def __init__(
@@ -248,20 +218,11 @@ class StarModel:
         hospitals: DataFrame,
         sla_minutes: int = SLA_MINUTES,
         checkpoint: bool = False,
-        split_hot: bool | None = None,
     ) -> None:
         self.incidents = incidents
         self.hospitals = hospitals
         self.sla_minutes = sla_minutes
         self._checkpoint = checkpoint
-        self.split_hot = should_split_hot(incidents) if split_hot is None else split_hot
-
-    @cached_property
-    def hot(self) -> dict[str, list]:
-        """Hot hospital ids and type texts, counted on the raw key columns (no parsing)."""
-        if not self.split_hot:
-            return {}
-        return {k: hot_keys(self.incidents.select(k), k, 0.01) for k in ("hospital_id", "incident_type")}
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -293,7 +254,7 @@ class StarModel:
 
     @cached_property
     def fact_rows(self) -> DataFrame:
-        return fact_rows(self.valid, self.dim_hospital, self.dim_incident_type, self.split_hot, self.hot)
+        return fact_rows(self.valid, self.dim_hospital, self.dim_incident_type)
 
     def fact(self) -> DataFrame:
         """The numbered fact, as published."""
@@ -301,7 +262,7 @@ class StarModel:
 
     def star(self) -> DataFrame:
         """Star rows for reports (no surrogate keys needed)."""
-        return star_rows_by_natural_key(self.valid, self.hospitals, self.split_hot, self.hot.get("hospital_id"))
+        return star_rows_by_natural_key(self.valid, self.hospitals)
 
     def detail(self) -> DataFrame:
         return incident_detail(self.star())

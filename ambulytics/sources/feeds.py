@@ -7,8 +7,6 @@ text files that upstream systems deliver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,40 +19,6 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.FEEDS[name]).parquet(join_path(root, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields at most half as many partitions as the cluster runs at once.
-
-    A feed stored as a single Parquet row group is read by one task; the
-    per-row parsing that follows would then use one core. Large feeds are
-    read in many splits and pass through unchanged.
-
-    The spread rows carry their partition number (``spread_partition``).
-    That column is not deterministic, so the optimizer keeps later filters
-    above the shuffle instead of moving the parsing back into the few scan
-    tasks.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= parallelism:
-        return df.repartition(parallelism).withColumn("spread_partition", F.spark_partition_id())
-    return df
-
-
-@dataclass(frozen=True)
-class Feeds:
-    """The raw feeds of one load, read lazily from one folder."""
-
-    incidents: DataFrame
-    hospitals: DataFrame
-    staff: DataFrame
-    stream_events: DataFrame
-    incident_events: DataFrame
-    incident_groups: DataFrame
-
-    @classmethod
-    def from_dir(cls, spark: SparkSession, root: str) -> "Feeds":
-        return cls(**{name: read_feed(spark, root, name) for name in schemas.FEEDS})
-
-
 def _read_csv(spark: SparkSession, path: str, schema, **options) -> DataFrame:
     # Columns bind by header name check, not silently by position; only empty fields are null.
     return (

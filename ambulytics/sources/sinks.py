@@ -51,13 +51,30 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 def publish(spark: SparkSession, database: str, name: str, path: str, schema: StructType | None = None) -> str:
     """Register (or re-point) ``database.name`` as an external Parquet table at ``path``.
 
-    Given the written schema, the catalog does not have to infer it from the files.
+    Given the written schema, the catalog does not have to infer it from the files. A table
+    that exists keeps its properties, such as its classification.
     """
     ensure_database(spark, database)
     full = f"{database}.{name}"
+    kept = ""
+    if spark.catalog.tableExists(full):
+        own = [r for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(full)}").collect() if not r["key"].startswith("transient")]
+        kept = ", ".join(f"{_literal(r['key'])} = {_literal(r['value'])}" for r in own)
     columns = ""
     if schema is not None:
         columns = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
     spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
-    spark.sql(f"CREATE TABLE {_quote(full)}{columns} USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {_quote(full)}{columns} USING parquet LOCATION '{path}'" + (f" TBLPROPERTIES ({kept})" if kept else ""))
+    return full
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def append_to_table(df: DataFrame, database: str, name: str) -> str:
+    """Add rows to ``database.name``, by column name; the table is created if it is absent."""
+    ensure_database(df.sparkSession, database)
+    full = f"{database}.{name}"
+    df.write.mode("append").format("parquet").saveAsTable(full)
     return full

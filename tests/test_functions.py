@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ambulytics.functions.jsonvalue import json_is_usable, json_scalar_text, strict_json
+from ambulytics.functions.jsonvalue import json_is_usable, json_scalar_text, json_text, strict_json
 from ambulytics.functions.measures import rate_half_up, round_half_even
 from ambulytics.functions.timestamps import (
     as_instant,
@@ -125,3 +125,11 @@ def test_masked_cost_rounds_halves_away_from_zero(spark):
     assert admin == costs
     with pytest.raises(ValueError):
         masked_cost("c", "ER_GUEST")
+
+
+def test_json_numbers_are_given_in_plain_decimal(spark):
+    texts = ['{"v": 9.11e2}', '{"v": 1e10}', '{"v": 911}', '{"v": 1.50}', '{"v": "9.11e2"}', '{"v": 2.5e-1}', '{"v": null}', "{}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_scalar_text(strict_json("t"), "$.v"), json_text(strict_json("t"), "$.v"))
+    scalars, values = zip(*rows.collect(), strict=True)
+    assert scalars[:3] == ("911", "10000000000", "911") and scalars[4:] == ("9.11e2", "0.25", None, None)
+    assert values == scalars

@@ -1,13 +1,16 @@
 import datetime
+import glob
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ambulytics.operators import layout
 from ambulytics.plans import maintenance
-from ambulytics.plans.core import core_fact, core_rows
+from ambulytics.plans.core import audit_time, core_fact, core_rows
 from ambulytics.plans.reports import daily_hospital_metrics
 from ambulytics.plans.star import StarModel
-from ambulytics.sources.sinks import publish, write_parquet
+from ambulytics.sources.sinks import append_to_table, publish, write_parquet
 from sample import incident_row, sample_hospitals, sample_incidents
 
 LOADED = datetime.datetime(2026, 7, 1)
@@ -66,17 +69,70 @@ def test_partial_refresh_equals_full(spark, scratch):
     rows = core_rows(model.valid, LOADED)
     cutoff = maintenance.exact_median(sample_incidents(spark, late + new), "incident_id")
     assert cutoff == 1006.0
-    path = scratch + "/store"
-    maintenance.store_daily_metrics(rows.where(F.col("incident_id") <= cutoff), path)
-    untouched = sorted(f for f in __import__("os").listdir(path) if f.startswith("event_date=2026-01-07"))
-    stamp = __import__("os").path.getmtime(f"{path}/{untouched[0]}")
-    emptied = maintenance.refresh_daily_metrics(spark, rows, rows.where(F.col("incident_id") > cutoff), path)
-    assert emptied == []
-    store = sorted(map(tuple, spark.read.parquet(path).select(*daily_hospital_metrics(rows).columns).collect()))
-    assert store == sorted(map(tuple, daily_hospital_metrics(rows).collect()))
-    assert __import__("os").path.getmtime(f"{path}/{untouched[0]}") == stamp
-    maintenance.refresh_daily_metrics(spark, rows, rows.where(F.col("incident_id") > cutoff), path)
-    assert sorted(map(tuple, spark.read.parquet(path).select(*daily_hospital_metrics(rows).columns).collect())) == store
+    store = f"mart.metrics_{os.path.basename(scratch).replace('-', '_')}"
+    columns = daily_hospital_metrics(rows).columns
+
+    def stored():
+        return sorted(map(tuple, spark.table(store).select(*columns).collect()))
+
+    def files():
+        return {f for f in spark.table(store).inputFiles() if "event_date=2026-01-07" in f}
+
+    maintenance.store_daily_metrics(rows.where(F.col("incident_id") <= cutoff), store)
+    untouched = files()
+    arrived = rows.where(F.col("incident_id") > cutoff)
+    for _ in range(2):
+        maintenance.refresh_daily_metrics(rows, arrived, store)
+        assert stored() == sorted(map(tuple, daily_hospital_metrics(rows).collect()))
+        assert untouched and files() == untouched
+    # A correction moves every incident of one date away: the date is gone for every reader.
+    gone = datetime.date(2026, 1, 12)
+    left = rows.where(F.col("event_date") != gone)
+    folder = os.path.dirname(next(f for f in spark.table(store).inputFiles() if f"event_date={gone}" in f)).removeprefix("file://")
+    maintenance.refresh_daily_metrics(left, rows.where(F.col("event_date") == gone), store)
+    assert stored() == sorted(map(tuple, daily_hospital_metrics(left).collect()))
+    assert not os.path.exists(folder) and files() == untouched
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_time_ranges_and_audit_times_do_not_depend_on_the_session_zone(spark, scratch, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        times = spark.createDataFrame([("2026-02-14 16:24:00",), ("2026-02-15 00:00:00",), ("2026-03-31 23:59:59",), ("2026-04-01 00:00:00",)], "t string")
+        fact = layout.with_month(times.select(F.col("t").cast("timestamp_ntz").alias("incident_ts")))
+        layout.write_partitioned(fact, scratch + "/m", "incident_month")
+        found = layout.read_time_range(spark, scratch + "/m", datetime.datetime(2026, 2, 15), datetime.datetime(2026, 4, 1))
+        assert sorted(r[0] for r in found.select(F.col("incident_ts").cast("string")).collect()) == ["2026-02-15 00:00:00", "2026-03-31 23:59:59"]
+        assert spark.range(1).select(audit_time(datetime.datetime(2026, 7, 1)).cast("string")).first()[0] == "2026-07-01 00:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_busy_month_and_a_busy_hospital_get_several_files(spark, scratch):
+    rows = spark.range(8000).select(
+        "id", F.when(F.col("id") % 50 == 0, 202602).otherwise(202601).alias("month"), F.when(F.col("id") % 40 == 0, F.lit("H2")).otherwise(F.lit("H1")).alias("hospital_id")
+    )
+    layout.write_partitioned(rows, scratch + "/m", "month")
+    assert len(glob.glob(scratch + "/m/month=202601/*.parquet")) >= 3
+    layout.write_for_lookup(rows, scratch + "/l", ["hospital_id"], files=4)
+    names = [spark.read.parquet(f).select("hospital_id").distinct().collect() for f in glob.glob(scratch + "/l/*.parquet")]
+    assert sum(any(r[0] == "H1" for r in n) for n in names) >= 3
+    assert layout.lookup(spark, scratch + "/l", {"hospital_id": "H2"}).count() == 200
+
+
+def test_landing_twice_keeps_every_row_twice_and_labels_survive_a_reload(spark, scratch):
+    name = f"t_{os.path.basename(scratch).replace('-', '_')}"
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id long, v string")
+    for times in (1, 2):
+        assert spark.table(append_to_table(rows, "landing_test", name)).count() == 2 * times
+    rows.write.parquet(scratch + "/one")
+    rows.limit(1).write.parquet(scratch + "/two")
+    table = publish(spark, "landing_test", name + "_p", scratch + "/one")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('classification' = 'it''s restricted')")
+    before = spark.sql(f"SHOW TBLPROPERTIES {table} ('classification')").first()["value"]
+    publish(spark, "landing_test", name + "_p", scratch + "/two", rows.schema)
+    assert spark.table(table).count() == 1
+    assert spark.sql(f"SHOW TBLPROPERTIES {table} ('classification')").first()["value"] == before
 
 
 def test_exact_median_even_and_odd(spark):

@@ -181,3 +181,12 @@ def test_kpi_rank_ties_and_null_ids(spark):
     assert rows[1].cost_rank_in_city == rows[2].cost_rank_in_city == 1
     assert rows[3].incident_count == 0 and rows[3].sla_breach_rate is None
     assert rows[3].event_date == datetime.date(2026, 1, 6)
+
+
+def test_each_field_is_parsed_once_and_incidents_are_read_once(spark, scratch):
+    sample_incidents(spark).write.parquet(scratch + "/i")
+    model = StarModel(spark.read.parquet(scratch + "/i"), sample_hospitals(spark))
+    plan = model.star()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert not any("parse_json" in line or "to_timestamp" in line or "gettimestamp" in line for line in filters)
