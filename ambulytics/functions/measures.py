@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,9 +25,14 @@ def rate_half_up(part, whole, places: int = 4) -> Column:
     return F.round(fraction, places).cast("double")
 
 
-def share_percent(flag) -> Column:
-    """100 times the share of rows whose flag is true, over all rows."""
-    return F.avg(F.coalesce(_col(flag), F.lit(False)).cast("int")) * 100
+def merged_mean(total: str, count: str) -> Column:
+    """Mean over several groups from each group's sum and count; null without any value."""
+    return F.try_divide(F.sum(total), F.sum(count))
+
+
+def merged_sum(totals: DataFrame, total: str) -> Column:
+    """Sum over several groups' sums, in the type that one sum over all rows has."""
+    return F.sum(total).cast(totals.schema[total].dataType)
 
 
 def round_half_even(x, places: int = 2) -> Column:

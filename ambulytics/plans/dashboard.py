@@ -1,8 +1,10 @@
 """Data behind the incident dashboard: filter, options, headline figures and panels.
 
-Every function takes the incident detail rows (already filtered where the
-panel follows the filter) and returns a small result; nothing is collected to
-the driver, so the same code serves a notebook or a scheduled export.
+Panels of single incidents take the incident detail rows, those of figures the
+totals per hospital (``star.totals_by_hospital``) with the keys they show or are
+filtered by; both are already filtered where the panel follows the filter.
+Nothing is collected to the driver, so the same code serves a notebook or a
+scheduled export.
 """
 
 from __future__ import annotations
@@ -12,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambulytics.functions.measures import exact_sum, round_half_even, share_percent
+from ambulytics.functions.measures import merged_mean, merged_sum, round_half_even
 
 
 def filter_detail(detail: DataFrame, hospital_names: Sequence[str] = (), incident_types: Sequence[str] = ()) -> DataFrame:
-    """Rows whose hospital name and type are among the chosen ones; an empty choice means no condition."""
+    """Detail rows or totals whose hospital name and type are among the chosen ones; an empty choice means no condition."""
     out = detail
     if hospital_names:
         out = out.where(F.col("hospital_name").isin(list(hospital_names)))
@@ -32,34 +34,34 @@ def filter_options(detail: DataFrame) -> DataFrame:
     return names.union(types).where(F.col("value").isNotNull()).distinct().orderBy("field", "value")
 
 
-def headline_kpis(filtered: DataFrame) -> DataFrame:
+def headline_kpis(totals: DataFrame) -> DataFrame:
     """One row: incident count, mean response and triage minutes, breach percentage (2 places, half even)."""
-    return filtered.agg(
-        F.count(F.lit(1)).alias("total_incidents"),
-        round_half_even(F.avg("response_duration_minutes")).alias("avg_response_min"),
-        round_half_even(F.avg("triage_minutes")).alias("avg_triage_min"),
-        round_half_even(share_percent("is_breach_sla")).alias("sla_breach_pct"),
+    return totals.agg(
+        F.coalesce(F.sum("incidents"), F.lit(0)).alias("total_incidents"),
+        round_half_even(merged_mean("response_sum", "response_count")).alias("avg_response_min"),
+        round_half_even(merged_mean("triage_sum", "triage_count")).alias("avg_triage_min"),
+        round_half_even(merged_mean("breaches", "incidents") * 100).alias("sla_breach_pct"),
     )
 
 
-def daily_trend(filtered: DataFrame) -> DataFrame:
+def daily_trend(totals: DataFrame) -> DataFrame:
     """Per date: incidents, mean response and mean triage, oldest date first."""
     return (
-        filtered.groupBy("full_date")
+        totals.groupBy("full_date")
         .agg(
-            F.count("incident_type").alias("incident_count"),
-            F.avg("response_duration_minutes").alias("avg_response"),
-            F.avg("triage_minutes").alias("avg_triage"),
+            F.sum("incidents").alias("incident_count"),
+            merged_mean("response_sum", "response_count").alias("avg_response"),
+            merged_mean("triage_sum", "triage_count").alias("avg_triage"),
         )
         .orderBy("full_date")
     )
 
 
-def cost_by_hospital(filtered: DataFrame) -> DataFrame:
+def cost_by_hospital(totals: DataFrame) -> DataFrame:
     """Total cost and incidents per hospital name, costliest first."""
     return (
-        filtered.groupBy("hospital_name")
-        .agg(exact_sum("cost_usd").alias("total_cost"), F.count(F.lit(1)).alias("incidents"))
+        totals.groupBy("hospital_name")
+        .agg(merged_sum(totals, "cost").alias("total_cost"), F.sum("incidents").alias("incidents"))
         .orderBy(F.col("total_cost").desc_nulls_last(), "hospital_name")
     )
 

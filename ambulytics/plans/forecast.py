@@ -2,13 +2,13 @@
 
 A seasonal level model, fitted per hospital with ordinary aggregations:
 
-* daily counts are completed with zero-count days over the hospital's
-  observed span (a date spine per hospital, bounded by the calendar, not by
-  the rows);
+* daily counts are completed with zero-count days from the hospital's first
+  incident to the last date of any hospital, so a quiet month lowers the level
+  (a date spine per hospital, bounded by the calendar, not by the rows);
 * the level is the mean daily count over the most recent ``level_days``;
 * each weekday's factor is that weekday's mean over the history divided by
   the overall mean, shrunk toward 1 by ``smoothing`` pseudo-weeks;
-* the forecast for each of the next ``horizon_days`` is level x factor.
+* the forecast for each of the ``horizon_days`` after the last date is level x factor.
 """
 
 from __future__ import annotations
@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def daily_counts(star: DataFrame, key: str = "hospital_id") -> DataFrame:
-    """Incidents per key and date, with explicit zero rows for quiet days inside each key's span."""
-    counts = star.groupBy(key, "full_date").agg(F.count(F.lit(1)).alias("incidents"))
-    spans = counts.groupBy(key).agg(F.min("full_date").alias("first"), F.max("full_date").alias("last"))
-    spine = spans.select(key, F.explode(F.sequence("first", "last")).alias("full_date"))
+def daily_counts(totals: DataFrame, key: str = "hospital_id") -> DataFrame:
+    """Incidents per key and date, with explicit zero rows for quiet days from each key's first date to the last of all.
+
+    ``totals`` hold key, full_date and incidents; they are read twice.
+    """
+    counts = totals.groupBy(key, "full_date").agg(F.sum("incidents").alias("incidents"))
+    last = F.lit(totals.agg(F.max("full_date")).first()[0]).cast("date")
+    firsts = counts.groupBy(key).agg(F.min("full_date").alias("first"))
+    spine = firsts.select(key, F.explode(F.sequence("first", last)).alias("full_date"))
     return spine.join(counts, [key, "full_date"], "left").select(
         key, "full_date", F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents")
     )

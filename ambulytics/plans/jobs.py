@@ -113,12 +113,12 @@ def daily_hospital_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_triage_delays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per hospital name, the types with the slowest mean triage (dense ranks 1-3)."""
-    return reports.top_triage_delays(_star(spark, source_dir).star())
+    return reports.top_triage_delays(_star(spark, source_dir).totals("incident_type"))
 
 
 def rolling_sla_breaches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily breaches per hospital name with the mean over the current and six previous observed days."""
-    return reports.rolling_sla_breaches(_star(spark, source_dir).star())
+    return reports.rolling_sla_breaches(_star(spark, source_dir).totals("full_date"))
 
 
 def response_percentiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,18 +133,18 @@ def approx_response_percentiles_job(spark: SparkSession, source_dir: str) -> Dat
 
 def daily_incident_delta_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily incidents per hospital name, the previous observed day's count and the change."""
-    return reports.daily_incident_delta(_star(spark, source_dir).star())
+    return reports.daily_incident_delta(_star(spark, source_dir).totals("full_date"))
 
 
 def breaches_by_shift_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Breach counts and rates by hospital name, shift and incident type."""
     star = _star(spark, source_dir)
-    return reports.breaches_by_shift_type(star.star(), star.dim_shift)
+    return reports.breaches_by_shift_type(star.totals("shift_key", "incident_type"), star.dim_shift)
 
 
 def cost_by_hospital_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total cost and incidents by hospital name and incident type."""
-    return reports.cost_by_hospital_type(_star(spark, source_dir).star())
+    return reports.cost_by_hospital_type(_star(spark, source_dir).totals("incident_type"))
 
 
 def triage_response_correlation_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,22 +167,22 @@ def filter_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_options_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hospital names and incident types offered by the dashboard filters."""
-    return dashboard.filter_options(_star(spark, source_dir).detail())
+    return dashboard.filter_options(_star(spark, source_dir).totals("incident_type"))
 
 
 def headline_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dashboard headline figures over every row."""
-    return dashboard.headline_kpis(dashboard.filter_detail(_star(spark, source_dir).detail()))
+    return dashboard.headline_kpis(_star(spark, source_dir).totals())
 
 
 def daily_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dashboard daily trend over every row."""
-    return dashboard.daily_trend(dashboard.filter_detail(_star(spark, source_dir).detail()))
+    return dashboard.daily_trend(_star(spark, source_dir).totals("full_date"))
 
 
 def cost_by_hospital_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dashboard cost per hospital name over every row."""
-    return dashboard.cost_by_hospital(dashboard.filter_detail(_star(spark, source_dir).detail()))
+    return dashboard.cost_by_hospital(_star(spark, source_dir).totals())
 
 
 def triage_vs_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -594,8 +594,9 @@ def create_layered_tables_job(spark: SparkSession, source_dir: str) -> DataFrame
 def incident_volume_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two-week daily incident forecast per known hospital from the star rows, with its name."""
     shared_root(spark)
-    # Daily counts are read by three model branches; materialize them once.
-    daily = forecast.daily_counts(_star(spark, source_dir).star()).checkpoint(eager=True)
+    # Daily counts are read by several model branches; materialize them once.
+    totals = _star(spark, source_dir).totals("full_date").select("hospital_id", "full_date", "incidents")
+    daily = forecast.daily_counts(totals.checkpoint(eager=True))
     predicted = forecast.fit_and_forecast(daily)
     names = read_feed(spark, source_dir, "hospitals").select("hospital_id", "hospital_name")
     return predicted.join(names, "hospital_id").select(

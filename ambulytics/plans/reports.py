@@ -1,6 +1,7 @@
 """Analytical reports over the star rows, the star fact and the core fact.
 
-Every report aggregates before it ranks or windows, so each window sees one
+Reports by hospital take totals per hospital id (see ``star.totals_by_hospital``)
+and sum them by name before they rank or window, so joins and windows see one
 row per group (hospital-day, hospital-type), never the raw fact. Grouping by
 hospital *name* merges namesake hospitals, so a name shown on a report is one row;
 the KPI job groups by hospital key.
@@ -12,18 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ambulytics.functions.jsonvalue import json_scalar_text, json_text
-from ambulytics.functions.measures import count_true, delta_from_previous, exact_sum, rate_half_up
+from ambulytics.functions.measures import count_true, delta_from_previous, exact_sum, merged_mean, merged_sum, rate_half_up
 from ambulytics.functions.timestamps import date_of_key
 from ambulytics.operators.keys import dense_rank_within
 from ambulytics.operators.ranking import top_k_dense
 from ambulytics.session import shared_root
 
 
-def top_triage_delays(star: DataFrame, k: int = 3) -> DataFrame:
-    """Per hospital name, the incident types with the slowest mean triage, dense ranks 1..k."""
-    per_type = star.groupBy("hospital_name", "incident_type").agg(
-        F.avg("triage_minutes").alias("avg_triage_minutes"),
-        F.count(F.lit(1)).alias("incident_count"),
+def top_triage_delays(totals: DataFrame, k: int = 3) -> DataFrame:
+    """Per hospital name, the incident types with the slowest mean triage, dense ranks 1..k, from totals by type."""
+    per_type = totals.groupBy("hospital_name", "incident_type").agg(
+        merged_mean("triage_sum", "triage_count").alias("avg_triage_minutes"),
+        F.sum("incidents").alias("incident_count"),
     )
     ranked = top_k_dense(
         per_type, ["hospital_name"], [F.col("avg_triage_minutes").desc_nulls_last()], k, "triage_rank"
@@ -33,10 +34,13 @@ def top_triage_delays(star: DataFrame, k: int = 3) -> DataFrame:
     ).orderBy("hospital_name", "triage_rank")
 
 
-def rolling_sla_breaches(star: DataFrame, rows: int = 7) -> DataFrame:
-    """Daily breach counts per hospital name with the mean over this and the previous rows-1 observed days."""
-    daily = star.groupBy("full_date", "hospital_name").agg(
-        count_true("is_breach_sla").alias("daily_breach_count")
+def rolling_sla_breaches(totals: DataFrame, rows: int = 7) -> DataFrame:
+    """Daily breach counts per hospital name with the mean over this and the previous rows-1 observed days.
+
+    ``totals`` are by date.
+    """
+    daily = totals.groupBy("full_date", "hospital_name").agg(
+        F.sum("breaches").alias("daily_breach_count")
     )
     w = Window.partitionBy("hospital_name").orderBy("full_date").rowsBetween(-(rows - 1), 0)
     return daily.withColumn(
@@ -84,9 +88,9 @@ def approx_response_percentiles(rows: DataFrame, rank_error: float = 0.01) -> Da
     )
 
 
-def daily_incident_delta(star: DataFrame) -> DataFrame:
-    """Daily count per hospital name, the count on its previous observed date, and the change."""
-    daily = star.groupBy("hospital_name", "full_date").agg(F.count(F.lit(1)).alias("incident_count"))
+def daily_incident_delta(totals: DataFrame) -> DataFrame:
+    """Daily count per hospital name, the count on its previous observed date, and the change, from totals by date."""
+    daily = totals.groupBy("hospital_name", "full_date").agg(F.sum("incidents").alias("incident_count"))
     w = Window.partitionBy("hospital_name").orderBy("full_date")
     return (
         daily.withColumn("prev_day_incident_count", F.lag("incident_count").over(w))
@@ -140,20 +144,20 @@ def daily_hospital_kpis(fact: DataFrame, hospitals_dim: DataFrame) -> DataFrame:
     )
 
 
-def breaches_by_shift_type(star: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Breach counts and rates by hospital name, shift and incident type."""
-    rows = star.join(F.broadcast(shifts.select("shift_key", "shift_name")), "shift_key")
+def breaches_by_shift_type(totals: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Breach counts and rates by hospital name, shift and incident type, from totals by shift and type."""
+    rows = totals.join(F.broadcast(shifts.select("shift_key", "shift_name")), "shift_key")
     return rows.groupBy("hospital_name", "shift_name", "incident_type").agg(
-        F.count(F.lit(1)).alias("incident_count"),
-        count_true("is_breach_sla").alias("sla_breach_count"),
+        F.sum("incidents").alias("incident_count"),
+        F.sum("breaches").alias("sla_breach_count"),
     ).withColumn("sla_breach_rate", rate_half_up("sla_breach_count", "incident_count"))
 
 
-def cost_by_hospital_type(star: DataFrame) -> DataFrame:
-    """Total cost and incident count by hospital name and incident type, costliest first."""
+def cost_by_hospital_type(totals: DataFrame) -> DataFrame:
+    """Total cost and incident count by hospital name and incident type, costliest first, from totals by type."""
     return (
-        star.groupBy("hospital_name", "incident_type")
-        .agg(exact_sum("cost_usd").alias("total_cost"), F.count(F.lit(1)).alias("incidents"))
+        totals.groupBy("hospital_name", "incident_type")
+        .agg(merged_sum(totals, "cost").alias("total_cost"), F.sum("incidents").alias("incidents"))
         .orderBy(F.col("total_cost").desc_nulls_last(), "hospital_name", "incident_type")
     )
 

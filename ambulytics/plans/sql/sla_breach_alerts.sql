@@ -2,7 +2,7 @@
 WITH timed AS (
   SELECT *, CASE WHEN regexp_full_match(incident_ts, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
                  THEN try_strptime(incident_ts, '%Y-%m-%d %H:%M:%S') END AS et
-  FROM stream_events
+  FROM (SELECT DISTINCT * FROM stream_events)
 ), ok AS (
   SELECT * FROM timed WHERE et IS NOT NULL
 ), windows AS (

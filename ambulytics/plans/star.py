@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ambulytics.functions.measures import count_true, exact_sum
 from ambulytics.functions.timestamps import (
     SHIFTS,
     calendar_columns,
@@ -200,6 +201,27 @@ def star_rows_by_natural_key(valid: DataFrame, hospitals: DataFrame) -> DataFram
     )
 
 
+def totals_by_hospital(valid: DataFrame, hospitals: DataFrame, *keys: str) -> DataFrame:
+    """Totals of the star rows per hospital and keys (full_date, incident_type, shift_key), with the hospital's name.
+
+    Incidents are summed per hospital id before the names are joined, so the join sees one row
+    per group and not every incident. Sums and counts, unlike means, can be summed again by
+    name, which merges namesakes exactly. Unknown hospitals drop out.
+    """
+    derived = {"full_date": F.col("event_ts").cast("date"), "shift_key": shift_key("event_ts")}
+    groups = [derived.get(k, F.col(k)).alias(k) for k in keys]
+    totals = valid.groupBy("hospital_id", *groups).agg(
+        F.count(F.lit(1)).alias("incidents"),
+        count_true("is_breach_sla").alias("breaches"),
+        F.sum("triage_minutes").alias("triage_sum"),
+        F.count("triage_minutes").alias("triage_count"),
+        F.sum("response_duration_minutes").alias("response_sum"),
+        F.count("response_duration_minutes").alias("response_count"),
+        exact_sum("cost_usd").alias("cost"),
+    )
+    return totals.join(hospitals.select("hospital_id", "hospital_name"), "hospital_id")
+
+
 def incident_detail(star: DataFrame) -> DataFrame:
     """The dashboard's denormalized rows, in their published column order."""
     return star.select(*DETAIL_COLUMNS)
@@ -264,5 +286,9 @@ class StarModel:
         """Star rows for reports (no surrogate keys needed)."""
         return star_rows_by_natural_key(self.valid, self.hospitals)
 
+    def totals(self, *keys: str) -> DataFrame:
+        """Star totals per hospital and keys, for reports that need no single incident."""
+        return totals_by_hospital(self.valid, self.hospitals, *keys)
+
     def detail(self) -> DataFrame:
         return incident_detail(self.star())

@@ -4,7 +4,8 @@ An alert is raised for a hospital when, within a sliding event-time window
 (one hour, moving every 15 minutes, by default), at least ``min_breaches``
 responses took longer than the SLA. Windows close under the same watermark
 rule as the KPI stream, so each alert is appended once, when its window can
-no longer change.
+no longer change. An event that is delivered again, with the same values in every
+column, counts once; the watermark bounds how long events are remembered for that.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def breach_alerts(
     delay: str = "10 minutes",
 ) -> DataFrame:
     """Windows in which a hospital had at least ``min_breaches`` SLA breaches."""
-    timed = with_event_time(events).withWatermark("event_time", delay)
+    timed = with_event_time(events).withWatermark("event_time", delay).dropDuplicates()
     breach = is_breach("response_duration_minutes", sla_minutes)
     windows = timed.groupBy(F.window("event_time", width, slide), "hospital_id").agg(
         F.count(F.lit(1)).alias("incident_count"),

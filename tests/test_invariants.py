@@ -31,5 +31,5 @@ def test_daily_counts_sum_to_fact_rows(spark, data_dir):
     fact = model.fact()
     kpis = reports.daily_hospital_kpis(fact, model.dim_hospital)
     assert kpis.agg(F.sum("incident_count")).first()[0] == fact.where(F.col("incident_id").isNotNull()).count()
-    star_days = reports.daily_incident_delta(model.star()).agg(F.sum("incident_count")).first()[0]
+    star_days = reports.daily_incident_delta(model.totals("full_date")).agg(F.sum("incident_count")).first()[0]
     assert star_days == model.star().count() == fact.where(F.col("hospital_key").isNotNull()).count()

@@ -102,7 +102,19 @@ def test_forecast_recovers_weekly_pattern_and_beats_flat_mean(spark):
     assert score.model_mae < 1e-9 < score.baseline_mae
 
 
-def test_daily_counts_fill_quiet_days(spark):
-    star = spark.createDataFrame([("A", datetime.date(2026, 1, 1)), ("A", datetime.date(2026, 1, 4)), ("A", datetime.date(2026, 1, 4))], "hospital_id string, full_date date")
-    got = [(r.full_date.day, r.incidents) for r in forecast.daily_counts(star).orderBy("full_date").collect()]
-    assert got == [(1, 1), (2, 0), (3, 0), (4, 2)]
+def test_daily_counts_fill_quiet_days_up_to_the_last_date_of_all(spark):
+    rows = [("A", 1, 1), ("A", 4, 2), ("B", 2, 3), ("B", 6, 1)]
+    totals = spark.createDataFrame([(h, datetime.date(2026, 1, d), n) for h, d, n in rows], "hospital_id string, full_date date, incidents long")
+    got = {h: [] for h in "AB"}
+    for r in forecast.daily_counts(totals).orderBy("full_date").collect():
+        got[r.hospital_id].append((r.full_date.day, r.incidents))
+    assert got == {"A": [(1, 1), (2, 0), (3, 0), (4, 2), (5, 0), (6, 0)], "B": [(2, 3), (3, 0), (4, 0), (5, 0), (6, 1)]}
+
+
+def test_a_hospital_quiet_for_a_month_gets_a_lower_forecast_for_days_to_come(spark):
+    start = datetime.date(2026, 1, 1)
+    rows = [(h, start + datetime.timedelta(days=d), 5) for h, days in (("busy", 60), ("quiet", 32)) for d in range(days)]
+    totals = spark.createDataFrame(rows, "hospital_id string, full_date date, incidents long")
+    found = forecast.fit_and_forecast(forecast.daily_counts(totals)).collect()
+    assert {r.forecast_date for r in found} == {start + datetime.timedelta(days=60 + d) for d in range(14)}
+    assert {(r.hospital_id, r.level) for r in found} == {("busy", 5.0), ("quiet", 0.0)}

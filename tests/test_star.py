@@ -47,7 +47,7 @@ def test_numbered_star_equals_natural_key_star(model):
 
 
 def test_top_triage_delays(model):
-    rows = reports.top_triage_delays(model.star()).collect()
+    rows = reports.top_triage_delays(model.totals("incident_type")).collect()
     got = {(r.hospital_name, r.incident_type): (r.avg_triage_minutes, r.triage_rank) for r in rows}
     assert got[(NAMES["H001"], "Trauma")] == (10.0, 1)
     assert got[(NAMES["H001"], "Cardiac Arrest")] == (6.5, 2)
@@ -64,7 +64,7 @@ def test_top_triage_ties_share_ranks(spark):
     ]
     hosp = sample_hospitals(spark)
     model = StarModel(sample_incidents(spark, extra).where(F.col("incident_id") >= 2000), hosp)
-    rows = reports.top_triage_delays(model.star()).collect()
+    rows = reports.top_triage_delays(model.totals("incident_type")).collect()
     assert sorted((r.incident_type, r.triage_rank) for r in rows) == [("A", 1), ("B", 1), ("C", 2), ("D", 3)]
 
 
@@ -93,8 +93,8 @@ NAME_TO_ID = {v: k for k, v in NAMES.items()}
 
 
 def test_rolling_breaches_and_delta(model):
-    rolling = {(NAME_TO_ID[r.hospital_name], r.full_date.day): r for r in reports.rolling_sla_breaches(model.star()).collect()}
-    delta = {(NAME_TO_ID[r.hospital_name], r.full_date.day): r for r in reports.daily_incident_delta(model.star()).collect()}
+    rolling = {(NAME_TO_ID[r.hospital_name], r.full_date.day): r for r in reports.rolling_sla_breaches(model.totals("full_date")).collect()}
+    delta = {(NAME_TO_ID[r.hospital_name], r.full_date.day): r for r in reports.daily_incident_delta(model.totals("full_date")).collect()}
     assert set(rolling) == set(HOSPITAL_DAYS) == set(delta)
     for key, (count, breaches, mean, prev, change) in HOSPITAL_DAYS.items():
         assert rolling[key].daily_breach_count == breaches
@@ -109,27 +109,28 @@ def test_rolling_frame_counts_rows_across_gaps(spark):
     days = [1, 3, 4, 8, 9, 15, 20, 28]
     rows = [incident_row(3000 + i, d, 9, "H001", "Fall", 2, 5, 50 if i == 0 else 30, 100, "911") for i, d in enumerate(days)]
     model = StarModel(sample_incidents(spark, rows).where(F.col("incident_id") >= 3000), sample_hospitals(spark))
-    out = reports.rolling_sla_breaches(model.star()).orderBy("full_date").collect()
+    out = reports.rolling_sla_breaches(model.totals("full_date")).orderBy("full_date").collect()
     means = [r.rolling_7d_avg_breach for r in out]
     assert means[6] == pytest.approx(1 / 7)
     assert means[7] == 0.0
-    prev = [r.prev_day_incident_count for r in reports.daily_incident_delta(model.star()).collect()]
+    prev = [r.prev_day_incident_count for r in reports.daily_incident_delta(model.totals("full_date")).collect()]
     assert prev == [None] + [1] * 7
 
 
 def test_dashboard_figures(model):
-    detail = model.detail()
-    head = dashboard.headline_kpis(dashboard.filter_detail(detail)).first()
+    detail, totals = model.detail(), model.totals("incident_type")
+    head = dashboard.headline_kpis(dashboard.filter_detail(totals)).first()
     assert tuple(head) == (10, 39.3, 7.7, 40.0)
-    costs = {r.hospital_name: (r.total_cost, r.incidents) for r in dashboard.cost_by_hospital(detail).collect()}
+    costs = {r.hospital_name: (r.total_cost, r.incidents) for r in dashboard.cost_by_hospital(totals).collect()}
     assert costs == {NAMES["H001"]: (Decimal("26400.00"), 4), NAMES["H002"]: (Decimal("16100.00"), 3), NAMES["H003"]: (Decimal("14300.00"), 3)}
-    none = dashboard.filter_detail(detail, [NAMES["H001"]], ["Respiratory"])
+    none = dashboard.filter_detail(totals, [NAMES["H001"]], ["Respiratory"])
     assert tuple(dashboard.headline_kpis(none).first()) == (0, None, None, None)
     assert dashboard.filter_detail(detail, [], []).count() == 10
     assert dashboard.filter_detail(detail, ["nobody"], []).count() == 0
     options = [tuple(r) for r in dashboard.filter_options(detail).collect()]
     assert options[:3] == [("hospital_name", NAMES["H002"]), ("hospital_name", NAMES["H001"]), ("hospital_name", NAMES["H003"])]
     assert len(options) == 7
+    assert dashboard.filter_options(totals).collect() == dashboard.filter_options(detail).collect()
     records = dashboard.detail_records(detail).collect()
     assert [r.full_date.day for r in records][:1] == [11] and len(records) == 10
 
@@ -190,3 +191,21 @@ def test_each_field_is_parsed_once_and_incidents_are_read_once(spark, scratch):
     assert plan.count("Relation [") == 1
     filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
     assert not any("parse_json" in line or "to_timestamp" in line or "gettimestamp" in line for line in filters)
+
+
+def test_totals_merge_namesakes_keep_null_names_and_drop_unknown_hospitals(spark):
+    hospitals = [("H001", "Mercy", "A", "CA", "West", 1, 1), ("H002", "Mercy", "B", "CA", "West", 1, 1), ("H003", None, "C", "CA", "West", 1, 1)]
+    unknown = [incident_row(4000, 5, 9, "H999", "Trauma", 4, 9, 41, 700, "911")]
+    model = StarModel(sample_incidents(spark, unknown), sample_hospitals(spark, hospitals))
+    costs = {r.hospital_name: (r.total_cost, r.incidents) for r in dashboard.cost_by_hospital(model.totals()).collect()}
+    assert costs == {"Mercy": (Decimal("42500.00"), 7), None: (Decimal("14300.00"), 3)}
+    triage = {(r.hospital_name, r.incident_type): r.avg_triage_minutes for r in reports.top_triage_delays(model.totals("incident_type"), 9).collect()}
+    assert triage[("Mercy", "Cardiac Arrest")] == 6.0 and triage[("Mercy", "Trauma")] == 9.0
+    assert triage[(None, "Respiratory")] == 12.0 and len(triage) == 7
+    trend = {r.full_date.day: (r.incident_count, r.avg_response) for r in dashboard.daily_trend(model.totals("full_date")).collect()}
+    assert trend[5] == (3, 116 / 3) and trend[6] == (2, 35.0)
+
+
+def test_totals_are_summed_before_the_hospitals_are_joined(model):
+    plan = model.totals("full_date")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")

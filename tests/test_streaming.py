@@ -54,7 +54,7 @@ def test_breach_alerts_match_brute_force(spark, scratch):
     base = datetime.datetime(2026, 7, 1, 8, 0)
     rows = [event(i, (base + datetime.timedelta(minutes=7 * i)).strftime("%Y-%m-%d %H:%M:%S"), hospital="H1", minutes=45 if i % 2 else 20) for i in range(30)]
     src, out, ck = scratch + "/in", scratch + "/out", scratch + "/ck"
-    append(spark, src, rows)
+    append(spark, src, rows + rows[3:20:4])  # some events are delivered again
     run_available(breach_alerts(read_event_stream(spark, src), min_breaches=3), out, ck)
     got = sorted((r.window_start, r.breach_count, r.incident_count) for r in spark.read.parquet(out).collect())
     df = pd.DataFrame([(datetime.datetime.strptime(r[1], "%Y-%m-%d %H:%M:%S"), r[6] > 40) for r in rows], columns=["ts", "breach"])
