@@ -66,14 +66,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours. Every step is a minimum per node, combined before the shuffle, and a join, so a
     node with very many neighbours needs no task of its own.
     """
-    schema = "a bigint, b bigint"
-    links = saved(edges.where("a <> b").select("a", "b").mapInArrow(_contracted, schema), "links")
+    links = saved(edges.where("a <> b").select("a", "b").mapInArrow(_contracted, "a bigint, b bigint"), "links")
     while not _settled(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = small.union(least.select("a", F.col("m").alias("b"))).distinct()
-        links = saved(links.mapInArrow(_contracted, schema), "links")
+        links = saved(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
