@@ -9,7 +9,9 @@ containers, nested by their paths, the innermost that holds most of the host's r
 is the slot for the article; what remains of that slot on a page is its main text.
 
 Elements whose tag, class, id or role marks them as menu, header, footer, sidebar, notice,
-advert, form, script, style or reader comments never count as text. Pages without the slot,
+advert, form, script, style or reader comments never count as text. Names count as a whole: has-sidebar
+is a layout, not a sidebar. An element around the page's main part, or around its only articles, is
+kept whatever its name; beside another article, it holds comments or teasers. Pages without the slot,
 and hosts of a single page, keep everything else. Inside a block white space becomes one space; blocks
 follow in page order, joined by one space. A null or empty page has empty text. Pages with null
 or unusable addresses form one host. Rows that repeat an id are separate pages.
@@ -47,12 +49,16 @@ _HINTS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 _MARKED = re.compile(r"(?:^|/)(?:article|main)\b")
 #: Elements that never hold article text.
 _ASIDE_TAGS = frozenset("nav header footer aside form head menu button select dialog".split())
-#: Words in class, id or role that mark a part as something other than the article.
+#: Names in class, id or role that mark a part as something other than the article.
 _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo related "
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside them in a compound, as in top-banner; others, as in has-sidebar, describe a layout.
+_PLACE_WORDS = frozenset(
+    "area bar block bottom box buttons global items links list mobile posts primary secondary section site top".split()
+)
 _BLOCKS = frozenset(
     "address article aside blockquote body br button caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section select summary "
@@ -61,27 +67,42 @@ _BLOCKS = frozenset(
 _EMPTY = frozenset("br hr".split())
 
 
-def _is_aside(tag: str, hints: list[str], path: list[tuple[str, str, bool]]) -> bool:
+class _Element:
+    """An open element: its tag, its name within a path, and what it says about its text."""
+
+    def __init__(self, tag: str, name: str, aside: bool):
+        self.tag, self.name, self.aside = tag, name, aside
+        self.holds_main = self.holds_article = False
+
+
+def _marks_aside(name: str) -> frozenset[str]:
+    """The words by which a whole class, id or role marks an aside; numbers in it do not count."""
+    words = frozenset(w for w in re.split(r"[^a-z0-9]+", name.lower()) if w and not w[0].isdigit())
+    return words & _ASIDE_WORDS if words <= _ASIDE_WORDS | _PLACE_WORDS else frozenset()
+
+
+def _is_aside(tag: str, hints: list[str], path: list[_Element]) -> bool:
     if tag in ("html", "body", "main", "article"):
         return False
-    in_article = any(t in ("article", "main") for t, _, _ in path)
-    words = {w for h in hints for w in re.split(r"[^a-z0-9]+", h.lower())}
-    if in_article:  # an article's own header holds its title
-        return (tag in _ASIDE_TAGS and tag != "header") or bool(words & (_ASIDE_WORDS - {"header"}))
-    return tag in _ASIDE_TAGS or bool(words & _ASIDE_WORDS)
+    words = {w for h in hints for name in h.split() for w in _marks_aside(name)}
+    if any(e.tag in ("article", "main") for e in path):  # an article's own header holds its title
+        return (tag in _ASIDE_TAGS and tag != "header") or bool(words - {"header"})
+    return tag in _ASIDE_TAGS or bool(words)
 
 
 def text_blocks(page: str | None) -> Iterator[tuple[str, str]]:
     """Path of containers and text of each block of a page that may belong to an article."""
     page, at = page or "", 0
-    path: list[tuple[str, str, bool]] = []
+    path: list[_Element] = []
     parts: list[str] = []
+    blocks: list[tuple[str, str, list[_Element]]] = []
+    article_outside = False
 
-    def block() -> Iterator[tuple[str, str]]:
+    def end_block() -> None:
         text = " ".join(entities.unescape("".join(parts)).split())
         parts.clear()
-        if text and not any(aside for _, _, aside in path):
-            yield "/".join(name for tag, name, _ in path if tag not in ("p", "li")), text
+        if text:
+            blocks.append(("/".join(e.name for e in path if e.tag not in ("p", "li")), text, [e for e in path if e.aside]))
 
     for found in _MARKUP.finditer(page):
         parts.append(page[at : found.start()])
@@ -89,24 +110,32 @@ def text_blocks(page: str | None) -> Iterator[tuple[str, str]]:
         tag = (found[3] or "").lower()
         if tag not in _BLOCKS:
             continue
-        yield from block()
+        end_block()
         if tag in _EMPTY:
             continue
         if found[2]:
             for k in range(len(path) - 1, -1, -1):
-                if path[k][0] == tag:
+                if path[k].tag == tag:
                     del path[k:]
                     break
             continue
-        if path and path[-1][0] == "p":
+        if path and path[-1].tag == "p":
             path.pop()
-        if tag == "li" and path and path[-1][0] == "li":
+        if tag == "li" and path and path[-1].tag == "li":
             path.pop()
+        if tag in ("article", "main"):
+            article_outside |= tag == "article" and not any(e.aside for e in path)
+            for e in path:
+                e.holds_main |= tag == "main"
+                e.holds_article |= tag == "article"
         hints = ["".join(h[1:]) for h in _HINTS.findall(found[4])] if found[4] else []
         name = ".".join([tag, *sorted(w for h in hints for w in h.split() if not re.search(r"\d", w))])
-        path.append((tag, name, _is_aside(tag, hints, path)))
+        path.append(_Element(tag, name, _is_aside(tag, hints, path)))
     parts.append(page[at:])
-    yield from block()
+    end_block()
+    for names, text, asides in blocks:
+        if all(e.holds_main or (e.holds_article and not article_outside) for e in asides):
+            yield names, text
 
 
 def _text_token(text: str) -> str:

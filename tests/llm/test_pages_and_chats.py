@@ -3,7 +3,7 @@ import random
 
 from ambulytics.llm import web_archive
 from ambulytics.llm.chat_format import format_conversations, read_back, read_turns
-from ambulytics.llm.html_text import extract_main_text
+from ambulytics.llm.html_text import extract_main_text, text_blocks
 from ambulytics.llm.web_archive import build_index, find_captures, url_key, write_archives
 
 
@@ -67,3 +67,14 @@ def test_main_text_is_what_the_template_leaves(spark):
     assert [found[k] for k in range(8)] == [f"Title {k} & more Body number {k} goes on {k} and ends {k}." for k in range(8)]
     assert (found[8], found[9], found[10]) == ("Only one", "", "")
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_wrappers_named_after_a_sidebar_keep_their_article():
+    def text(page):
+        return " ".join(t for _, t in text_blocks(page))
+
+    for name in ("has-sidebar", "no-sidebar", "content-with-sidebar", "sidebar", "widget"):
+        assert text(f'<div class="page {name}"><p>Lead</p><article><p>Story</p></article></div>') == "Lead Story"
+    assert text('<div class="has-sidebar"><p>Story</p></div><div class="top-banner">buy</div><div id="ad-12">buy</div>') == "Story"
+    assert text("<form><main><p>Story</p></main></form>") == "Story"
+    assert text('<article>Story</article><div id="comments"><article>first!</article></div>') == "Story"
