@@ -4,15 +4,15 @@ Every container of a page and every text block is a token. Tokens that occur equ
 each page of a host form an equivalence class; their occurrence vectors are compared by a
 sum of per-page hash weights, so a host's pages never meet in one task. Classes that span at
 least half of the host's pages are its template. Text blocks in it are boilerplate, unless the page
-marks them as part of its article: there a line may well come up again and again. Of its
-containers, nested by their paths, the innermost that holds most of the host's running text
-is the slot for the article; what remains of that slot on a page is its main text.
+marks them as part of its article: there a line may well come up again and again. All other text
+is the page's own and stays, wherever it stands: headline and lead are often outside the container
+that holds most of the article.
 
 Elements whose tag, class, id or role marks them as menu, header, footer, sidebar, notice,
 advert, form, script, style or reader comments never count as text. Names count as a whole: has-sidebar
 is a layout, not a sidebar. An element around the page's main part, or around its only articles, is
-kept whatever its name; beside another article, it holds comments or teasers. Pages without the slot,
-and hosts of a single page, keep everything else. Inside a block white space becomes one space; blocks
+kept whatever its name; beside another article, it holds comments or teasers. Hosts of fewer than three
+pages have no template. Inside a block white space becomes one space; blocks
 follow in page order, joined by one space. A null or empty page has empty text. Pages with null
 or unusable addresses form one host. Rows that repeat an id are separate pages.
 """
@@ -33,7 +33,6 @@ from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 
 TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 3
-SLOT_SHARE = 0.7
 BROADCAST_HOSTS = 50_000
 _FLUSH = 200_000
 
@@ -172,7 +171,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Templates of pages (id, url, html, host), one row per host: host, slot (path of the article's container), boilerplate (texts of the template)."""
+    """Templates of pages (id, url, html, host), one row per host: host, boilerplate (texts of the template)."""
     weight = F.xxhash64("id", "url").bitwiseAND(F.lit((1 << 40) - 1))
     tokens = pages.select("host", "html", weight).mapInArrow(
         _occurrences, "host string, token string, is_text boolean, vector bigint, pages bigint, chars bigint"
@@ -182,26 +181,15 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     least = F.greatest(F.lit(TEMPLATE_PAGES), F.ceil(F.col("host_pages") * TEMPLATE_SHARE))
     template = saved(tokens.where(F.col("pages") >= TEMPLATE_PAGES).join(sizes, "host").where(F.col("pages") >= least), "template-tokens")
-    # A class is the tokens of a host with one occurrence vector; its text is that of its widest container.
-    classes = template.where("not is_text").groupBy("host", "vector").agg(F.max("chars").alias("class_chars"))
-    most = classes.groupBy("host").agg(F.max("class_chars").alias("most"))
-    depth = F.size(F.split("token", "/"))
-    slots = (
-        template.where("not is_text").join(most, "host").where(F.col("chars") >= SLOT_SHARE * F.col("most"))
-        .groupBy("host").agg(F.max(F.struct(depth.alias("depth"), F.col("chars"), F.col("token"))).alias("slot"))
-    )
-    texts = template.where("is_text").groupBy("host").agg(F.collect_set("token").alias("boilerplate"))
-    return slots.join(texts, "host", "full").select("host", F.col("slot.token").alias("slot"), "boilerplate")
+    return template.where("is_text").groupBy("host").agg(F.collect_set("token").alias("boilerplate"))
 
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, 2):
         texts = []
-        for page, slot, boilerplate in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
+        for page, boilerplate in zip(batch.column(2), batch.column(3).to_pylist(), strict=True):
             drop = set(boilerplate or ())
-            blocks = [(p, t) for p, t in text_blocks(page.as_py()) if _MARKED.search(p) or _text_token(t) not in drop]
-            inside = [t for p, t in blocks if slot and (p == slot or p.startswith(slot + "/"))]
-            texts.append(" ".join(inside or [t for _, t in blocks]))
+            texts.append(" ".join(t for p, t in text_blocks(page.as_py()) if _MARKED.search(p) or _text_token(t) not in drop))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
@@ -212,7 +200,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     templates = saved(deduce_templates(rows), "templates")
     if templates.count() <= BROADCAST_HOSTS:
         templates = F.broadcast(templates)
-    return rows.join(templates, "host", "left").select("id", "url", "html", "slot", "boilerplate").mapInArrow(
+    return rows.join(templates, "host", "left").select("id", "url", "html", "boilerplate").mapInArrow(
         _main_texts, f"id {type_of(pages, id_column)}, url string, text string"
     )
 

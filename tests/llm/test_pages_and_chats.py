@@ -78,3 +78,16 @@ def test_wrappers_named_after_a_sidebar_keep_their_article():
     assert text('<div class="has-sidebar"><p>Story</p></div><div class="top-banner">buy</div><div id="ad-12">buy</div>') == "Story"
     assert text("<form><main><p>Story</p></main></form>") == "Story"
     assert text('<article>Story</article><div id="comments"><article>first!</article></div>') == "Story"
+
+
+def main_texts(spark, pages):
+    table = spark.createDataFrame([(k, url, html) for k, (url, html) in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in extract_main_text(table).orderBy("id").collect()]
+
+
+def test_headline_and_lead_outside_the_longest_part_are_kept(spark):
+    def page(k, tag):
+        return f"<body><{tag}><h1>Title {k}</h1><p>Lead {k}</p><div class='entry'><p>{f'Story {k} goes on. ' * 9}</p></div></{tag}></body>"
+
+    found = main_texts(spark, [(f"http://{tag}.example.org/{k}", page(k, tag)) for tag in ("article", "div") for k in range(4)])
+    assert found == [f"Title {k} Lead {k} {f'Story {k} goes on. ' * 9}".strip() for k in range(4)] * 2
