@@ -14,7 +14,8 @@ is a layout, not a sidebar. An element around the page's main part, or around it
 kept whatever its name; beside another article, it holds comments or teasers. Hosts of fewer than three
 pages have no template. Inside a block white space becomes one space; blocks
 follow in page order, joined by one space. A null or empty page has empty text. Pages with null
-or unusable addresses form one host. Rows that repeat an id are separate pages.
+or unusable addresses form one host. Rows that repeat an id are separate pages. Captures with the
+same content count as one page of their host, and each gets its text.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulytics.llm.tables import read_table, saved, small_batches, type_of
@@ -34,6 +35,9 @@ from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 3
 BROADCAST_HOSTS = 50_000
+BROADCAST_CONTENTS = 1_000_000
+#: Sums are taken modulo this prime, where n copies of a page can each count as exactly 1 / n.
+_PRIME = (1 << 61) - 1
 _FLUSH = 200_000
 
 _MARKUP = re.compile(
@@ -151,7 +155,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([*tokens_out, *[pa.array(sums[:, n]) for n in range(3)]], ["host", "token", "is_text", "vector", "pages", "chars"])
 
     for batch in small_batches(batches, 1):
-        for host, page, weight in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+        for host, page, weight, copies in zip(batch.column(0).to_pylist(), batch.column(1), *(batch.column(k).to_pylist() for k in (2, 3)), strict=True):
+            share = pow(copies, -1, _PRIME)
             own: dict[tuple[str, bool], list[int]] = {}
             for path, text in text_blocks(page.as_py()):
                 own.setdefault((_text_token(text), True), [0, 0])[0] += 1
@@ -161,8 +166,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     entry[1] += len(text)
             for (token, is_text), (times, chars) in own.items():
                 entry = tokens.setdefault((host, token, is_text), [0, 0, 0])
-                entry[0] += times * weight
-                entry[1] += 1
+                entry[0] = (entry[0] + times * weight * share) % _PRIME
+                entry[1] = (entry[1] + share) % _PRIME
                 entry[2] += chars
             if len(tokens) > _FLUSH:
                 yield made()
@@ -170,15 +175,22 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield made()
 
 
+def _modular_sum(column: str) -> Column:
+    return (F.sum(F.col(column).cast("decimal(38,0)")) % F.lit(_PRIME)).cast("bigint").alias(column)
+
+
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Templates of pages (id, url, html, host), one row per host: host, boilerplate (texts of the template)."""
-    weight = F.xxhash64("id", "url").bitwiseAND(F.lit((1 << 40) - 1))
-    tokens = pages.select("host", "html", weight).mapInArrow(
+    """Templates of pages (html, host), one row per host: host, boilerplate (texts of the template)."""
+    pages = pages.select("host", "html", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
+    contents = saved(pages.groupBy("host", "digest").agg(F.count(F.lit(1)).alias("copies")), "page-contents")
+    repeated = contents.where("copies > 1")
+    if repeated.count() <= BROADCAST_CONTENTS:
+        repeated = F.broadcast(repeated)
+    weight = F.xxhash64("digest").bitwiseAND(F.lit((1 << 60) - 1))
+    tokens = pages.join(repeated, ["host", "digest"], "left").select("host", "html", weight, F.coalesce("copies", F.lit(1))).mapInArrow(
         _occurrences, "host string, token string, is_text boolean, vector bigint, pages bigint, chars bigint"
-    ).groupBy("host", "token", "is_text").agg(
-        F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector"), F.sum("pages").alias("pages"), F.sum("chars").alias("chars")
-    )
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    ).groupBy("host", "token", "is_text").agg(_modular_sum("vector"), _modular_sum("pages"), F.sum("chars").alias("chars"))
+    sizes = contents.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     least = F.greatest(F.lit(TEMPLATE_PAGES), F.ceil(F.col("host_pages") * TEMPLATE_SHARE))
     template = saved(tokens.where(F.col("pages") >= TEMPLATE_PAGES).join(sizes, "host").where(F.col("pages") >= least), "template-tokens")
     return template.where("is_text").groupBy("host").agg(F.collect_set("token").alias("boilerplate"))

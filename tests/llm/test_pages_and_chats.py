@@ -91,3 +91,9 @@ def test_headline_and_lead_outside_the_longest_part_are_kept(spark):
 
     found = main_texts(spark, [(f"http://{tag}.example.org/{k}", page(k, tag)) for tag in ("article", "div") for k in range(4)])
     assert found == [f"Title {k} Lead {k} {f'Story {k} goes on. ' * 9}".strip() for k in range(4)] * 2
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    pages = [(url, f"<body><p>Made for readers</p><div><p>Story {k}</p></div></body>") for url in ("http://a.example.org/", None) for k in (0, 0, 0, 0, 0, 1, 2)]
+    assert main_texts(spark, pages) == [f"Story {k}" for k in (0, 0, 0, 0, 0, 1, 2)] * 2
+    assert main_texts(spark, pages[:5]) == ["Made for readers Story 0"] * 5
