@@ -1,9 +1,10 @@
 """Main text of web pages, by deducing the template that pages of one host share.
 
-Every container of a page and every text block is a token. Tokens that occur equally often on
-each page of a host form an equivalence class; their occurrence vectors are compared by a
-sum of per-page hash weights, so a host's pages never meet in one task. Classes that span at
-least half of the host's pages are its template. Text blocks in it are boilerplate, unless the page
+Every container of a page and every text block is a token. Tokens that occur on the same pages
+of a host form an equivalence class; their occurrence vectors are compared by a sum of per-page
+hash weights, so a host's pages never meet in one task. Classes that span at least half of the
+host's pages and have a container around most of these pages' text are its template; a line that
+just comes up on many pages is in no such class. Text blocks in it are boilerplate, unless the page
 marks them as part of its article: there a line may well come up again and again. All other text
 is the page's own and stays, wherever it stands: headline and lead are often outside the container
 that holds most of the article.
@@ -34,6 +35,7 @@ from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 
 TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 3
+FRAME_SHARE = 0.5
 BROADCAST_HOSTS = 50_000
 BROADCAST_CONTENTS = 1_000_000
 #: Sums are taken modulo this prime, where n copies of a page can each count as exactly 1 / n.
@@ -146,29 +148,33 @@ def _text_token(text: str) -> str:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and token: summed page weights, pages, and the text below a container."""
+    """Per host and token: summed page weights, pages, the text below a container, and all text of its pages."""
     tokens: dict[tuple[str, str, bool], list[int]] = {}
 
     def made() -> pa.RecordBatch:
-        keys, sums = list(tokens), np.array(list(tokens.values()), np.int64).reshape(-1, 3)
-        tokens_out = [pa.array([k[n] for k in keys]) for n in range(3)] if keys else [pa.array([], t) for t in (pa.string(), pa.string(), pa.bool_())]
-        return pa.RecordBatch.from_arrays([*tokens_out, *[pa.array(sums[:, n]) for n in range(3)]], ["host", "token", "is_text", "vector", "pages", "chars"])
+        keys, sums = list(tokens), np.array(list(tokens.values()), np.int64).reshape(-1, 4)
+        kinds = (pa.string(), pa.string(), pa.bool_())
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array([k[n] for k in keys], t) for n, t in enumerate(kinds)), *(pa.array(sums[:, n]) for n in range(4))],
+            ["host", "token", "is_text", "vector", "pages", "chars", "page_chars"],
+        )
 
     for batch in small_batches(batches, 1):
         for host, page, weight, copies in zip(batch.column(0).to_pylist(), batch.column(1), *(batch.column(k).to_pylist() for k in (2, 3)), strict=True):
             share = pow(copies, -1, _PRIME)
-            own: dict[tuple[str, bool], list[int]] = {}
+            own: dict[tuple[str, bool], int] = {}
             for path, text in text_blocks(page.as_py()):
-                own.setdefault((_text_token(text), True), [0, 0])[0] += 1
-                names = path.split("/")
-                for k in range(1, len(names) + 1):
-                    entry = own.setdefault(("/".join(names[:k]), False), [1, 0])
-                    entry[1] += len(text)
-            for (token, is_text), (times, chars) in own.items():
-                entry = tokens.setdefault((host, token, is_text), [0, 0, 0])
-                entry[0] = (entry[0] + times * weight * share) % _PRIME
+                own[_text_token(text), True] = 0
+                names = path.split("/") if path else []
+                for k in range(len(names) + 1):  # from the page as a whole, which has no name, inwards
+                    container = "/".join(names[:k]), False
+                    own[container] = own.get(container, 0) + len(text)
+            for (token, is_text), chars in own.items():
+                entry = tokens.setdefault((host, token, is_text), [0, 0, 0, 0])
+                entry[0] = (entry[0] + weight * share) % _PRIME
                 entry[1] = (entry[1] + share) % _PRIME
                 entry[2] += chars
+                entry[3] += own["", False]
             if len(tokens) > _FLUSH:
                 yield made()
                 tokens.clear()
@@ -188,12 +194,15 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         repeated = F.broadcast(repeated)
     weight = F.xxhash64("digest").bitwiseAND(F.lit((1 << 60) - 1))
     tokens = pages.join(repeated, ["host", "digest"], "left").select("host", "html", weight, F.coalesce("copies", F.lit(1))).mapInArrow(
-        _occurrences, "host string, token string, is_text boolean, vector bigint, pages bigint, chars bigint"
-    ).groupBy("host", "token", "is_text").agg(_modular_sum("vector"), _modular_sum("pages"), F.sum("chars").alias("chars"))
+        _occurrences, "host string, token string, is_text boolean, vector bigint, pages bigint, chars bigint, page_chars bigint"
+    ).groupBy("host", "token", "is_text").agg(
+        _modular_sum("vector"), _modular_sum("pages"), F.sum("chars").alias("chars"), F.sum("page_chars").alias("page_chars")
+    )
     sizes = contents.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     least = F.greatest(F.lit(TEMPLATE_PAGES), F.ceil(F.col("host_pages") * TEMPLATE_SHARE))
     template = saved(tokens.where(F.col("pages") >= TEMPLATE_PAGES).join(sizes, "host").where(F.col("pages") >= least), "template-tokens")
-    return template.where("is_text").groupBy("host").agg(F.collect_set("token").alias("boilerplate"))
+    frames = template.where(~F.col("is_text") & (F.col("chars") >= FRAME_SHARE * F.col("page_chars"))).select("host", "vector").distinct()
+    return template.where("is_text").join(frames, ["host", "vector"], "left_semi").groupBy("host").agg(F.collect_set("token").alias("boilerplate"))
 
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,3 +97,13 @@ def test_copies_of_a_page_are_no_template(spark):
     pages = [(url, f"<body><p>Made for readers</p><div><p>Story {k}</p></div></body>") for url in ("http://a.example.org/", None) for k in (0, 0, 0, 0, 0, 1, 2)]
     assert main_texts(spark, pages) == [f"Story {k}" for k in (0, 0, 0, 0, 0, 1, 2)] * 2
     assert main_texts(spark, pages[:5]) == ["Made for readers Story 0"] * 5
+
+
+def test_lines_that_recur_in_articles_are_not_the_template(spark):
+    def page(k):
+        summary = "<h2>Summary</h2><p>In short</p>" if k < 6 else ""
+        return f"<body><p>Made for readers</p><div class='story'>{summary}<p>Story {k} goes on and on, and then it ends</p></div></body>"
+
+    odd = ("http://a.example.org/lost", "<body><p>Nothing here</p></body>")
+    found = main_texts(spark, [*((f"http://a.example.org/{k}", page(k)) for k in range(10)), odd])
+    assert found == [f"{'Summary In short ' * (k < 6)}Story {k} goes on and on, and then it ends" for k in range(10)] + ["Nothing here"]
