@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulytics.llm.tables import read_table, saved, small_batches, type_of
+from ambulytics.llm.tables import drop_rows, read_table, saved, small_batches, type_of
 from ambulytics.llm.words import SHINGLE_WORDS, ngram_hashes, shingle_sets, word_hashes
 
 CONTAINED_PERCENT = 75
@@ -158,6 +158,5 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item; ids must be unique."""
-    found = saved(contained_items(docs, items).select(F.col("id").alias("doc_id")).distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain no benchmark item."""
+    return drop_rows(docs, lambda rows: saved(contained_items(rows, items).select(F.col("id").alias("doc_id")).distinct(), "contaminated"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulytics.llm.tables import read_table, saved, small_batches, type_of
+from ambulytics.llm.tables import drop_rows, read_table, saved, small_batches, type_of
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 MIN_CHUNK = 1 << 10
@@ -111,6 +111,5 @@ def exact_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
-    """The documents without those whose text equals that of a kept one; ids must be unique."""
-    dropped = equal_text_groups(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents without those whose text equals that of a kept one."""
+    return drop_rows(docs, lambda rows: equal_text_groups(rows).where("not kept").select(F.col("id").alias("doc_id")))

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulytics.llm.components import connected_components
-from ambulytics.llm.tables import read_table, saved, small_batches, type_of
+from ambulytics.llm.tables import drop_rows, read_table, saved, small_batches, type_of
 from ambulytics.llm.words import shingle_sets
 
 THRESHOLD_PERCENT = 75
@@ -304,6 +304,5 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_similar_texts(docs: DataFrame) -> DataFrame:
-    """The documents with one of each group of similar ones, that with the smallest id; ids must be unique."""
-    dropped = similarity_groups(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents with one of each group of similar ones, that with the smallest id."""
+    return drop_rows(docs, lambda rows: similarity_groups(rows).where("id <> component_id").select(F.col("id").alias("doc_id")))

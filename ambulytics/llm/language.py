@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulytics.llm.tables import read_table, saved, small_batches, type_of
+from ambulytics.llm.tables import drop_rows, read_table, saved, small_batches, type_of
 
 PROFILE_TEXTS = 2000
 LEAST_TEXTS = 5
@@ -204,6 +204,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The documents whose language is certain enough; ids must be unique."""
-    rejected = identify_document_languages(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The documents whose language is certain enough."""
+    return drop_rows(docs, lambda rows: identify_document_languages(rows).where("not kept").select(F.col("id").alias("doc_id")))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ambulytics.session import fresh_location
 
@@ -23,6 +24,21 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def drop_rows(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of docs without those that rejected returns, given and returned by doc_id.
+
+    For rejected, every row gets a doc_id of its own, in the order of the real ones with nulls last, so
+    rows that share an id, or have none, are decided and dropped one by one.
+    """
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
+    rows = saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
+    own = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(number).alias("number"))
+    dropped = rejected(rows.withColumn("doc_id", own).drop(number)).select(F.col("doc_id.number").alias(number))
+    return rows.join(dropped, number, "left_anti").select(docs.columns)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table of a folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
