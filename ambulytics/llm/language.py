@@ -10,8 +10,8 @@ Four pieces of evidence are combined by Bayes' rule, each as a probability per l
 
 How far markup, suffixes and sites can be trusted is counted on all rows by grouped
 aggregation, against the language of the text alone. Profiles are fitted on a sample of at
-most PROFILE_TEXTS texts for each declared language, chosen by hash; a language needs
-LEAST_TEXTS of them.
+most PROFILE_TEXTS different texts for each declared language, chosen by hash; copies of a text
+count once. A language needs LEAST_TEXTS rows.
 
 A text is accepted when one language reaches ACCEPTED of the probability. Null, empty or
 letterless texts have no evidence of their own and are rejected with language null. Null
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ambulytics.llm.tables import drop_rows, read_table, saved, small_batches, type_of
@@ -76,17 +76,23 @@ def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def language_profiles(texts: DataFrame, sample: int = PROFILE_TEXTS) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each cell under each, from texts with a declared language."""
+    hashed = texts.where("declared is not null").select("declared", "text", F.xxhash64("text").alias("text_hash"))
+    distinct = saved(hashed.groupBy("declared", "text_hash").agg(F.count(F.lit(1)).alias("n")), "distinct-texts")
     sizes = {
-        r["declared"]: r["n"]
-        for r in texts.where("declared is not null").groupBy("declared").agg(F.count(F.lit(1)).alias("n"))
+        r["declared"]: r["texts"]
+        for r in distinct.groupBy("declared").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts"))
         .where(F.col("n") >= LEAST_TEXTS).collect()
     }
     if not sizes:
         return [], np.zeros((0, CELLS))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))])
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("declared")] * 1_000_003
+    near = distinct.where(F.pmod("text_hash", F.lit(1_000_003)) < share[F.col("declared")] * 1_000_003)
+    # About as many as wanted are left for each language, so its window is small.
+    place = F.row_number().over(Window.partitionBy("declared").orderBy("text_hash"))
+    chosen = near.withColumn("place", place).where(F.col("place") <= sample).select("declared", "text_hash")
     rows = (
-        texts.where(F.col("declared").isin(list(sizes))).where(chosen).select("declared", "text")
+        hashed.join(F.broadcast(chosen), ["declared", "text_hash"], "left_semi")
+        .dropDuplicates(["declared", "text_hash"]).select("declared", "text")
         .mapInArrow(_cell_counts, "language string, cell int, n bigint")
         .groupBy("language", "cell").agg(F.sum("n").alias("n")).toPandas()
     )

@@ -2,12 +2,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ambulytics.llm import interpolated_lm
 from ambulytics.llm.interpolated_lm import score_texts
-from ambulytics.llm.language import drop_unidentified, identify_languages
+from ambulytics.llm.language import drop_unidentified, identify_languages, language_profiles
 from ambulytics.llm.quality import score_quality
 
 
@@ -59,6 +60,18 @@ def test_languages_are_told_from_text_and_from_the_site(spark):
     assert identify_languages(table.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_count_once_in_a_profile(spark):
+    texts = [("en", f"{word} and the {word}") for word in WORDS["en"].split()]
+
+    def profile(rows, sample):
+        return language_profiles(spark.createDataFrame(rows, "declared string, text string"), sample)[1]
+
+    assert np.array_equal(profile(texts + texts[:1] * 50, 100), profile(texts, 100))
+    same_length = [("en", f"{k:03}".translate(str.maketrans("0123456789", "abcdefghij"))) for k in range(200)]
+    counts = np.exp(profile(same_length * 3, 20))
+    assert round((counts / counts.min() - 1).sum() / 2) <= 20 * 3
+
+
 def test_quality_learns_from_labels_and_sites(spark):
     rng = random.Random(7)
     rows, labels = [], []
