@@ -4,7 +4,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from ambulytics.llm import hard_negatives
 from ambulytics.llm.centroids import cluster_vectors
+from ambulytics.llm.hard_negatives import mine_negatives
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id string, cluster int"
 
@@ -53,3 +55,58 @@ def test_few_or_no_vectors(spark):
     found = cluster_vectors(rows, F.col("vec_id"), 5, 2, 2).collect()
     assert sorted((r["id"], r["cluster"], r["distance"]) for r in found) == [(0, 0, 0), (1, 0, 0), (2, 2, 0)]
     assert cluster_vectors(rows.limit(0), F.col("vec_id"), 5, 2, 2).count() == 0
+
+
+def all_negatives(rows, wanted=5):
+    """Every anchor against every row: the expected rows of mine_negatives for anchors whose id ends in 0."""
+    points = {(k, l, tuple(int(np.floor(float(np.float32(x)) * 256)) for x in v)) for k, v, l in rows}
+    expected = set()
+    for k, label, v in points:
+        if k % 10:
+            continue
+        scored = sorted((-sum(a * b for a, b in zip(v, w, strict=True)), j, l) for j, l, w in points if j != k)
+        for score, j, _ in [x for x in scored if x[2] == label][:wanted]:
+            near = [x for x in scored if x[2] != label and -80 * score <= -100 * x[0] <= -100 * score][:wanted]
+            expected |= {(k, j, rank, n[1], -score, -n[0]) for rank, n in enumerate(near, 1)}
+    return expected
+
+
+def test_negatives_match_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "ANCHORS_PER_BLOCK", 25)
+    monkeypatch.setattr(hard_negatives, "ROWS_PER_INDEX", 64)
+    rng = random.Random(5)
+    centers = [[rng.gauss(0, 1) for _ in range(40)] for _ in range(4)]
+    rows = []
+    for k in range(300):
+        center = rng.randrange(4)
+        near = [x * rng.choice([0.5, 1, 1]) + rng.gauss(0, 0.3) for x in centers[center]]
+        rows.append((k, near, (center + (rng.random() < 0.3)) % 4))
+    rows += [(k, rows[0][1], k % 2) for k in range(300, 420)]  # a very common vector with two labels
+    rows += [(420, [0.0] * 40, 0), (421, [-x for x in rows[10][1]], 3), rows[7]]
+    odd = [(500, None, 1), (510, rows[0][1], None), (520, [float("nan")] * 40, 1), (530, [None] * 40, 1)]
+    found = mine_negatives(
+        spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int").withColumns({"id": F.lit("x"), "vector": F.lit(0)}).repartition(3),
+        F.col("vec_id") % 10 == 0,
+    )
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(set(got)) > 500
+    assert set(got) == all_negatives(rows)
+    assert mine_negatives(spark.createDataFrame(odd, "vec_id long, embedding array<float>, label int"), F.lit(True)).count() == 0
+
+
+def test_short_vectors_count_as_filled_with_zeros(spark):
+    rows = [(0, [1.0], 0), (1, [1.0, 5.0], 0), (2, [0.9, 1.0], 1)]
+    found = mine_negatives(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), F.col("vec_id") == 0).collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 2, 65536, 230 * 256)]
+
+
+def test_left_out_dimensions_never_hide_a_pair():
+    rng = np.random.default_rng(3)
+    rows, vectors = rng.integers(-90, 90, (300, 64)), rng.integers(-90, 90, (50, 64))
+    norms = np.sqrt(np.pad(np.cumsum(vectors.astype(float) ** 2, axis=1), ((0, 0), (1, 0))))
+    thresholds = np.full(50, 70_000)
+    index = hard_negatives.DimensionIndex(rows, (thresholds / norms[:, -1]).min())
+    assert index.starts.max() > 0
+    a, b, score = index.reaching(vectors, norms, thresholds)
+    whole = vectors @ rows.T
+    assert set(zip(a, b, score, strict=True)) == {(i, j, whole[i, j]) for i, j in zip(*np.nonzero(whole >= 70_000), strict=True)}
