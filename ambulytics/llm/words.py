@@ -8,7 +8,7 @@ a megabyte; only the hashes of one text are held together.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -119,3 +119,32 @@ def shingle_sets(texts: Iterable[str | None], n: int = SHINGLE_WORDS) -> Iterato
             else:
                 yield ngram_hashes(hashes[at : at + count], count) if count else hashes[:0]
             at += count
+
+
+def word_prefixes(data: bytes, lengths: Sequence[int]) -> np.ndarray:
+    """Hashes of each word of lower-cased bytes and of its beginnings of these lengths in bytes, a column each.
+
+    The beginning of a longer word has another hash than the same letters as a word; a shorter word stands for itself.
+    """
+    parts, at = [], 0
+    while at < len(data):
+        end = at + SLICE_BYTES
+        while end < len(data) and data[end] not in _WHITE:
+            end += 1
+        parts.append(_prefix_hashes(data[at:end], lengths))
+        at = end
+    return np.concatenate(parts) if parts else np.zeros((0, 1 + len(lengths)), np.uint64)
+
+
+def _prefix_hashes(data: bytes, lengths: Sequence[int]) -> np.ndarray:
+    codes = np.frombuffer(data, np.uint8)
+    edges = np.diff(np.pad(_IS_WHITE[codes].view(np.int8), 1, constant_values=1))
+    starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+    power, inverse = _power_tables(len(codes))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * power[: len(codes)], out=sums[1:])
+    columns = [mix((sums[ends] - sums[starts]) * inverse[starts])]
+    for n in lengths:
+        cut = np.minimum(starts + n, ends)
+        columns.append(np.where(cut < ends, mix((sums[cut] - sums[starts]) * inverse[starts] + np.uint64(1)), columns[0]))
+    return np.stack(columns, 1)
