@@ -7,11 +7,14 @@
   files with narrow, mostly disjoint min/max ranges, so Parquet statistics
   skip files and row groups.
 * Lookup layout: clustering plus Parquet bloom filters on the equality keys.
+* Grid layout: every filter column is cut into slices, and each file holds one slice of every column, so a
+  filter on any one of them skips most files. Clustering mainly helps filters on its first column.
 """
 
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +99,52 @@ def lookup(spark: SparkSession, path: str, equals: dict[str, object]) -> DataFra
     return df.where(cond)
 
 
+def slice_starts(values: Sequence, slices: int) -> list:
+    """The first values of all slices but the first, for slices of about equal weight that never split a value."""
+    starts, seen, last = [], 0, 0
+    for value, n in sorted(Counter(values).items()):
+        current = int(slices * (seen + n / 2) / len(values))
+        if current > last and seen:
+            starts.append(value)
+        seen, last = seen + n, max(last, current)
+    return starts
+
+
+def write_grid(df: DataFrame, path: str, by: Sequence[str], slices: int = 4, sample_rows: int = 20_000, mode: str = "errorifexists") -> None:
+    """Write files that each hold one slice of every column in ``by``.
+
+    The slices are cut after a sample of about ``sample_rows`` rows; it decides how even the files are, not which rows they
+    hold. Nulls lie in the first slice. Large cells of the grid are dealt to several files. The cell is a partition column of
+    the stored table, ``grid_cell``.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, sample_rows / max(df.count(), 1))
+    sample = df.where(F.pmod(_row_hash(df), F.lit(1_000_003)) < share * 1_000_003).select(*by).toPandas()
+    cell = F.lit(0)
+    for column in by:
+        starts = slice_starts(sample[column].dropna().tolist(), slices)
+        number = sum((F.coalesce((F.col(column) >= F.lit(x)).cast("int"), F.lit(0)) for x in starts), F.lit(0))
+        cell = cell * slices + number
+    celled = df.withColumn("grid_cell", cell)
+    celled.repartitionByRange(n, "grid_cell", _row_hash(df)).write.mode(mode).partitionBy("grid_cell").parquet(path)
+
+
+def files_left_by_value(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:
+    """For each value of the columns: its rows, and the files whose lowest and highest values leave it possible, of all files."""
+    stored = spark.read.parquet(path)
+    texts = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("column_value")) for c in by]
+    entries = stored.select(F.col("_metadata.file_path").alias("file"), F.inline(F.array(*texts)))
+    rows = entries.where(F.col("column_value").isNotNull()).groupBy("column_name", "column_value").agg(F.count(F.lit(1)).alias("matching_rows"))
+    ranges = entries.groupBy("column_name", "file").agg(F.min("column_value").alias("low"), F.max("column_value").alias("high"))
+    # Files with the same range count as one entry; what is left per column is bounded by the grid and the file count.
+    ranges = ranges.groupBy("column_name", "low", "high").agg(F.count(F.lit(1)).alias("n"))
+    ranges = ranges.groupBy("column_name").agg(F.sum("n").alias("files_total"), F.collect_list(F.struct("low", "high", "n")).alias("ranges"))
+    value = F.col("column_value")
+    possible = F.filter("ranges", lambda r: (r["low"] <= value) & (value <= r["high"]))
+    left = F.aggregate(possible, F.lit(0).cast("long"), lambda total, r: total + r["n"])
+    return rows.join(F.broadcast(ranges), "column_name").select("column_name", "column_value", "matching_rows", "files_total", left.alias("files_left"))
+
+
 def snapshot_table(spark: SparkSession, source_table: str, target_table: str, path: str) -> DataFrame:
     """Copy a table as it is now into a new table with its own files; return the copy.
 

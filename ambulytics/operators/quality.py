@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ambulytics.functions.jsonvalue import strict_json
@@ -161,3 +161,30 @@ def column_violations(tables: dict[str, DataFrame], rules: Sequence[ColumnRule])
         )
         parts.append(counts.select(F.inline(rows)))
     return reduce(DataFrame.unionByName, parts)
+
+
+def monitor_feed_quality(incidents: DataFrame, days: int = 28, deviations: float = 3.0) -> DataFrame:
+    """Per date and column, how many rows are missing or unusable, and an alarm when that is more than in the days before.
+
+    The alarm compares the share of bad rows with that of the ``days`` calendar dates before, plus ``deviations`` standard
+    deviations of a share in a sample of that day's size. It is null when those dates have no rows.
+    """
+    parsed = parse_incident_fields(incidents).where(F.col(PARSED["incident_ts"]).isNotNull())
+    columns = [c for c in incidents.columns if c not in ("incident_id", "incident_ts")]
+    bad = [F.count_if(F.col(PARSED.get(c, c)).isNull()).alias(c) for c in columns]
+    daily = parsed.groupBy(F.col(PARSED["incident_ts"]).cast("date").alias("event_date")).agg(F.count(F.lit(1)).alias("row_count"), *bad)
+    counts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("bad_rows")) for c in columns])
+    # One row per date and column: the windows are bounded by the calendar.
+    before = Window.partitionBy("column_name").orderBy(F.unix_date("event_date")).rangeBetween(-days, -1)
+    rows = daily.select("event_date", "row_count", F.inline(counts)).withColumns(
+        {
+            "baseline_rows": F.coalesce(F.sum("row_count").over(before), F.lit(0)),
+            "baseline_bad_rows": F.coalesce(F.sum("bad_rows").over(before), F.lit(0)),
+        }
+    )
+    usual = F.try_divide("baseline_bad_rows", "baseline_rows")
+    limit = usual + deviations * F.sqrt(usual * (1 - usual) / F.col("row_count"))
+    return rows.select(
+        "event_date", "column_name", "row_count", "bad_rows", "baseline_rows", "baseline_bad_rows",
+        (F.col("bad_rows") / F.col("row_count") > limit).alias("alarm"),
+    )

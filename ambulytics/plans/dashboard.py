@@ -29,9 +29,8 @@ def filter_detail(detail: DataFrame, hospital_names: Sequence[str] = (), inciden
 
 def filter_options(detail: DataFrame) -> DataFrame:
     """Distinct non-null hospital names and incident types: field, value, sorted."""
-    names = detail.select(F.lit("hospital_name").alias("field"), F.col("hospital_name").alias("value"))
-    types = detail.select(F.lit("incident_type").alias("field"), F.col("incident_type").alias("value"))
-    return names.union(types).where(F.col("value").isNotNull()).distinct().orderBy("field", "value")
+    fields = [F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in ("hospital_name", "incident_type")]
+    return detail.select(F.inline(F.array(*fields))).where(F.col("value").isNotNull()).distinct().orderBy("field", "value")
 
 
 def headline_kpis(totals: DataFrame) -> DataFrame:
@@ -66,6 +65,37 @@ def cost_by_hospital(totals: DataFrame) -> DataFrame:
     )
 
 
+def daily_summary(totals: DataFrame) -> DataFrame:
+    """The stored summary behind the panels, from totals by date and type: one row per date, hospital name and type."""
+    return totals.groupBy("full_date", "hospital_name", "incident_type").agg(
+        F.sum("incidents").alias("incident_count"),
+        F.sum("response_sum").alias("response_minutes"),
+        F.sum("triage_count").alias("triage_count"),
+        F.sum("triage_sum").alias("triage_minutes"),
+        F.sum("breaches").alias("sla_breach_count"),
+        merged_sum(totals, "cost").alias("total_cost_usd"),
+    )
+
+
+def summary_totals(summary: DataFrame) -> DataFrame:
+    """Totals for :func:`filter_detail` and the panels of figures from the stored summary, in place of the fact.
+
+    Every incident in it has a response time, so the incidents also count those.
+    """
+    return summary.select(
+        "full_date",
+        "hospital_name",
+        "incident_type",
+        F.col("incident_count").alias("incidents"),
+        F.col("response_minutes").alias("response_sum"),
+        F.col("incident_count").alias("response_count"),
+        "triage_count",
+        F.col("triage_minutes").alias("triage_sum"),
+        F.col("sla_breach_count").alias("breaches"),
+        F.col("total_cost_usd").alias("cost"),
+    )
+
+
 def triage_vs_response(filtered: DataFrame) -> DataFrame:
     """Scatter points: triage against response minutes for every filtered row."""
     return filtered.select(

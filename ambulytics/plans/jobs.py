@@ -24,18 +24,22 @@ from ambulytics.operators.quality import (
     column_violations,
     duplicate_keys,
     incident_rule_violations,
+    monitor_feed_quality,
     orphan_keys,
 )
-from ambulytics.plans import core, dashboard, forecast, maintenance, normalized, reports, warehouse
+from ambulytics.plans import capacity, core, dashboard, forecast, maintenance, normalized, percentile_store, reports, warehouse
+from ambulytics.plans.declared import load_declared_star
 from ambulytics.plans.load import build_star_schema, load_counts, run_daily_kpis
 from ambulytics.plans.quality_summary import load_quality_summary
 from ambulytics.plans.star import FACT_ORDER, StarModel
+from ambulytics.plans.timeline import incident_event_timeline
 from ambulytics.session import fresh_location, join_path, shared_root
 from ambulytics.sources.feeds import read_feed
 from ambulytics.sources.schemas import CORE_FACT_COLUMNS, FACT_COLUMNS
-from ambulytics.sources.sinks import append_to_table, publish, write_parquet
-from ambulytics.streaming.alerts import breach_alerts
+from ambulytics.sources.sinks import append_missing, append_to_table, publish, write_parquet
+from ambulytics.streaming.alerts import breach_alerts, raise_alerts
 from ambulytics.streaming.kpis import KPI_COLUMNS, read_event_stream, run_available, windowed_kpis
+from ambulytics.streaming.loading import LOADED_COLUMNS, load_incident_stream
 
 
 def _star(spark: SparkSession, source_dir: str, checkpoint: bool = False) -> StarModel:
@@ -152,9 +156,62 @@ def triage_response_correlation_job(spark: SparkSession, source_dir: str) -> Dat
     return reports.triage_response_correlation(_star(spark, source_dir).star())
 
 
+def regional_response_rollup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents by group for each city, state, region and for all hospitals."""
+    return reports.regional_response_rollup(
+        _star(spark, source_dir).totals("incident_type"), read_feed(spark, source_dir, "hospitals"), read_feed(spark, source_dir, "incident_groups")
+    )
+
+
+def case_mix_breach_ratio_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each hospital's breaches against those its mix of types and shifts leads one to expect."""
+    star = _star(spark, source_dir, checkpoint=True)
+    return reports.case_mix_breach_ratio(star.totals("incident_type", "shift_key"), star.dim_hospital)
+
+
+def peak_response_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most responses under way at once, per hospital and day."""
+    return capacity.peak_response_load(_star(spark, source_dir).valid)
+
+
+def staff_coverage_by_shift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active staff and incidents per hospital and shift."""
+    return capacity.staff_coverage_by_shift(
+        _star(spark, source_dir).valid, read_feed(spark, source_dir, "hospitals"), read_feed(spark, source_dir, "staff")
+    )
+
+
+def incident_event_timeline_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The JSON events of every incident in order, with the time since the one before."""
+    return incident_event_timeline(read_feed(spark, source_dir, "incident_events"))
+
+
+def range_response_percentiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store daily response time summaries, then answer every calendar month from them."""
+    path = join_path(fresh_location(spark, "mart"), "daily_response_sketches")
+    write_parquet(percentile_store.daily_response_sketches(core.core_rows(_star(spark, source_dir).valid, AUDIT_TIME)), path)
+    sketches = spark.read.parquet(path)
+    return percentile_store.range_response_percentiles(sketches, percentile_store.calendar_months(sketches))
+
+
+def breach_alert_history_job(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Find the past hours with piled-up breaches, add those a table lacks, by default a new one, and return the table."""
+    alerts = reports.breach_alert_history(core.core_rows(_star(spark, source_dir, checkpoint=True).valid, AUDIT_TIME))
+    table = f"mart.{table or _run_name('breach_alert_history')}"
+    append_missing(alerts.withColumn("window_date", F.col("window_start").cast("date")), table, ["window_start", "hospital_id"], "window_date")
+    return spark.table(table).select(*alerts.columns)
+
+
 # --- dashboard data (no filter chosen) ---------------------------------------------------
 
 
+def build_dashboard_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the daily summary that answers the dashboard's filters and panels of figures, and return it."""
+    path = join_path(fresh_location(spark, "mart"), "dashboard_summary")
+    summary = dashboard.daily_summary(_star(spark, source_dir).totals("full_date", "incident_type"))
+    return spark.table(_write_and_publish(spark, summary, "mart", "dashboard_summary", path))
+
+
 def incident_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Denormalized star rows behind the dashboard."""
     return _star(spark, source_dir).detail()
@@ -268,6 +325,11 @@ def load_quality_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def monitor_feed_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily share of unusable values per column of the incident feed, with an alarm on a rise."""
+    return monitor_feed_quality(read_feed(spark, source_dir, "incidents"))
+
+
 def stage_staff_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the roster unchanged as stg_staff and return the staged copy."""
     path = join_path(fresh_location(spark, "staging"), "stg_staff")
@@ -524,6 +586,16 @@ def lookup_fact_by_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ).select(*CORE_FACT_COLUMNS)
 
 
+GRID_COLUMNS = ["event_date", "hospital_id", "incident_type"]
+
+
+def optimize_fact_layout_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the core fact so that a filter on date, hospital or type alone skips most files; report the files left."""
+    path = join_path(fresh_location(spark, "layout"), "core_fact_grid")
+    layout.write_grid(core.core_fact(_star(spark, source_dir, checkpoint=True).valid, AUDIT_TIME), path, GRID_COLUMNS)
+    return layout.files_left_by_value(spark, path, GRID_COLUMNS)
+
+
 # --- maintenance ---------------------------------------------------------------------------
 
 
@@ -591,6 +663,14 @@ def create_layered_tables_job(spark: SparkSession, source_dir: str) -> DataFrame
     return tables.join(reduce(DataFrame.unionByName, counts), ["database_name", "table_name"])
 
 
+def load_declared_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the declared tables and load the star into them, rejected rows aside; return counts per table."""
+    root = fresh_location(spark, "warehouse")
+    prefix = f"w{root.rsplit('-', 1)[-1]}_"
+    warehouse.create_layered_tables(spark, root, prefix=prefix)
+    return load_declared_star(spark, _star(spark, source_dir, checkpoint=True), f"{prefix}core")
+
+
 def incident_volume_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two-week daily incident forecast per known hospital from the star rows, with its name."""
     shared_root(spark)
@@ -617,7 +697,16 @@ def stream_window_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sla_breach_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the breach alert stream over the recorded events present now and return the alerts raised."""
-    root = fresh_location(spark, "stream")
+    alerts = breach_alerts(read_event_stream(spark, source_dir, file_glob="stream_events.parquet"))
+    table = f"mart.{_run_name('sla_breach_alerts')}"
+    raise_alerts(alerts, table, join_path(fresh_location(spark, "stream"), "checkpoint"), available_now=True).awaitTermination()
+    return spark.table(table).select(*alerts.columns)
+
+
+def stream_incident_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the recorded events present now as a stream, each incident once, and return the stored table."""
     events = read_event_stream(spark, source_dir, file_glob="stream_events.parquet")
-    run_available(breach_alerts(events), join_path(root, "alerts"), join_path(root, "checkpoint"))
-    return spark.read.parquet(join_path(root, "alerts"))
+    table = f"core.{_run_name('stream_incidents')}"
+    checkpoint = join_path(fresh_location(spark, "stream"), "checkpoint")
+    load_incident_stream(events, table, f"{table}_rejected", checkpoint, available_now=True).awaitTermination()
+    return spark.table(table).select(*LOADED_COLUMNS)

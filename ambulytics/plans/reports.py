@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ambulytics.functions.jsonvalue import json_scalar_text, json_text
 from ambulytics.functions.measures import count_true, delta_from_previous, exact_sum, merged_mean, merged_sum, rate_half_up
-from ambulytics.functions.timestamps import date_of_key
+from ambulytics.functions.timestamps import as_wall_clock, date_of_key, epoch_seconds
 from ambulytics.operators.keys import dense_rank_within
 from ambulytics.operators.ranking import top_k_dense
 from ambulytics.session import shared_root
@@ -199,3 +199,80 @@ def incidents_by_source(core_fact: DataFrame, source: str = "911") -> DataFrame:
         channel.alias("source_channel"),
         json_text(meta, "$.language").alias("language_code"),
     ).where(F.col("source_channel") == F.lit(source))
+
+
+LEVELS = ("city", "state", "region", "total")
+
+
+def regional_response_rollup(totals: DataFrame, hospitals: DataFrame, groups: DataFrame) -> DataFrame:
+    """Incidents, breaches, response time and cost by incident group for each city, state, region and for all hospitals.
+
+    ``totals`` are by type. The four levels come out of one aggregation; its grouping id tells a city without a name from
+    a row for all cities.
+    """
+    places = hospitals.select("hospital_id", "region", "state", "city")
+    rows = totals.join(places, "hospital_id").join(groups, "incident_type", "left")
+    group = F.col("incident_group_name")
+    region, state, city = F.col("region"), F.col("state"), F.col("city")
+    sets = [[region, state, city, group], [region, state, group], [region, group], [group]]
+    # Bits of the grouping id, from region to group, are set where a column is summed over.
+    level = F.create_map(*[F.lit(x) for pair in zip((0b0000, 0b0010, 0b0110, 0b1110), LEVELS, strict=True) for x in pair])
+    return rows.groupingSets(sets, region, state, city, group).agg(
+        level[F.grouping_id().cast("int")].alias("level"),
+        F.sum("incidents").alias("incident_count"),
+        F.sum("breaches").alias("sla_breach_count"),
+        merged_mean("response_sum", "response_count").alias("avg_response_minutes"),
+        merged_sum(totals, "cost").alias("total_cost_usd"),
+    ).select(
+        "level", "region", "state", "city", "incident_group_name", "incident_count", "sla_breach_count", "avg_response_minutes", "total_cost_usd"
+    )
+
+
+def case_mix_breach_ratio(totals: DataFrame, hospitals_dim: DataFrame) -> DataFrame:
+    """Breaches of each hospital against those expected if its types and shifts breached as often as they do everywhere.
+
+    ``totals`` are by type and shift, so the incidents are summed once; the rate of each type and shift is taken over all hospitals.
+    """
+    mix = ["incident_type", "shift_key"]
+    overall = totals.groupBy(*mix).agg((F.sum("breaches") / F.sum("incidents")).alias("rate"))
+    expected = totals.join(overall, mix).groupBy("hospital_id").agg(
+        F.sum("incidents").alias("incident_count"),
+        F.sum("breaches").alias("sla_breach_count"),
+        F.sum(F.col("incidents") * F.col("rate")).alias("expected_breaches"),
+    )
+    return hospitals_dim.select("hospital_key", "hospital_id", "hospital_name").join(expected, "hospital_id").select(
+        "hospital_key", "hospital_id", "hospital_name", "incident_count", "sla_breach_count", "expected_breaches",
+        F.try_divide("sla_breach_count", "expected_breaches").alias("breach_ratio"),
+    )
+
+
+def breach_alert_history(core_fact: DataFrame, min_breaches: int = 3) -> DataFrame:
+    """Every hour, starting at full quarters, in which a hospital had at least ``min_breaches`` late responses.
+
+    An incident counts once per hour and hospital, however often it was sent, and is late when any of its rows there
+    is. Hours in which too few rows are late, copies included, are left out before incidents are told apart.
+    """
+    quarter = 900
+    second = epoch_seconds("incident_ts")
+    first = second - F.pmod(second, F.lit(quarter)) - 3 * quarter
+    starts = F.explode(F.sequence(first, first + 3 * quarter, F.lit(quarter).cast("long")))
+    late = F.coalesce("sla_breach_flag", F.lit(False))
+    rows = core_fact.where(F.col("hospital_id").isNotNull() & F.col("incident_ts").isNotNull())
+    rows = rows.select("hospital_id", "incident_id", late.alias("late"), "response_duration_minutes", starts.alias("start"))
+    hour = ["hospital_id", "start"]
+    busy = rows.where("late").groupBy(*hour).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_breaches).select(*hour)
+    incidents = rows.join(busy, hour, "left_semi").groupBy(*hour, "incident_id").agg(
+        F.max("late").alias("late"), F.max("response_duration_minutes").alias("worst")
+    )
+    alerts = incidents.groupBy(*hour).agg(
+        F.count(F.lit(1)).alias("incident_count"), F.count_if("late").alias("breach_count"), F.max("worst").alias("worst_response_minutes")
+    )
+    return alerts.where(F.col("breach_count") >= min_breaches).select(
+        as_wall_clock(F.timestamp_seconds("start")).alias("window_start"),
+        as_wall_clock(F.timestamp_seconds(F.col("start") + 4 * quarter)).alias("window_end"),
+        "hospital_id",
+        "incident_count",
+        "breach_count",
+        rate_half_up("breach_count", "incident_count").alias("breach_rate"),
+        "worst_response_minutes",
+    )

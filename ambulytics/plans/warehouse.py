@@ -27,14 +27,14 @@ LAYERED_TABLES: dict[str, dict[str, str]] = {
     },
     "core": {
         "dim_date": (
-            "date_key INT, full_date DATE, day_of_week STRING, month_number INT, month_name STRING, "
+            "date_key INT, full_date DATE, day_of_week VARCHAR(10), month_number INT, month_name VARCHAR(10), "
             "quarter_number INT, year_number INT"
         ),
         "dim_hospital": (
-            "hospital_key INT, hospital_id STRING, hospital_name STRING, city STRING, state STRING, "
-            "region STRING, beds INT, trauma_level INT"
+            "hospital_key INT, hospital_id VARCHAR(10), hospital_name VARCHAR(150), city VARCHAR(100), state VARCHAR(50), "
+            "region VARCHAR(50), beds INT, trauma_level INT"
         ),
-        "dim_incident_type": "incident_type_key INT, incident_type STRING, severity_default INT",
+        "dim_incident_type": "incident_type_key INT, incident_type VARCHAR(100), severity_default INT",
         "dim_shift": "shift_key INT, shift_name STRING, shift_start_hour INT, shift_end_hour INT",
         "fact_emergency_response": (
             "response_key BIGINT, incident_id BIGINT, date_key INT, hospital_key INT, incident_type_key INT, "
@@ -77,6 +77,10 @@ LAYERED_TABLES: dict[str, dict[str, str]] = {
             "hospital_id STRING, incident_count BIGINT, avg_response_duration DOUBLE, avg_triage_minutes DOUBLE, "
             "sla_breach_count BIGINT, event_date DATE"
         ),
+        "dashboard_summary": (
+            "full_date DATE, hospital_name STRING, incident_type STRING, incident_count BIGINT, response_minutes BIGINT, "
+            "triage_count BIGINT, triage_minutes BIGINT, sla_breach_count BIGINT, total_cost_usd DECIMAL(22,2)"
+        ),
     },
 }
 
@@ -116,8 +120,18 @@ def create_layered_tables(spark: SparkSession, root: str, prefix: str = "") -> D
     )
 
 
+def _typed(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Rows with the columns of a table, bound by name and cast to the declared types."""
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spark.table(table).schema.fields])
+
+
 def append_to_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Append rows to a typed table, binding columns by name and casting to the declared types."""
-    target = spark.table(table).schema
-    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-    typed.write.insertInto(table)
+    _typed(spark, table, rows).write.insertInto(table)
+
+
+def replace_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Replace all rows of a table, which keeps its declared types and properties; it is created if absent."""
+    if not spark.catalog.tableExists(table):
+        rows.limit(0).write.format("parquet").saveAsTable(table)
+    _typed(spark, table, rows).write.insertInto(table, overwrite=True)

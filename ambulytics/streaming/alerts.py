@@ -2,19 +2,21 @@
 
 An alert is raised for a hospital when, within a sliding event-time window
 (one hour, moving every 15 minutes, by default), at least ``min_breaches``
-responses took longer than the SLA. Windows close under the same watermark
-rule as the KPI stream, so each alert is appended once, when its window can
-no longer change. An event that is delivered again, with the same values in every
-column, counts once; the watermark bounds how long events are remembered for that.
+responses took longer than the SLA. It is raised in the very batch that completes the number, not when
+the window closes, and once: a table keeps the alerts already raised, each with the window's figures at that
+time. An event that is delivered again, with the same values in every
+column, counts once; the watermark bounds how long events and windows are remembered for that.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ambulytics.functions.measures import count_true, rate_half_up
 from ambulytics.functions.timestamps import as_wall_clock, is_breach
+from ambulytics.sources.sinks import append_missing
 from ambulytics.streaming.kpis import with_event_time
 
 
@@ -43,3 +45,16 @@ def breach_alerts(
         rate_half_up("breach_count", "incident_count").alias("breach_rate"),
         "worst_response_minutes",
     )
+
+
+def raise_alerts(
+    alerts: DataFrame, table: str, checkpoint: str, trigger: str | None = "10 seconds", available_now: bool = False
+) -> StreamingQuery:
+    """Store each alert of :func:`breach_alerts` as soon as its window reaches the threshold, once per window and hospital."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        dated = batch.withColumn("window_date", F.col("window_start").cast("date"))
+        append_missing(dated, table, ["window_start", "hospital_id"], "window_date")
+
+    writer = alerts.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
