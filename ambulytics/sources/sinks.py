@@ -102,6 +102,8 @@ def append_missing(rows: DataFrame, table: str, keys: Sequence[str], partition:
     once = rows.groupBy(*keys).agg(F.min(F.struct(*others)).alias("__row")).select(*keys, "__row.*").persist()
     try:
         if spark.catalog.tableExists(table):
+            # Another session, such as a restarted stream, may have written since.
+            spark.catalog.refreshTable(table)
             # One value per date, or whatever the table is partitioned by.
             touched = [r[0] for r in once.select(partition).distinct().collect()]
             stored = spark.table(table).where(F.col(partition).isin(touched)).select(*[F.col(k).alias(f"__{k}") for k in keys])

@@ -51,7 +51,8 @@ def load_incident_stream(
 ) -> StreamingQuery:
     """Load a stream of incident events into ``table``, and what can't be loaded into ``rejected_table``.
 
-    Returns the running query; the caller decides whether to wait on it.
+    Returns the running query; the caller decides whether to wait on it. A session that has read a table before
+    refreshes it to see later batches.
     """
 
     def store(batch: DataFrame, _: int) -> None:

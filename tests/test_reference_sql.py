@@ -55,6 +55,16 @@ CASES = {
     "stream_window_kpis": "stream_window_kpis",
     "sla_breach_alerts": "sla_breach_alerts",
     "daily_hospital_kpis": "daily_hospital_kpis",
+    "stream_incident_load": "stream_incident_load",
+    "peak_response_load": "peak_response_load",
+    "load_declared_star": "load_declared_star",
+    "regional_response_rollup": "regional_response_rollup",
+    "breach_alert_history": "breach_alert_history",
+    "incident_event_timeline": "incident_event_timeline",
+    "staff_coverage_by_shift": "staff_coverage_by_shift",
+    "case_mix_breach_ratio": "case_mix_breach_ratio",
+    "monitor_feed_quality": "monitor_feed_quality",
+    "build_dashboard_summary": "dashboard_summary",
 }
 
 
