@@ -15,6 +15,7 @@ an id are packed as separate documents. Columns besides id and text are ignored.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,13 +29,23 @@ from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 CAPACITY = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 #: ASCII punctuation but the apostrophe, which can begin a token with letters.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+#: Bytes of words of ASCII letters and the composed Latin letters up to U+024F.
+LATIN = bytes([*range(65, 91), *range(97, 123), *range(0x80, 0xC0), *range(0xC3, 0xCA)])
+
+
+def ends_in_letter(word: bytes) -> bool:
+    """Whether a word still ends in a letter when it is composed and in lower case.
+
+    Some capitals leave a combining mark behind, which belongs to the punctuation that follows.
+    """
+    return word.isalpha() or bool(word) and word.decode().isalpha() and unicodedata.normalize("NFC", word.decode()).lower()[-1].isalpha()
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that drop white space and so treat each word alone.
+    """Token ids of texts, for tokenizers that compose and lower-case texts, drop white space and so treat each word alone.
 
     Words are tokenized once and remembered, as little-endian 32-bit ids. The memory holds the
     CACHED_WORDS words seen last and up to as many from before, of which those that come up
@@ -45,46 +56,55 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Latin letters in lower case need no normalizing, which is half of the tokenizer's work.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = None
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, np.bool_)
         self.ends_word[[k for t, k in vocabulary.items() if t.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def _encoded(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _encoded(self, text: str, normal: bool = False) -> np.ndarray:
+        tokenizer = self.plain if normal else self.tokenizer
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, new: list[bytes]) -> None:
         """Tokenize words: runs of letters all at once, as each of them ends at a token that ends a word."""
         runs = [w for w in new if w.decode().isalpha()]
-        ids = self._encoded(b" ".join(runs).decode())
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == len(runs):
-            data, at = ids.tobytes(), 0
-            for word, end in zip(runs, (ends * 4).tolist(), strict=True):
-                self.known[word] = data[at:end]
-                at = end
+        for normal, runs in ((True, [w for w in runs if not w.strip(LATIN)]), (False, [w for w in runs if w.strip(LATIN)])):
+            text = b" ".join(runs).decode()
+            ids = self._encoded(text.lower() if normal else text, normal)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(runs):
+                data, at = ids.tobytes(), 0
+                for word, end in zip(runs, (ends * 4).tolist(), strict=True):
+                    self.known[word] = data[at:end]
+                    at = end
         for word in new:
             if word not in self.known:
                 self.known[word] = self._encoded(word.decode()).tobytes()
 
     def _remember(self, new: set[bytes]) -> None:
         known, older = self.known, self.older
-        parts = {}
+        whole, cut = set(), []
         for word in new:
             if word in older:
                 known[word] = older[word]
-                continue
-            # Letters are tokenized apart from the punctuation that follows them.
-            body = word.rstrip(PUNCTUATION)
-            if body.decode().isalpha():
-                parts[word] = body.lower() if body.isascii() else body, word[len(body) :]
+            elif word.isalpha():  # ASCII letters only
+                whole.add(word)
             else:
-                parts[word] = word, b""
-        wanted = {part for pair in parts.values() for part in pair if part}
-        known.update((w, older[w]) for w in wanted if w not in known and w in older)
-        self._learn([w for w in wanted if w not in known])
-        for word, (body, end) in parts.items():
+                # Letters are tokenized apart from the punctuation that follows or precedes them.
+                body = word.rstrip(PUNCTUATION)
+                if ends_in_letter(body):
+                    cut.append((word, body.lower() if body.isascii() else body, word[len(body) :]))
+                else:
+                    whole.add(word)
+        parts = whole.union(*[x[1:] for x in cut]) if cut else whole
+        parts.discard(b"")
+        known.update((w, older[w]) for w in parts if w not in known and w in older)
+        self._learn([w for w in parts if w not in known])
+        for word, body, end in cut:
             known[word] = known[body] + known[end] if end else known[body]
 
     def ids(self, texts: list[str | None]) -> list[bytes]:

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ambulytics.llm import decontaminate
+from ambulytics.llm import decontaminate, packing
 from ambulytics.llm.decontaminate import contained_items, drop_contaminated
-from ambulytics.llm.packing import TOKENIZER_FILE, pack, packing_patterns, token_pieces
+from ambulytics.llm.packing import TOKENIZER_FILE, pack, packing_patterns, token_pieces, tokenizer_path
 
 
 def test_items_are_found_as_by_brute_force(spark, monkeypatch):
@@ -82,3 +82,13 @@ def test_pieces_hold_all_ids_and_fill_their_places(spark):
         ends[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(ends.values()) <= 512
     assert pack(token_pieces(docs.limit(0), path)).count() == 0
+
+
+def test_word_ids_are_the_tokenizers_own():
+    path = tokenizer_path()
+    words = packing.WordTokenizer(path)
+    rng = random.Random(9)
+    letters = [*"aBcİIıßÉé0 9'’.,!?()-\"×… \n—$#ΣςÅ한", "̇", "ͅ", "CUMHURİYETİ.", "BELEDİYESİ,", "'s", "don't."]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(1, 30))) for _ in range(5000)]
+    for text, ids in zip(texts, words.ids(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, text
