@@ -35,9 +35,33 @@ BASE_SMOOTHING = 0.1
 STEPS = 60
 _END = mix(np.array([1], np.uint64))
 _GRID = 4.0
+#: Bytes of a bigram's hash that are left out within a shard; the other five and the shard tell bigrams apart.
+SPARED = {1: 0, 2: 3}
+SLICE_TOKENS = 1 << 17
 _BLOCK = "docs array<bigint>, held array<boolean>, sizes array<int>, tokens binary, words binary"
 
 
+def packed(values: np.ndarray, spared: int = 0) -> bytes:
+    """Numbers byte by byte, lowest bytes first, as equal bytes then lie together and compress well; the spared lowest bytes are left out."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize)[:, spared:].T).tobytes()
+
+
+def unpacked(data: bytes, kind: type, spared: int = 0) -> np.ndarray:
+    """The numbers of ``packed``, with zeros for the spared bytes."""
+    width = np.dtype(kind).itemsize
+    kept = np.frombuffer(data, np.uint8).reshape(width - spared, -1)
+    values = np.zeros((kept.shape[1], width), np.uint8)
+    values[:, spared:] = kept.T
+    return values.view(kind).ravel()
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of batches one by one, as each holds a whole block."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parts of texts, each behind the token that precedes it, as positions in the block's distinct words."""
     parts: list[tuple[int, bool, np.ndarray]] = []
@@ -48,7 +72,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([
             pa.array([[p[0] for p in parts]], pa.list_(pa.int64())), pa.array([[p[1] for p in parts]], pa.list_(pa.bool_())),
             pa.array([[len(p[2]) for p in parts]], pa.list_(pa.int32())),
-            pa.array([tokens.astype("<u4").tobytes()], pa.binary()), pa.array([words.tobytes()], pa.binary()),
+            pa.array([packed(tokens.astype(np.uint32))], pa.binary()), pa.array([words.tobytes()], pa.binary()),
         ], ["docs", "held", "sizes", "tokens", "words"])
 
     for batch in batches:
@@ -78,7 +102,7 @@ def _keys(tokens: np.ndarray, words: np.ndarray, first: np.ndarray) -> tuple[np.
 
 
 def _layout(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    tokens, words = np.frombuffer(row["tokens"], "<u4"), np.frombuffer(row["words"], np.uint64)
+    tokens, words = unpacked(row["tokens"], np.uint32), np.frombuffer(row["words"], np.uint64)
     sizes = np.array(row["sizes"])
     first = np.zeros(len(tokens), np.bool_)
     first[np.cumsum(sizes) - sizes] = True
@@ -95,66 +119,74 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np
 
 def _requests(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens, words, first, held = _layout(row)
-                pairs, at = _keys(tokens, words, first)
-                trained = ~held[~first]
-                for order, keys, where in ((1, words, tokens[~first]), (2, pairs, at)):
-                    counts = np.bincount(where[trained], minlength=len(keys))
-                    by, present, bounds = _by_shard(keys, shards)
-                    keys, counts = keys[by], counts[by].astype(np.uint32)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([row["block"]] * len(present), pa.int64()), pa.array([order] * len(present), pa.int32()), pa.array(present, pa.int64()),
-                        pa.array([keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary()),
-                        pa.array([counts[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary()),
-                    ], ["block", "order", "shard", "keys", "counts"])
+        for row in _rows(batches):
+            tokens, words, first, held = _layout(row)
+            pairs, at = _keys(tokens, words, first)
+            trained = ~held[~first]
+            for order, keys, where in ((1, words, tokens[~first]), (2, pairs, at)):
+                counts = np.bincount(where[trained], minlength=len(keys))
+                by, present, bounds = _by_shard(keys, shards)
+                keys, counts = keys[by], counts[by].astype(np.uint32)
+                parts = list(zip(bounds, bounds[1:], strict=False))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([row["block"]] * len(present), pa.int64()), pa.array([order] * len(present), pa.int32()), pa.array(present, pa.int64()),
+                    pa.array([packed(keys[a:b], SPARED[order]) for a, b in parts], pa.binary()),
+                    pa.array([packed(counts[a:b]) for a, b in parts], pa.binary()),
+                ], ["block", "order", "shard", "keys", "counts"])
 
     return run
 
 
 def _totals(group: pa.Table) -> pa.Table:
     """The counts of one shard's keys over all blocks, in each block's order."""
-    keys = [np.frombuffer(x, np.uint64) for x in group.column("keys").to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in group.column("counts").to_pylist()])
+    spared = SPARED[group.column("order")[0].as_py()]
+    keys = [unpacked(x, np.uint64, spared) for x in group.column("keys").to_pylist()]
+    counts = np.concatenate([unpacked(x, np.uint32) for x in group.column("counts").to_pylist()])
     known, at = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(at, counts, len(known))
-    answer = total[at].astype(np.float32)
+    answer = total.astype(np.uint64)[at]
     ends = np.cumsum([len(k) for k in keys])
     once = np.zeros(len(keys))
     once[0] = 1
     return pa.table({
         "block": group.column("block"), "order": group.column("order"), "shard": group.column("shard"),
-        "totals": pa.array([answer[e - len(k) : e].tobytes() for e, k in zip(ends, keys, strict=True)], pa.binary()),
+        "totals": pa.array([packed(answer[e - len(k) : e]) for e, k in zip(ends, keys, strict=True)], pa.binary()),
         "n": once * total.sum(), "distinct": once * (total > 0).sum(),
     })
 
 
 def _counted(shards: int):
-    """Per token: training counts of the word, of its bigram and of the word before."""
+    """Training counts of each token, those before the parts included, and of each bigram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens, words, first, _ = _layout(row)
-                pairs, at = _keys(tokens, words, first)
-                found = {}
-                for order, keys in ((1, words), (2, pairs)):
-                    answers = sorted((a["shard"], a["totals"]) for a in row["answers"] if a["order"] == order)
-                    by = _by_shard(keys, shards)[0]
-                    found[order] = np.empty(len(keys), np.float32)
-                    found[order][by] = np.frombuffer(b"".join(a for _, a in answers), np.float32)
-                seen = found[1][tokens]
-                context = np.concatenate((seen[:1], seen[:-1]))
-                columns = [seen[~first], found[2][at], context[~first]]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([row["docs"]], pa.list_(pa.int64())), pa.array([row["held"]], pa.list_(pa.bool_())),
-                    pa.array([[s - 1 for s in row["sizes"]]], pa.list_(pa.int32())), *[pa.array([c.tobytes()], pa.binary()) for c in columns],
-                ], ["docs", "held", "sizes", "word", "pair", "context"])
+        for row in _rows(batches):
+            tokens, words, first, _ = _layout(row)
+            pairs, at = _keys(tokens, words, first)
+            found = {}
+            for order, keys in ((1, words), (2, pairs)):
+                answers = sorted((a["shard"], a["totals"]) for a in row["answers"] if a["order"] == order)
+                found[order] = np.empty(len(keys), np.uint64)
+                found[order][_by_shard(keys, shards)[0]] = np.concatenate([unpacked(a, np.uint64) for _, a in answers])
+            yield pa.RecordBatch.from_arrays([
+                pa.array([row["docs"]], pa.list_(pa.int64())), pa.array([row["held"]], pa.list_(pa.bool_())), pa.array([row["sizes"]], pa.list_(pa.int32())),
+                pa.array([packed(found[1][tokens])], pa.binary()), pa.array([packed(found[2][at])], pa.binary()),
+            ], ["docs", "held", "sizes", "seen", "pairs"])
 
     return run
 
 
+def _token_slices(row: dict) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Places of a block's scored tokens, some at a time, with the counts of the word, of its bigram and of the word before."""
+    seen, pairs = unpacked(row["seen"], np.uint64), unpacked(row["pairs"], np.uint64)
+    sizes = np.array(row["sizes"])
+    scored = np.ones(len(seen), np.bool_)
+    scored[np.cumsum(sizes) - sizes] = False
+    at = np.flatnonzero(scored)
+    for start in range(0, len(at), SLICE_TOKENS):
+        part = slice(start, start + SLICE_TOKENS)
+        yield part, seen[at[part]], pairs[part], seen[at[part] - 1]
+
+
 def _shares(word, pair, context, n: float, distinct: float, left_out: int = 0):
     """Weight bucket and the bigram, unigram and even shares of tokens, without left_out occurrences."""
     context = np.maximum(context.astype(np.float64) - left_out, 0)
@@ -168,10 +200,10 @@ def _cells(n: float, distinct: float):
     """Training tokens by bucket and, on a logarithmic grid, their shares when they are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                trained = ~np.repeat(np.array(row["held"], np.bool_), row["sizes"])
-                word, pair, context = (np.frombuffer(row[c], np.float32)[trained] for c in ("word", "pair", "context"))
+        for row in _rows(batches):
+            trained = ~np.repeat(np.array(row["held"], np.bool_), np.array(row["sizes"]) - 1)
+            for part, *counts in _token_slices(row):
+                word, pair, context = (c[trained[part]] for c in counts)
                 bucket, p2, p1, even = _shares(word, pair, context, n, distinct, 1)
                 with np.errstate(divide="ignore"):
                     levels = [np.where(p > 0, np.maximum(np.round(_GRID * np.log2(p / even)), -499), -500).astype(np.int64) + 500 for p in (p2, p1)]
@@ -197,19 +229,19 @@ def learn_weights(bucket: np.ndarray, n: np.ndarray, shares: np.ndarray, steps:
 
 def _scores(weights: np.ndarray, n: float, distinct: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                word, pair, context = (np.frombuffer(row[c], np.float32) for c in ("word", "pair", "context"))
+        for row in _rows(batches):
+            sizes = np.array(row["sizes"]) - 1
+            columns = np.empty((3, sizes.sum()))
+            for part, word, pair, context in _token_slices(row):
                 bucket, p2, p1, even = _shares(word, pair, context, n, distinct)
                 own = weights[bucket]
-                score = np.log10(own[:, 0] * p2 + own[:, 1] * p1 + own[:, 2] * even)
-                base = np.log10((word.astype(np.float64) + BASE_SMOOTHING) / (n + BASE_SMOOTHING * (distinct + 1)))
-                starts = np.cumsum(row["sizes"]) - row["sizes"]
-                sums = [np.add.reduceat(x, starts) for x in (word > 0, base, score)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row["docs"], pa.int64()), pa.array(row["sizes"], pa.int64()),
-                    pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
-                ], ["doc", "n_tokens", "n_known", "base_score", "score"])
+                columns[0, part] = word > 0
+                columns[1, part] = np.log10((word.astype(np.float64) + BASE_SMOOTHING) / (n + BASE_SMOOTHING * (distinct + 1)))
+                columns[2, part] = np.log10(own[:, 0] * p2 + own[:, 1] * p1 + own[:, 2] * even)
+            sums = np.add.reduceat(columns, np.cumsum(sizes) - sizes, 1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row["docs"], pa.int64()), pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
+            ], ["doc", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
@@ -261,7 +293,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     listed = answers.groupBy("block").agg(F.collect_list(F.struct("order", "shard", "totals")).alias("answers"))
     counted = saved(
         content.join(listed, "block").mapInArrow(
-            _counted(shards), "docs array<bigint>, held array<boolean>, sizes array<int>, word binary, pair binary, context binary"
+            _counted(shards), "docs array<bigint>, held array<boolean>, sizes array<int>, seen binary, pairs binary"
         ),
         "token-counts",
     )
