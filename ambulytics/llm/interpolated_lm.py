@@ -42,16 +42,20 @@ _BLOCK = "docs array<bigint>, held array<boolean>, sizes array<int>, tokens bina
 
 
 def packed(values: np.ndarray, spared: int = 0) -> bytes:
-    """Numbers byte by byte, lowest bytes first, as equal bytes then lie together and compress well; the spared lowest bytes are left out."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize)[:, spared:].T).tobytes()
+    """Numbers byte by byte, lowest bytes first and behind the number of bytes, without highest bytes that are all zero.
+
+    Equal bytes lie together and compress well. The spared lowest bytes are left out.
+    """
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T[spared:]
+    used = 1 + max((k for k, plane in enumerate(planes) if plane.any()), default=0)
+    return bytes([used]) + np.ascontiguousarray(planes[:used]).tobytes()
 
 
 def unpacked(data: bytes, kind: type, spared: int = 0) -> np.ndarray:
     """The numbers of ``packed``, with zeros for the spared bytes."""
-    width = np.dtype(kind).itemsize
-    kept = np.frombuffer(data, np.uint8).reshape(width - spared, -1)
-    values = np.zeros((kept.shape[1], width), np.uint8)
-    values[:, spared:] = kept.T
+    kept = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((kept.shape[1], np.dtype(kind).itemsize), np.uint8)
+    values[:, spared : spared + data[0]] = kept.T
     return values.view(kind).ravel()
 
 
@@ -280,8 +284,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     blocks = saved(
         rows.mapInArrow(numbered, f"{_BLOCK}, names {names_type}").withColumn("block", F.monotonically_increasing_id()), "token-blocks"
     )
-    size = blocks.agg(F.sum(F.length("tokens") / 4)).first()[0] or 0
-    shards = max(1, math.ceil(size / SHARD_TOKENS))
+    tokens = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
+    count, size = blocks.agg(F.count(F.lit(1)), F.sum(tokens)).first()
+    shards = max(1, math.ceil((size or 0) / SHARD_TOKENS))
+    # Blocks are large rows, so a task gets two of them on average, however many there are.
+    tasks = max(1, math.ceil(count / 2))
     content = blocks.select("block", "docs", "held", "sizes", "tokens", "words")
     answers = saved(
         content.mapInArrow(_requests(shards), "block bigint, order int, shard bigint, keys binary, counts binary")
@@ -290,9 +297,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
         "ngram-totals",
     )
     n, distinct = (x or 0.0 for x in answers.where("order = 1").agg(F.sum("n"), F.sum("distinct")).first())
-    listed = answers.groupBy("block").agg(F.collect_list(F.struct("order", "shard", "totals")).alias("answers"))
+    listed = answers.repartition(tasks, "block").groupBy("block").agg(F.collect_list(F.struct("order", "shard", "totals")).alias("answers"))
     counted = saved(
-        content.join(listed, "block").mapInArrow(
+        content.repartition(tasks, "block").join(listed, "block").mapInArrow(
             _counted(shards), "docs array<bigint>, held array<boolean>, sizes array<int>, seen binary, pairs binary"
         ),
         "token-counts",
