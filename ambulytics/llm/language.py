@@ -15,7 +15,8 @@ count once. A language needs LEAST_TEXTS rows.
 
 A text is accepted when one language reaches ACCEPTED of the probability. Null, empty or
 letterless texts have no evidence of their own and are rejected with language null. Null
-evidence is left out. Rows that repeat an id are judged one by one.
+evidence is left out. Where no language has enough rows nothing can be judged, and every text is accepted with
+language null. Rows that repeat an id are judged one by one. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -159,7 +160,7 @@ def identify_languages(
     )
     names, profiles = language_profiles(texts)
     if not names:
-        return texts.select("id", none.alias("language"), F.lit(0.0).alias("probability"), none.alias("text_language"), F.lit(False).alias("kept"))
+        return texts.select("id", none.alias("language"), F.lit(0.0).alias("probability"), none.alias("text_language"), F.lit(True).alias("kept"))
     count = len(names)
     sent = docs.sparkSession.sparkContext.broadcast(profiles)
     schema = f"id {type_of(docs, id_column)}, declared string, suffix string, host string, domain string, evidence array<double>"

@@ -60,6 +60,11 @@ def test_languages_are_told_from_text_and_from_the_site(spark):
     assert identify_languages(table.limit(0)).count() == 0
 
 
+def test_texts_stay_where_no_language_is_declared(spark):
+    table = spark.createDataFrame([(k, "the and with", None, "a") for k in range(20)] + [(20, None, "en", "a")], "doc_id long, text string, lang string, source string")
+    assert drop_unidentified(table).count() == 21
+
+
 def test_copies_of_a_text_count_once_in_a_profile(spark):
     texts = [("en", f"{word} and the {word}") for word in WORDS["en"].split()]
 
