@@ -41,12 +41,24 @@ def normalized_json(text) -> Column:
     return F.to_json(strict_json(text))
 
 
+def _without_exponent(text: Column) -> Column:
+    """Plain decimal of a number written as ``-1.25E-7``: its digits with the point moved and zeros filled in."""
+
+    def part(k: int) -> Column:
+        return F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+?)0*E(-?[0-9]+)$", k)
+
+    digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    places = part(4).try_cast("int") + 1
+    filled = F.rpad(digits, F.greatest(places, F.length(digits)), "0")
+    large = F.concat_ws(".", F.substring(filled, F.lit(1), places), F.nullif(F.substring(filled, places + 1, F.length(filled)), F.lit("")))
+    return F.concat(part(1), F.when(places > 0, large).otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -places), digits)))
+
+
 def _plain_text(node: Column, kind: Column) -> Column:
-    """Text of a variant, where a number written with an exponent becomes a plain decimal."""
+    """Text of a variant, where a number written with an exponent becomes a plain decimal, however large or small."""
     text = F.try_variant_get(node, "$", "string")
-    exact = F.try_variant_get(node, "$", "decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(exact, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return F.when(kind.isin("DOUBLE", "FLOAT"), F.coalesce(plain, text)).otherwise(text)
+    plain = F.when(text.contains("E"), _without_exponent(text)).otherwise(F.regexp_replace(text, r"\.0$", ""))
+    return F.when(kind.isin("DOUBLE", "FLOAT"), plain).otherwise(text)
 
 
 def json_scalar_text(value, path: str) -> Column:

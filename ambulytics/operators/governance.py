@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulytics.sources.sinks import ensure_database
+from ambulytics.sources.sinks import ensure_database, sql_text
 
 ADMIN = "ER_ADMIN"
 ANALYST = "ER_ANALYST"
@@ -111,7 +111,7 @@ def _view_sql(spark: SparkSession, source: str, table: str, role: str, state: st
         )
         select = ", ".join(cost if c == "cost_usd" else f"`{c}`" for c in cols)
         return f"SELECT {select} FROM {source}", masked
-    where = f" WHERE state = '{state}'" if role == EXECUTIVE else ""
+    where = f" WHERE state = {sql_text(state)}" if role == EXECUTIVE else ""
     return f"SELECT * FROM {source}{where}", False
 
 

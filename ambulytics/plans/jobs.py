@@ -27,11 +27,11 @@ from ambulytics.operators.quality import (
     monitor_feed_quality,
     orphan_keys,
 )
-from ambulytics.plans import capacity, core, dashboard, forecast, maintenance, normalized, percentile_store, reports, warehouse
+from ambulytics.plans import capacity, core, corrections, dashboard, forecast, maintenance, normalized, percentile_store, reports, warehouse
 from ambulytics.plans.declared import load_declared_star
 from ambulytics.plans.load import build_star_schema, load_counts, run_daily_kpis
 from ambulytics.plans.quality_summary import load_quality_summary
-from ambulytics.plans.star import FACT_ORDER, StarModel
+from ambulytics.plans.star import FACT_ORDER, StarModel, dim_hospital
 from ambulytics.plans.timeline import incident_event_timeline
 from ambulytics.session import fresh_location, join_path, shared_root
 from ambulytics.sources.feeds import read_feed
@@ -377,7 +377,9 @@ def dim_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_hospital_norm_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalized hospital dimension with a city key in place of the location."""
-    return _normalized(spark, source_dir)["dim_hospital_norm"]
+    hospitals = read_feed(spark, source_dir, "hospitals")
+    states = normalized.dim_state(hospitals, normalized.dim_region(hospitals))
+    return normalized.dim_hospital_norm(dim_hospital(hospitals), normalized.dim_city(hospitals, states), states)
 
 
 def dim_incident_group_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -387,7 +389,9 @@ def dim_incident_group_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_incident_type_norm_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalized incident type dimension with its group key."""
-    return _normalized(spark, source_dir)["dim_incident_type_norm"]
+    groups = read_feed(spark, source_dir, "incident_groups")
+    types = _star(spark, source_dir).dim_incident_type
+    return normalized.dim_incident_type_norm(types, groups, normalized.dim_incident_group(groups))
 
 
 def build_normalized_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -635,6 +639,14 @@ def snapshot_fact_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return layout.snapshot_table(spark, fact, target, join_path(root, "core_fact_snapshot")).select(*CORE_FACT_COLUMNS)
 
 
+def merge_incident_corrections_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the versions of all incidents, then write and return the current one of each."""
+    root = fresh_location(spark, "core")
+    corrections.apply_delivery(spark, corrections.read_delivery(spark, join_path(source_dir, "incidents.parquet")), join_path(root, "incident_versions"), stored=False)
+    current = corrections.current_incidents(spark.read.parquet(join_path(root, "incident_versions")))
+    return spark.table(_write_and_publish(spark, current, "core", "current_incidents", join_path(root, "current_incidents")))
+
+
 # --- warehouse layers and forecasting ------------------------------------------------------
 
 

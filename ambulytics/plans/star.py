@@ -7,11 +7,9 @@ for the same input however Spark partitions it.
 
 Hospitals and incident types are looked up with plain joins: neither
 dimension has a size bound, so Spark (and adaptive execution at run time)
-decides whether a side is small enough to broadcast. For large feeds the
-hospital lookup also joins the rows of hot hospitals against a broadcast of
-just those hospitals (a bounded set), so one busy hospital never fills a
-shuffle partition. Only the three-row shift dimension is broadcast
-unconditionally.
+decides whether a side is small enough to broadcast, and splits the rows of a
+busy hospital over several tasks. Only the three-row shift dimension is
+broadcast unconditionally.
 """
 
 from __future__ import annotations

@@ -14,9 +14,19 @@ from ambulytics.session import join_path
 from ambulytics.sources import schemas
 
 
-def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet feed, ``<root>/<name>.parquet``, with its declared schema."""
-    return spark.read.schema(schemas.FEEDS[name]).parquet(join_path(root, f"{name}.parquet"))
+#: Session setting for the partitions that rows of a feed are dealt to after reading; by default they stay as they lie in the files.
+PARTITIONS_SETTING = "spark.ambulytics.feedPartitions"
+
+
+def read_feed(spark: SparkSession, root: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read one Parquet feed, ``<root>/<name>.parquet``, with its declared schema.
+
+    ``partitions`` deals the rows to so many tasks. This helps feeds that arrive as a single row group, which one task
+    would otherwise parse alone; feeds of many row groups don't need it.
+    """
+    feed = spark.read.schema(schemas.FEEDS[name]).parquet(join_path(root, f"{name}.parquet"))
+    partitions = partitions or int(spark.conf.get(PARTITIONS_SETTING, "0"))
+    return feed.repartition(partitions) if partitions else feed
 
 
 def _read_csv(spark: SparkSession, path: str, schema, **options) -> DataFrame:

@@ -63,20 +63,21 @@ def publish(spark: SparkSession, database: str, name: str, path: str, schema: St
     kept = ""
     if spark.catalog.tableExists(full):
         if schema is not None and spark.table(full).schema.simpleString() == schema.simpleString():
-            spark.sql(f"ALTER TABLE {_quote(full)} SET LOCATION {_literal(path)}")
+            spark.sql(f"ALTER TABLE {_quote(full)} SET LOCATION {sql_text(path)}")
             spark.catalog.refreshTable(full)
             return full
         own = [r for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(full)}").collect() if not r["key"].startswith("transient")]
-        kept = ", ".join(f"{_literal(r['key'])} = {_literal(r['value'])}" for r in own)
+        kept = ", ".join(f"{sql_text(r['key'])} = {sql_text(r['value'])}" for r in own)
     columns = ""
     if schema is not None:
         columns = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
     spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
-    spark.sql(f"CREATE TABLE {_quote(full)}{columns} USING parquet LOCATION {_literal(path)}" + (f" TBLPROPERTIES ({kept})" if kept else ""))
+    spark.sql(f"CREATE TABLE {_quote(full)}{columns} USING parquet LOCATION {sql_text(path)}" + (f" TBLPROPERTIES ({kept})" if kept else ""))
     return full
 
 
-def _literal(text: str) -> str:
+def sql_text(text: str) -> str:
+    """A text as a literal in SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

@@ -133,3 +133,9 @@ def test_json_numbers_are_given_in_plain_decimal(spark):
     scalars, values = zip(*rows.collect(), strict=True)
     assert scalars[:3] == ("911", "10000000000", "911") and scalars[4:] == ("9.11e2", "0.25", None, None)
     assert values == scalars
+
+
+def test_very_large_and_small_json_numbers_are_plain_too(spark):
+    texts = {"1e25": "1" + "0" * 25, "-1.2345e22": "-12345" + "0" * 18, "1.5e-12": "0.0000000000015", "-2.50e-3": "-0.0025", "1.2345678e3": "1234.5678", "1e308": "1" + "0" * 308, "12345678.25e0": "12345678.25"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json_scalar_text(F.try_parse_json(F.concat(F.lit('{"v": '), "t", F.lit("}"))), "$.v").alias("v"))
+    assert {r["t"]: r["v"] for r in rows.collect()} == texts

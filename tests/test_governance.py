@@ -74,6 +74,7 @@ def test_publish_views_and_labels(spark, fact, hospitals, scratch):
     grants["ER_EXECUTIVE"] = {"tables": ("core_hospital",), "inherits": ()}
     rows = governance.publish_role_views(spark, {"core_hospital": h}, "gov_mart", roles=["ER_EXECUTIVE"], grants=grants).collect()
     assert [(r.table_name, r.rows_visible) for r in rows] == [("core_hospital", 1)]
+    assert governance.publish_role_views(spark, {"core_hospital": h}, "gov_mart", ["ER_EXECUTIVE"], grants, state="Coeur d'Alene").first()["rows_visible"] == 0
     labels = governance.classify_tables(spark, {"core_fact": (f, "SENSITIVE"), "core_hospital": (h, "INTERNAL")})
     assert sorted(tuple(r) for r in labels.collect()) == [("core_fact", "SENSITIVE"), ("core_hospital", "INTERNAL")]
     relabel = governance.classify_tables(spark, {"core_fact": (f, "PUBLIC")}).collect()

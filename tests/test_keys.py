@@ -49,7 +49,7 @@ def test_dense_rank_within_equals_window_dense_rank(spark):
     assert expected.where("e != r").count() == 0
 
 
-def test_single_task_path_equals_distributed_on_feed(spark, data_dir):
+def test_numbering_a_feed_twice_gives_the_same_keys(spark, data_dir):
     import os
 
     from ambulytics.plans.star import FACT_ORDER, StarModel
@@ -63,7 +63,7 @@ def test_single_task_path_equals_distributed_on_feed(spark, data_dir):
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
 
 
-def test_dense_rank_single_task_path(spark):
+def test_dense_rank_of_nulls_and_ties(spark):
     from ambulytics.operators.keys import dense_rank_within
 
     df = spark.createDataFrame([("a", 3), ("a", 3), ("a", 1), (None, None), (None, 2)], "g string, v int")

@@ -64,6 +64,7 @@ CASES = {
     "staff_coverage_by_shift": "staff_coverage_by_shift",
     "case_mix_breach_ratio": "case_mix_breach_ratio",
     "monitor_feed_quality": "monitor_feed_quality",
+    "merge_incident_corrections": "merge_incident_corrections",
     "build_dashboard_summary": "dashboard_summary",
 }
 
