@@ -13,17 +13,19 @@ A seasonal level model, fitted per hospital with ordinary aggregations:
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def daily_counts(totals: DataFrame, key: str = "hospital_id") -> DataFrame:
-    """Incidents per key and date, with explicit zero rows for quiet days from each key's first date to the last of all.
+def daily_counts(totals: DataFrame, key: str = "hospital_id", last: datetime.date | None = None) -> DataFrame:
+    """Incidents per key and date, with explicit zero rows for quiet days from each key's first date to ``last``.
 
-    ``totals`` hold key, full_date and incidents; they are read twice.
+    ``totals`` hold key, full_date and incidents, none of them after ``last``, which is their last date by default; they are read twice.
     """
     counts = totals.groupBy(key, "full_date").agg(F.sum("incidents").alias("incidents"))
-    last = F.lit(totals.agg(F.max("full_date")).first()[0]).cast("date")
+    last = F.lit(last or totals.agg(F.max("full_date")).first()[0]).cast("date")
     firsts = counts.groupBy(key).agg(F.min("full_date").alias("first"))
     spine = firsts.select(key, F.explode(F.sequence("first", last)).alias("full_date"))
     return spine.join(counts, [key, "full_date"], "left").select(
@@ -96,3 +98,36 @@ def backtest(daily: DataFrame, key: str = "hospital_id", holdout_days: int = 14,
             F.count(F.lit(1)).alias("days"),
         )
     )
+
+
+def backtest_volume_forecast(totals: DataFrame, hospitals: DataFrame, test_days: int = 14) -> DataFrame:
+    """What the forecast would have said for the last ``test_days`` dates, from earlier incidents alone, and what happened.
+
+    One row per hospital and test date. ``totals`` hold hospital_id, full_date and incidents of all hospitals, and are read
+    several times. The baseline is the hospital's mean over all earlier dates. Hospitals without earlier incidents are
+    predicted none.
+    """
+    columns = "hospital_id string, forecast_date date, actual_incidents bigint, baseline_incidents double, predicted_incidents double"
+    first, latest = totals.agg(F.min("full_date"), F.max("full_date")).first()
+    if latest is None:
+        return totals.sparkSession.createDataFrame([], columns)
+    known_until = latest - datetime.timedelta(days=test_days)
+    earlier = totals.where(F.col("full_date") <= F.lit(known_until))
+    days = max((known_until - first).days + 1, 1)
+    means = earlier.groupBy("hospital_id").agg((F.sum("incidents") / days).alias("baseline"))
+    predicted = fit_and_forecast(daily_counts(earlier, last=known_until), horizon_days=test_days)
+    actual = totals.select("hospital_id", F.col("full_date").alias("forecast_date"), "incidents")
+    dates = F.explode(F.sequence(F.lit(known_until + datetime.timedelta(days=1)), F.lit(latest)))
+    rows = hospitals.select("hospital_id", dates.alias("forecast_date"))
+    return (
+        rows.join(actual, ["hospital_id", "forecast_date"], "left")
+        .join(means, "hospital_id", "left")
+        .join(predicted.select("hospital_id", "forecast_date", "predicted_incidents"), ["hospital_id", "forecast_date"], "left")
+        .select(
+            "hospital_id",
+            "forecast_date",
+            F.coalesce("incidents", F.lit(0)).cast("long").alias("actual_incidents"),
+            F.coalesce("baseline", F.lit(0.0)).alias("baseline_incidents"),
+            F.greatest(F.coalesce("predicted_incidents", F.lit(0.0)), F.lit(0.0)).alias("predicted_incidents"),
+        )
+    )

@@ -696,6 +696,14 @@ def incident_volume_forecast_job(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
+def backtest_volume_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast of the feed's last two weeks from earlier incidents alone, beside what happened."""
+    shared_root(spark)
+    rows = _star(spark, source_dir).valid.groupBy("hospital_id", F.col("event_ts").cast("date").alias("full_date"))
+    totals = rows.agg(F.count(F.lit(1)).alias("incidents")).checkpoint(eager=True)
+    return forecast.backtest_volume_forecast(totals, read_feed(spark, source_dir, "hospitals"))
+
+
 # --- streaming -----------------------------------------------------------------------------
 
 
