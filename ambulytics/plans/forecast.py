@@ -38,7 +38,7 @@ def fit_and_forecast(
     key: str = "hospital_id",
     horizon_days: int = 14,
     level_days: int = 28,
-    smoothing: float = 2.0,
+    smoothing: float = 26.0,
 ) -> DataFrame:
     """Forecast rows: key, forecast_date, day_of_week, predicted_incidents, level, weekday_factor."""
     last_day = Window.partitionBy(key)
