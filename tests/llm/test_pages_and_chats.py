@@ -71,7 +71,7 @@ def test_main_text_is_what_the_template_leaves(spark):
 
 def test_wrappers_named_after_a_sidebar_keep_their_article():
     def text(page):
-        return " ".join(t for _, t in text_blocks(page))
+        return " ".join(b.text for b in text_blocks(page))
 
     for name in ("has-sidebar", "no-sidebar", "content-with-sidebar", "sidebar", "widget"):
         assert text(f'<div class="page {name}"><p>Lead</p><article><p>Story</p></article></div>') == "Lead Story"
@@ -107,3 +107,30 @@ def test_lines_that_recur_in_articles_are_not_the_template(spark):
     odd = ("http://a.example.org/lost", "<body><p>Nothing here</p></body>")
     found = main_texts(spark, [*((f"http://a.example.org/{k}", page(k)) for k in range(10)), odd])
     assert found == [f"{'Summary In short ' * (k < 6)}Story {k} goes on and on, and then it ends" for k in range(10)] + ["Nothing here"]
+
+
+def test_names_of_comments_menus_and_adverts():
+    names = "post-comments user-comments reader-comments commentlist main-navigation sidebar-left advertising".split()
+    for name in names:
+        page = f'<div class="{name}">Other</div><p>Story <span class="ad">buy <a>now</a></span>goes <span class="big">on</span></p>'
+        assert " ".join(b.text for b in text_blocks(page)) == "Story goes on"
+    assert [b.text for b in text_blocks('<div class="post-header"><h1>Title</h1></div>')] == ["Title"]
+
+
+def test_template_finds_menus_comments_and_adverts_without_telling_names(spark):
+    # No class here is in a list of names, and menus, comments and adverts differ from page to page.
+    def page(k, names):
+        menu = "".join(f"<li><a href='/{k}/{n}'>Topic {k} {n}</a></li>" for n in range(4))
+        comments = "".join(f"<div class='{names[1]}'><p>I think {k} {n}</p></div>" for n in range(3))
+        return (
+            f"<html><body><div class='{names[0]}'><ul>{menu}</ul></div><div class='{names[2]}'>Buy {k % 3}</div>"
+            f"<div class='qq'><h1>Title {k}</h1></div><div class='zz'>{story(k)}</div><div class='kk'>{comments}</div></body></html>"
+        )
+
+    def story(k):
+        return f"<p>Story {k} begins, and it is longer than all that people say about it below.</p><ul><li>Point {k}</li><li>End {k}</li></ul>" * 2
+
+    text = "Story {0} begins, and it is longer than all that people say about it below. Point {0} End {0}"
+    pages = [(f"http://a.example.org/{k}", page(k, ("xx", "yy", "vv"))) for k in range(9)]
+    assert main_texts(spark, pages) == [f"Title {k} {text.format(k)} {text.format(k)}" for k in range(9)]
+    assert all(word in main_texts(spark, pages[:2])[0] for word in ("Topic", "Buy", "I think"))  # two pages show no template
