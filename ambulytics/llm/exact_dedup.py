@@ -94,12 +94,16 @@ def equal_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
     )
     listed = saved(rows.drop("chunks").join(recipes, "row"), "recipes")
     best = F.min(F.struct(-F.col("n_chars"), F.col("id").isNull(), "id", "row"))
-    groups = listed.groupBy("recipe").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-    return listed.join(groups, "recipe").select(
+    # Saved on their own, so that the join can spread the rows of a very common text over several tasks.
+    groups = saved(
+        listed.groupBy("recipe").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"), "equal-texts"
+    )
+    single = F.col("group_size").isNull()
+    return listed.join(groups, "recipe", "left").select(
         "id",
-        F.col("best.id").alias("keep_id"),
-        "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"),
+        F.when(single, F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (single | (F.col("row") == F.col("best.row"))).alias("kept"),
         "text_sha256",
         F.size("recipe").alias("n_chunks"),
     )

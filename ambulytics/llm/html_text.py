@@ -316,10 +316,14 @@ def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
+def host_of(url: Column) -> Column:
+    """Host of an address in lower case; empty if there is none."""
+    return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
+
+
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """One row per page: id, url, text."""
-    host = F.coalesce(F.lower(F.regexp_extract(F.col(url_column), r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
-    rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"), host.alias("host"))
+    rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"), host_of(F.col(url_column)).alias("host"))
     templates = saved(deduce_templates(rows), "templates")
     return rows.join(templates, "host", "left").select("id", "url", "html", "boilerplate", "other_slots").mapInArrow(
         _main_texts, f"id {type_of(pages, id_column)}, url string, text string"

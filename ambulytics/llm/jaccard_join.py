@@ -9,7 +9,8 @@ whole leaf. Pairs that pass are verified on their full shingle sets.
 Points are only compared where a link is possible: similar sets share one of their smallest
 shingle hashes. Sets of up to 60 shingles list as many as it takes to be certain; larger ones
 list the 16 smallest, of which a pair at the default threshold shares none with a probability
-of at most 0.25 ** 16. A list entry that very many texts share is split by size, and
+of at most 0.25 ** 16. With listed=None all sets list as many as certainty takes, a quarter of
+their shingles, which costs accordingly more. A list entry that very many texts share is split by size, and
 then into blocks that are compared two by two, so no task meets all of its texts.
 
 Equal sets are joined once, through one of them. Within a group of many similar texts not
@@ -38,7 +39,6 @@ THRESHOLD_PERCENT = 75
 LISTED = 16
 LEAF = 32
 BLOCK = 4096
-BROADCAST_ROWS = 2_000_000
 _CELLS = 1 << 24
 
 
@@ -54,17 +54,17 @@ def count_vector(shingles: np.ndarray) -> np.ndarray:
         groups *= 2
 
 
-def _listed(size: int, percent: int) -> int:
+def _listed(size: int, percent: int, most: int | None) -> int:
     """How many of a set's smallest hashes are compared with those of others."""
     certain = size - -(-percent * size // 100) + 1
-    return min(certain, LISTED)
+    return certain if most is None else min(certain, most)
 
 
 def _set_key(data: bytes) -> bytes | None:
     return hashlib.blake2b(data, digest_size=16).digest() if data else None
 
 
-def _points(percent: int):
+def _points(percent: int, most: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
             sizes, keys, smallest, vectors = [], [], [], []
@@ -72,7 +72,7 @@ def _points(percent: int):
                 data = found.tobytes()
                 sizes.append(len(found))
                 keys.append(_set_key(data))
-                smallest.append(found[: _listed(len(found), percent)].view(np.int64) if data else [])
+                smallest.append(found[: _listed(len(found), percent, most)].view(np.int64) if data else [])
                 vectors.append(count_vector(found).tobytes() if data else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(smallest, pa.list_(pa.int64())), pa.array(vectors, pa.binary())],
@@ -128,6 +128,9 @@ def _meet_here_first(lists: list[list[int]], i: np.ndarray, j: np.ndarray, token
     """Whether token is the smallest listed hash that both i and j have, so that a pair is given once."""
     if not len(i):
         return np.zeros(0, np.bool_)
+    if max(map(len, lists)) > LISTED:
+        sets = {k: set(lists[k]) for k in {*i.tolist(), *j.tolist()}}
+        return np.array([min(sets[a] & sets[b]) == token for a, b in zip(i.tolist(), j.tolist(), strict=True)], np.bool_)
     table = np.full((len(lists), LISTED), token)
     for row, own in enumerate(lists):
         table[row, : len(own)] = own
@@ -253,9 +256,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: i
         .join(classes, "row").select("row", "set_key", F.col("id").alias("first_id")),
         "texts-in-pairs",
     )
-    chosen = needed.select("first_id").distinct()
-    if chosen.count() <= BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
+    chosen = saved(needed.select("first_id").distinct(), "ids-in-pairs")
     sets = texts.join(chosen, texts["id"].eqNullSafe(chosen["first_id"]), "left_semi").mapInArrow(_sets, "set_key binary, shingles binary")
     sets = saved(needed.join(sets, "set_key").dropDuplicates(["row"]).select("row", "shingles"), "sets-in-pairs")
     return (
@@ -265,16 +266,18 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: i
 
 
 def similarity_groups(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = THRESHOLD_PERCENT
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = THRESHOLD_PERCENT,
+    listed: int | None = LISTED,
 ) -> DataFrame:
     """One row per document: id, n_shingles, component_id, n_equal.
 
     component_id is the smallest id reachable by links, n_equal the number of documents with
-    the same set. Two documents link when 100 * shared >= percent * united shingles.
+    the same set. Two documents link when 100 * shared >= percent * united shingles. listed is the
+    most hashes that a large set lists, None for no limit and no link missed.
     """
     schema = f"id {type_of(docs, id_column)}, size bigint, set_key binary, listed array<bigint>, vector binary"
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = saved(texts.mapInArrow(_points(percent), schema).withColumn("row", F.monotonically_increasing_id()), "points")
+    rows = saved(texts.mapInArrow(_points(percent, listed), schema).withColumn("row", F.monotonically_increasing_id()), "points")
     classes = saved(
         rows.where("size > 0").groupBy("set_key").agg(F.min("row").alias("row"), F.min("id").alias("id"), F.count(F.lit(1)).alias("n_equal")),
         "equal-sets",

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ambulytics.llm.html_text import host_of, text_blocks
 from ambulytics.llm.tables import drop_rows, read_table, saved, small_batches, type_of
 
 PROFILE_TEXTS = 2000
@@ -127,10 +128,14 @@ def _text_evidence(profiles):
     return run
 
 
-def _shares(rows: DataFrame, keys: list[str], name: str, languages: int) -> DataFrame:
-    """Summed evidence per language for each value of keys."""
+def _with_shares(rows: DataFrame, signal: str, languages: int) -> DataFrame:
+    """Rows with the summed evidence per language of all texts with the same signal, as {signal}_n.
+
+    The sums are saved on their own, so that the join can spread the texts of a busy site over several tasks.
+    """
     sums = [F.sum(F.col("evidence")[k]) for k in range(languages)]
-    return rows.where(F.col(keys[-1]).isNotNull()).groupBy(*keys).agg(F.array(*sums).alias(name))
+    seen = rows.where(F.col(signal).isNotNull() & F.col("evidence").isNotNull()).select(signal, "evidence")
+    return rows.join(saved(seen.groupBy(signal).agg(F.array(*sums).alias(f"{signal}_n")), f"{signal}-sums"), signal, "left")
 
 
 def _smoothed(counts: Column, parent: Column, own: Column | None = None) -> Column:
@@ -172,11 +177,11 @@ def identify_languages(
 
     # P(signal | language) up to a factor: what the signal's texts are in, over the corpus shares.
     judged = rows
-    for signal in ("declared", "suffix"):
-        judged = judged.join(_shares(seen, [signal], f"{signal}_n", count), signal, "left")
-    judged = judged.join(_shares(seen, ["domain"], "domain_n", count), "domain", "left")
-    hosts = _shares(seen, ["host"], "host_n", count)
-    judged = judged.join(hosts, "host", "left")
+    for signal, given in (("declared", declared), ("suffix", suffix), ("domain", domain), ("host", host)):
+        if given is None:
+            judged = judged.withColumn(f"{signal}_n", F.lit(None).cast("array<double>"))
+        else:
+            judged = _with_shares(judged, signal, count)
     domain_prior = F.when(F.col("domain_n").isNull(), prior).otherwise(_smoothed(F.col("domain_n"), prior, F.col("evidence")))
     judged = judged.withColumn("domain_prior", domain_prior)
     site = F.when(F.col("host_n").isNull(), F.col("domain_prior")).otherwise(
@@ -193,9 +198,9 @@ def identify_languages(
     probability = F.coalesce(top / total, F.lit(0.0))
     return judged.select(
         "id",
-        F.element_at(labels, F.array_position("joint", top).cast("int")).alias("language"),
+        F.when(top.isNotNull(), F.element_at(labels, F.array_position("joint", top).cast("int"))).alias("language"),
         probability.alias("probability"),
-        F.element_at(labels, F.array_position("evidence", F.array_max("evidence")).cast("int")).alias("text_language"),
+        F.when(F.col("evidence").isNotNull(), F.element_at(labels, F.array_position("evidence", F.array_max("evidence")).cast("int"))).alias("text_language"),
         (probability >= ACCEPTED).alias("kept"),
     )
 
@@ -205,9 +210,30 @@ def identify_document_languages(docs: DataFrame) -> DataFrame:
     return identify_languages(docs, declared=F.col("lang"), host=F.col("source"))
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Language of every document, and whether it is certain enough to keep the document."""
-    return identify_document_languages(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+def _page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, 1):
+        texts = [" ".join(b.text for b in text_blocks(page.as_py())) for page in batch.column(1)]
+        columns = [batch.column(0), pa.array(texts, pa.string()), *batch.columns[2:]]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "text", "declared", "host"])
+
+
+def identify_page_languages(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
+    """Languages of web pages, from their text, the lang attribute of their markup and their address.
+
+    The suffix is the last label of the host, the domain its last two.
+    """
+    lang = F.lower(F.regexp_extract(html_column, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
+    rows = pages.select(F.col(id_column).alias("id"), F.col(html_column).alias("html"), lang.alias("declared"), host_of(F.col(url_column)).alias("host"))
+    texts = saved(rows.mapInArrow(_page_texts, f"id {type_of(pages, id_column)}, text string, declared string, host string"), "page-texts")
+    return identify_languages(
+        texts, "id", declared=F.col("declared"), host=F.col("host"),
+        suffix=F.regexp_extract("host", r"\.([a-z][a-z0-9-]*)$", 1), domain=F.regexp_extract("host", r"([^.]+\.[a-z][a-z0-9-]*)$", 1),
+    )
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page, and whether it is certain enough to keep the page."""
+    return identify_page_languages(read_table(spark, folder, "pages")).withColumnRenamed("id", "page_id")
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:

@@ -138,10 +138,11 @@ def score_quality(
     scored = saved(rows.select("id", "site", "section", p.alias("p")), "text-quality")
     overall = scored.agg(F.avg("p")).first()[0] or 0.5
     sums = [F.count(F.lit(1)).alias("n"), F.sum("p").alias("good")]
-    sites = scored.where("site is not null").groupBy("site").agg(*sums)
+    # Saved on their own, so that the joins below can spread the documents of a busy site over several tasks.
+    sites = saved(scored.where("site is not null").groupBy("site").agg(*sums), "site-sums")
     base = F.lit(float(overall))
     site_strength = _strength(sites, base)
-    sections = scored.where("site is not null and section is not null").groupBy("site", "section").agg(*sums)
+    sections = saved(scored.where("site is not null and section is not null").groupBy("site", "section").agg(*sums), "section-sums")
     sites = sites.toDF("site", "site_n", "site_good")
     of_site = F.col("site_good") / F.col("site_n")
     section_strength = _strength(sections.join(sites, "site"), of_site)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ambulytics.llm.exact_dedup import MAX_CHUNK, chunk_ends, drop_equal_texts, equal_text_groups
-from ambulytics.llm.jaccard_join import drop_similar_texts, similarity_groups
+from ambulytics.llm.jaccard_join import LISTED, drop_similar_texts, similarity_groups
 
 SCHEMA = "doc_id long, text string, id string, row long"
 
@@ -69,7 +69,8 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, 1))} if words else set()
 
 
-def test_similarity_groups_match_all_pairs(docs, texts):
+@pytest.mark.parametrize("listed", [LISTED, None])
+def test_similarity_groups_match_all_pairs(docs, texts, listed):
     sets = [shingles(t) for t in texts]
     root = list(range(len(texts)))
     for i in range(len(texts)):
@@ -77,7 +78,7 @@ def test_similarity_groups_match_all_pairs(docs, texts):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and root[i] != root[j]:
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
-    found = {r["id"]: r for r in similarity_groups(docs).collect()}
+    found = {r["id"]: r for r in similarity_groups(docs, listed=listed).collect()}
     assert [found[k]["component_id"] for k in range(len(texts))] == root
     assert [found[k]["n_shingles"] for k in range(len(texts))] == [len(s) for s in sets]
     assert drop_similar_texts(docs).count() == len(set(root))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ambulytics.llm import interpolated_lm
 from ambulytics.llm.interpolated_lm import score_texts
-from ambulytics.llm.language import drop_unidentified, identify_languages, language_profiles
+from ambulytics.llm.language import drop_unidentified, identify_languages, identify_page_languages, language_profiles
 from ambulytics.llm.quality import score_quality
 
 
@@ -60,6 +60,34 @@ def test_languages_are_told_from_text_and_from_the_site(spark):
     assert identify_languages(table.limit(0)).count() == 0
 
 
+def test_each_kind_of_evidence_can_decide(spark):
+    rng = random.Random(8)
+    rows = [(k, " ".join(rng.choices(WORDS[x].split(), k=30)), x, x, f"{x}.example") for k in range(200) for x in ("en", "de")]
+    open_text = "the und which nicht"
+    for at in range(3):
+        for x in ("en", "de"):
+            signals = [None, None, None]
+            signals[at] = f"{x}.example" if at == 2 else x
+            rows.append((1000 + len(rows), open_text, *signals))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, suffix string, host string")
+    found = identify_languages(table, declared=F.col("lang"), suffix=F.col("suffix"), host=F.col("host"))
+    assert [r["language"] for r in found.where("id >= 1000").orderBy("id").collect()] == ["en", "de"] * 3
+
+
+def test_pages_are_judged_by_text_markup_and_address(spark):
+    rng = random.Random(9)
+    pages = []
+    for k in range(60):
+        x = ("en", "de")[k % 2]
+        text = " ".join(rng.choices(WORDS[x].split(), k=40))
+        pages.append((k, f"http://www.site{k % 4}.{x}/{k}", f"<!DOCTYPE html><html class=a lang='{x.upper()}-XX'><nav>und und</nav><p>{text}</p></html>"))
+    pages += [(60, "http://www.site1.de/", "<p>the und which nicht</p>"), (61, "http://www.site0.en/", "<p>the und which nicht</p>"), (62, None, None), (63, "?", "")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "'x' as host", "1 as text")
+    found = {r["id"]: r for r in identify_page_languages(table).collect()}
+    assert [found[k]["language"] for k in range(64)] == ["en", "de"] * 30 + ["de", "en", None, None]
+    assert not found[62]["kept"] and identify_page_languages(table.limit(0)).count() == 0
+
+
 def test_texts_stay_where_no_language_is_declared(spark):
     table = spark.createDataFrame([(k, "the and with", None, "a") for k in range(20)] + [(20, None, "en", "a")], "doc_id long, text string, lang string, source string")
     assert drop_unidentified(table).count() == 21
