@@ -56,9 +56,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Latin letters in lower case need no normalizing, which is half of the tokenizer's work.
-        self.plain = Tokenizer.from_file(path)
-        self.plain.normalizer = None
+        self.normalizer = self.tokenizer.normalizer
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, np.bool_)
         self.ends_word[[k for t, k in vocabulary.items() if t.endswith("</w>")]] = True
@@ -66,8 +64,9 @@ class WordTokenizer:
         self.older: dict[bytes, bytes] = {}
 
     def _encoded(self, text: str, normal: bool = False) -> np.ndarray:
-        tokenizer = self.plain if normal else self.tokenizer
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        # Latin letters in lower case need no normalizing, which is half of the tokenizer's work.
+        self.tokenizer.normalizer = None if normal else self.normalizer
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, new: list[bytes]) -> None:
         """Tokenize words: runs of letters all at once, as each of them ends at a token that ends a word."""
