@@ -38,7 +38,7 @@ from ambulytics.sources.feeds import read_feed
 from ambulytics.sources.schemas import CORE_FACT_COLUMNS, FACT_COLUMNS
 from ambulytics.sources.sinks import append_missing, append_to_table, publish, write_parquet
 from ambulytics.streaming.alerts import breach_alerts, raise_alerts
-from ambulytics.streaming.kpis import KPI_COLUMNS, read_event_stream, run_available, windowed_kpis
+from ambulytics.streaming.kpis import KPI_COLUMNS, read_event_stream, read_recorded_events, run_available, windowed_kpis
 from ambulytics.streaming.loading import LOADED_COLUMNS, load_incident_stream
 
 
@@ -717,7 +717,7 @@ def stream_window_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sla_breach_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the breach alert stream over the recorded events present now and return the alerts raised."""
-    alerts = breach_alerts(read_event_stream(spark, source_dir, file_glob="stream_events.parquet"))
+    alerts = breach_alerts(read_recorded_events(spark, source_dir))
     table = f"mart.{_run_name('sla_breach_alerts')}"
     raise_alerts(alerts, table, join_path(fresh_location(spark, "stream"), "checkpoint"), available_now=True).awaitTermination()
     return spark.table(table).select(*alerts.columns)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ambulytics.functions.timestamps import as_instant, as_wall_clock, parse_feed_timestamp
+from ambulytics.session import join_path
 from ambulytics.sources.schemas import STREAM_EVENTS
 
 KPI_COLUMNS = [
@@ -45,6 +46,12 @@ def read_event_stream(spark: SparkSession, folder: str, fmt: str = "parquet", fi
     return reader.format(fmt).load(folder)
 
 
+def read_recorded_events(spark: SparkSession, root: str) -> DataFrame:
+    """The feed ``<root>/stream_events.parquet`` as a stream, whether it is a single file or a folder of files."""
+    # A stream takes a folder or a pattern, but no plain file; this pattern matches either by its exact name.
+    return read_event_stream(spark, join_path(root, "{stream_events.parquet}"))
+
+
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add ``event_time``, the instant of the parsed wall-clock time; drop rows whose time does not parse."""
     return events.withColumn("event_time", as_instant(parse_feed_timestamp("incident_ts"))).where(

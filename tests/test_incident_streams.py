@@ -2,6 +2,7 @@ import datetime
 
 from test_streaming import append, event
 
+from ambulytics.plans import jobs
 from ambulytics.streaming.alerts import breach_alerts, raise_alerts
 from ambulytics.streaming.kpis import read_event_stream
 from ambulytics.streaming.loading import LOADED_COLUMNS, load_incident_stream
@@ -61,3 +62,14 @@ def test_an_alert_is_raised_with_the_third_breach_and_once(spark, scratch):
         # 10:15 lies in the hours from 9:30, 9:45, 10:00 and 10:15, of which all hold every event here.
         assert len(found) == (4 if expected else 0), step
         assert all((r["incident_count"], r["breach_count"]) == (4, 3) for r in found)
+
+
+def record_in_two_files(spark, root, first, second):
+    for rows in (first, second):
+        append(spark, f"{root}/stream_events.parquet", rows)
+
+
+def test_alerts_are_raised_from_a_feed_of_several_files(spark, scratch):
+    breaches = [event(k, f"2026-07-01 10:{15 + k}:00", minutes=50) for k in range(3)]
+    record_in_two_files(spark, scratch, breaches[:1], breaches[1:])
+    assert [r["breach_count"] for r in jobs.sla_breach_alerts_job(spark, scratch).collect()] == [3] * 4
