@@ -725,7 +725,7 @@ def sla_breach_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_incident_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the recorded events present now as a stream, each incident once, and return the stored table."""
-    events = read_event_stream(spark, source_dir, file_glob="stream_events.parquet")
+    events = read_recorded_events(spark, source_dir)
     table = f"core.{_run_name('stream_incidents')}"
     checkpoint = join_path(fresh_location(spark, "stream"), "checkpoint")
     load_incident_stream(events, table, f"{table}_rejected", checkpoint, available_now=True).awaitTermination()

@@ -73,3 +73,8 @@ def test_alerts_are_raised_from_a_feed_of_several_files(spark, scratch):
     breaches = [event(k, f"2026-07-01 10:{15 + k}:00", minutes=50) for k in range(3)]
     record_in_two_files(spark, scratch, breaches[:1], breaches[1:])
     assert [r["breach_count"] for r in jobs.sla_breach_alerts_job(spark, scratch).collect()] == [3] * 4
+
+
+def test_incidents_are_loaded_from_a_feed_of_several_files(spark, scratch):
+    record_in_two_files(spark, scratch, EVENTS[:2], EVENTS[1:])
+    assert sorted(r["incident_id"] for r in jobs.stream_incident_load_job(spark, scratch).collect()) == [1, 2, 3]
