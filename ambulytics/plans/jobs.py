@@ -38,7 +38,7 @@ from ambulytics.sources.feeds import read_feed
 from ambulytics.sources.schemas import CORE_FACT_COLUMNS, FACT_COLUMNS
 from ambulytics.sources.sinks import append_missing, append_to_table, publish, write_parquet
 from ambulytics.streaming.alerts import breach_alerts, raise_alerts
-from ambulytics.streaming.kpis import KPI_COLUMNS, read_event_stream, read_recorded_events, run_available, windowed_kpis
+from ambulytics.streaming.kpis import KPI_COLUMNS, read_recorded_events, run_available, windowed_kpis
 from ambulytics.streaming.loading import LOADED_COLUMNS, load_incident_stream
 
 
@@ -710,7 +710,7 @@ def backtest_volume_forecast_job(spark: SparkSession, source_dir: str) -> DataFr
 def stream_window_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the windowed KPI stream over the recorded events present now and return what it appended."""
     root = fresh_location(spark, "stream")
-    events = read_event_stream(spark, source_dir, file_glob="stream_events.parquet")
+    events = read_recorded_events(spark, source_dir)
     run_available(windowed_kpis(events), join_path(root, "kpis"), join_path(root, "checkpoint"))
     return spark.read.parquet(join_path(root, "kpis")).select(*KPI_COLUMNS)
 

@@ -78,3 +78,10 @@ def test_alerts_are_raised_from_a_feed_of_several_files(spark, scratch):
 def test_incidents_are_loaded_from_a_feed_of_several_files(spark, scratch):
     record_in_two_files(spark, scratch, EVENTS[:2], EVENTS[1:])
     assert sorted(r["incident_id"] for r in jobs.stream_incident_load_job(spark, scratch).collect()) == [1, 2, 3]
+
+
+def test_windows_are_counted_over_a_feed_of_several_files(spark, scratch):
+    times = ["2026-07-01 10:01:00", "2026-07-01 10:14:59", "2026-07-01 12:00:00"]
+    events = [event(k, t) for k, t in enumerate(times)]
+    record_in_two_files(spark, scratch, events[:1], events[1:])
+    assert [(r["window_start"].hour, r["incident_count"]) for r in jobs.stream_window_kpis_job(spark, scratch).collect()] == [(10, 2)]
