@@ -4,9 +4,9 @@ A window ``row_number()`` without a partition moves every row into one task.
 Instead the rows are range-partitioned on the ordering columns (Spark samples
 the bounds, so a hot value is spread over partitions as long as the later
 columns vary), sorted within each partition, and numbered by position. The
-per-partition row counts -- one small row per partition, a size fixed by the
-partition count -- give each partition its offset, which is broadcast back.
-The result equals a global numbering in the order given.
+per-partition row counts -- one small row per partition -- give each
+partition its offset, which is broadcast back. The result equals a global
+numbering in the order given.
 
 The positioned rows are checkpointed (to the cluster's checkpoint folder)
 before they are counted: the counts and the final keys must come from the
@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ambulytics.session import shared_root
+from ambulytics.session import shared_root, shuffled_over, tasks_for
 
 _PART = "__seq_part"
 _POS = "__seq_pos"
@@ -37,6 +37,24 @@ def _sort_columns(order_by: Sequence) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
+def _positioned(df: DataFrame, keys: list[Column], num_partitions: int | None) -> DataFrame:
+    """Rows in ranges of the keys, with their partition and place in it; by default the partitions grow with the rows."""
+    spark = df.sparkSession
+    parts = num_partitions or tasks_for(df)
+    shared_root(spark)
+    with shuffled_over(spark, parts):
+        return (
+            df.repartitionByRange(parts, *keys)
+            .sortWithinPartitions(*keys)
+            .withColumn(_PART, F.spark_partition_id())
+            .withColumn(
+                _POS,
+                F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
+            )
+            .checkpoint(eager=True)
+        )
+
+
 def dense_sequence(
     df: DataFrame,
     order_by: Sequence,
@@ -44,20 +62,8 @@ def dense_sequence(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name`` (bigint) numbering the rows 1..N in ascending ``order_by`` (nulls first)."""
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_columns(order_by)
-    shared_root(spark)
-    ranged = (
-        df.repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(
-            _POS,
-            F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
-        )
-        .checkpoint(eager=True)
-    )
+    ranged = _positioned(df, keys, num_partitions)
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_ROWS))
     # At most `parts` rows: safe to order in one task and to broadcast.
     offsets = sizes.select(
@@ -96,21 +102,9 @@ def sequence_within(
     group is ever gathered into one task, however large it is. Null group
     values form their own group.
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(partition_by)
     keys = _sort_columns(groups) + _sort_columns(order_by)
-    shared_root(spark)
-    ranged = (
-        df.repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(
-            _POS,
-            F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
-        )
-        .checkpoint(eager=True)
-    )
+    ranged = _positioned(df, keys, num_partitions)
     # One row per (partition, group): at most partitions + groups rows.
     stats = ranged.groupBy(_PART, *groups).agg(
         F.count(F.lit(1)).alias(_ROWS), F.min(_POS).alias("__seq_first")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulytics.functions.timestamps import local_time, month_key
+from ambulytics.session import tasks_for
 
 
 def with_month(fact: DataFrame, ts: str = "incident_ts", name: str = "incident_month") -> DataFrame:
@@ -39,8 +40,7 @@ def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "errorifexi
     Rows are dealt by range on ``by`` and then on a hash of the row, so a value with a large
     share of the rows gets as many files as it needs, and a small one mostly a single file.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, by, _row_hash(df)).write.mode(mode).partitionBy(by).parquet(path)
+    df.repartitionByRange(tasks_for(df), by, _row_hash(df)).write.mode(mode).partitionBy(by).parquet(path)
 
 
 def month_bounds(start: datetime.datetime, end: datetime.datetime) -> tuple[int, int]:
@@ -68,7 +68,7 @@ def read_time_range(
 
 def write_clustered(df: DataFrame, path: str, by: Sequence[str], files: int | None = None, mode: str = "errorifexists") -> None:
     """Range-partition files on ``by`` and sort rows within each file by the same columns."""
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = files or tasks_for(df)
     df.repartitionByRange(n, *by, _row_hash(df)).sortWithinPartitions(*by).write.mode(mode).parquet(path)
 
 
@@ -81,7 +81,7 @@ def write_for_lookup(
     mode: str = "errorifexists",
 ) -> None:
     """Clustered on the lookup keys, with a Parquet bloom filter per key column."""
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = files or tasks_for(df)
     writer = df.repartitionByRange(n, *keys, _row_hash(df)).sortWithinPartitions(*keys).write.mode(mode)
     for k in keys:
         writer = writer.option(f"parquet.bloom.filter.enabled#{k}", "true").option(
@@ -117,7 +117,7 @@ def write_grid(df: DataFrame, path: str, by: Sequence[str], slices: int = 4, sam
     hold. Nulls lie in the first slice. Large cells of the grid are dealt to several files. The cell is a partition column of
     the stored table, ``grid_cell``.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = tasks_for(df)
     share = min(1.0, sample_rows / max(df.count(), 1))
     sample = df.where(F.pmod(_row_hash(df), F.lit(1_000_003)) < share * 1_000_003).select(*by).toPandas()
     cell = F.lit(0)

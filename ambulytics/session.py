@@ -1,4 +1,4 @@
-"""Locations for the tables a job writes.
+"""Locations for the tables a job writes, and the number of tasks that share its rows.
 
 Jobs that write tables (curated star, partitioned facts, streams) put them
 under the shared folder that the cluster names in ``spark.checkpoint.dir``, so
@@ -11,8 +11,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+#: Rows that one task of a large shuffle gets, about 50 to 100 MB of incidents.
+ROWS_PER_TASK = 500_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,3 +45,19 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 def join_path(root: str, *parts: str) -> str:
     """Join path segments with '/', which works for local paths and URIs alike."""
     return "/".join([root.rstrip("/"), *parts])
+
+
+def tasks_for(df: DataFrame) -> int:
+    """Partitions for a shuffle of df: the session's number, or more where its tasks would get too many rows."""
+    return max(int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS)), -(-df.count() // ROWS_PER_TASK))
+
+
+@contextmanager
+def shuffled_over(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Jobs that run inside use at least so many partitions for the shuffles of joins and groupings too."""
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(max(partitions, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)

@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ambulytics import session
 from ambulytics.operators import layout
+from ambulytics.operators.keys import dense_sequence
 from ambulytics.plans import maintenance
 from ambulytics.plans.core import audit_time, core_fact, core_rows
 from ambulytics.plans.reports import daily_hospital_metrics
@@ -215,3 +217,14 @@ def test_lookup_pushes_equality_filters_to_the_scan(spark, scratch):
     plan = layout.lookup(spark, scratch + "/l", {"hospital_id": "H001", "incident_type": "Trauma"})._jdf.queryExecution().executedPlan().toString()
     # The plan text is abbreviated; the visible part names both pushed columns.
     assert "PushedFilters: [IsNotNull(hospital_id), IsNotNull(incident_type), EqualTo(hospital_id,H001)" in plan
+
+
+def test_more_rows_are_shared_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    numbered = dense_sequence(spark.range(2000).withColumn("month", F.lit(202601)), ["id"], "number")
+    assert numbered.where("number != id + 1").count() == 0
+    assert numbered.select(F.spark_partition_id()).distinct().count() >= 15
+    layout.write_partitioned(numbered, scratch + "/m", "month")
+    assert len(glob.glob(scratch + "/m/month=202601/*.parquet")) >= 15
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
