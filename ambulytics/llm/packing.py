@@ -15,12 +15,14 @@ an id are packed as separate documents. Columns besides id and text are ignored.
 from __future__ import annotations
 
 import os
-import unicodedata
+import string
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,27 +31,47 @@ from ambulytics.llm.tables import read_table, saved, small_batches, type_of
 CAPACITY = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Words that are remembered, at about 50 bytes each.
 CACHED_WORDS = 400_000
-#: ASCII punctuation but the apostrophe, which can begin a token with letters.
-PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
-#: Bytes of words of ASCII letters and the composed Latin letters up to U+024F.
-LATIN = bytes([*range(65, 91), *range(97, 123), *range(0x80, 0xC0), *range(0xC3, 0xCA)])
+#: Words that are tokenized in one call, so that what the tokenizer returns about them stays small.
+WORDS_A_CALL = 10_000
+#: Words of ASCII letters and the composed Latin letters up to U+024F, but the dotted capital I, which lower case takes apart.
+LATIN_WORD = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+$"
 
 
-def ends_in_letter(word: bytes) -> bool:
-    """Whether a word still ends in a letter when it is composed and in lower case.
+def _bytes_in(characters: bytes) -> np.ndarray:
+    """For each byte, whether it is one of the characters."""
+    return np.isin(np.arange(256), list(characters))
 
-    Some capitals leave a combining mark behind, which belongs to the punctuation that follows.
+
+CAPITAL, LETTER = _bytes_in(string.ascii_uppercase.encode()), _bytes_in(string.ascii_letters.encode())
+SPACE = _bytes_in(b" \t\n\v\f\r")
+#: Punctuation that follows words and is in no special token such as <|endoftext|>.
+CLOSING = _bytes_in(b".,;:!?\")")
+
+
+def split_words(texts: list[str | None]) -> pa.Array:
+    """The words of each text, with punctuation after an ASCII letter apart and the first letter in lower case.
+
+    Both leave the token ids as they are and make for fewer different words. A capital before a combining
+    mark stays, as the two may be composed only in lower case.
     """
-    return word.isalpha() or bool(word) and word.decode().isalpha() and unicodedata.normalize("NFC", word.decode()).lower()[-1].isalpha()
+    encoded = [(t or "").encode("utf-8", "replace") for t in texts]
+    ends = np.cumsum([0, *map(len, encoded)])
+    data = np.frombuffer(b" " + b"".join(encoded) + b" ", np.uint8)
+    before, own, after = data[:-2], data[1:-1], data[2:]
+    plain = own + 32 * (CAPITAL[own] & SPACE[before] & (after < 0xCC)).astype(np.uint8)
+    cuts = np.flatnonzero(LETTER[before] & CLOSING[own])
+    offsets = ends + np.searchsorted(cuts, ends)
+    spaced = np.insert(plain, cuts, ord(" "))
+    return pc.ascii_split_whitespace(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced)))
 
 
 class WordTokenizer:
     """Token ids of texts, for tokenizers that compose and lower-case texts, drop white space and so treat each word alone.
 
-    Words are tokenized once and remembered, as little-endian 32-bit ids. The memory holds the
-    CACHED_WORDS words seen last and up to as many from before, of which those that come up
-    again stay.
+    Each different word is tokenized once and remembered. When there are more than CACHED_WORDS, those
+    that came up in one batch only are forgotten, or all, if that does not make room.
     """
 
     def __init__(self, path: str):
@@ -60,61 +82,61 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, np.bool_)
         self.ends_word[[k for t, k in vocabulary.items() if t.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def _encoded(self, text: str, normal: bool = False) -> np.ndarray:
-        # Latin letters in lower case need no normalizing, which is half of the tokenizer's work.
-        self.tokenizer.normalizer = None if normal else self.normalizer
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, new: list[bytes]) -> None:
-        """Tokenize words: runs of letters all at once, as each of them ends at a token that ends a word."""
-        runs = [w for w in new if w.decode().isalpha()]
-        for normal, runs in ((True, [w for w in runs if not w.strip(LATIN)]), (False, [w for w in runs if w.strip(LATIN)])):
-            text = b" ".join(runs).decode()
-            ids = self._encoded(text.lower() if normal else text, normal)
+        self._keep(None)
+
+    def _keep(self, chosen: np.ndarray | None) -> None:
+        """Forget all words but the chosen ones."""
+        if chosen is None:
+            self.words, self.again = pa.array([], pa.large_string()), np.zeros(0, np.bool_)
+            self.starts, self.lengths, self.known = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
+        else:
+            self.known = self._joined(chosen)
+            self.words, self.lengths = self.words.take(pa.array(chosen)), self.lengths[chosen]
+            self.starts, self.again = np.cumsum(self.lengths) - self.lengths, np.zeros(len(chosen), np.bool_)
+
+    def _joined(self, words: np.ndarray) -> np.ndarray:
+        """Ids of remembered words, given by their numbers, one after another."""
+        lengths = self.lengths[words]
+        first = np.cumsum(lengths) - lengths
+        return self.known[np.repeat(self.starts[words] - first, lengths) + np.arange(lengths.sum())]
+
+    def _encoded(self, words: list[str], latin: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words, one after another, and their number for each word."""
+        if latin:
+            # Latin letters in lower case need no normalizing, and each word ends at a token that ends a word.
+            self.tokenizer.normalizer = None
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words).lower()], add_special_tokens=False)[0].ids, "<u4")
+            self.tokenizer.normalizer = self.normalizer
             ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(runs):
-                data, at = ids.tobytes(), 0
-                for word, end in zip(runs, (ends * 4).tolist(), strict=True):
-                    self.known[word] = data[at:end]
-                    at = end
-        for word in new:
-            if word not in self.known:
-                self.known[word] = self._encoded(word.decode()).tobytes()
-
-    def _remember(self, new: set[bytes]) -> None:
-        known, older = self.known, self.older
-        whole, cut = set(), []
-        for word in new:
-            if word in older:
-                known[word] = older[word]
-            elif word.isalpha():  # ASCII letters only
-                whole.add(word)
-            else:
-                # Letters are tokenized apart from the punctuation that follows or precedes them.
-                body = word.rstrip(PUNCTUATION)
-                if ends_in_letter(body):
-                    cut.append((word, body.lower() if body.isascii() else body, word[len(body) :]))
-                else:
-                    whole.add(word)
-        parts = whole.union(*[x[1:] for x in cut]) if cut else whole
-        parts.discard(b"")
-        known.update((w, older[w]) for w in parts if w not in known and w in older)
-        self._learn([w for w in parts if w not in known])
-        for word, body, end in cut:
-            known[word] = known[body] + known[end] if end else known[body]
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=0)
+        each = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([k for ids in each for k in ids], "<u4"), np.array([len(ids) for ids in each], np.int64)
+
+    def _learn(self, words: pa.Array, latin: bool) -> None:
+        parts = [self._encoded(words[k : k + WORDS_A_CALL].to_pylist(), latin) for k in range(0, len(words), WORDS_A_CALL)]
+        lengths = np.concatenate([self.lengths, *(x[1] for x in parts)])
+        self.known = np.concatenate([self.known, *(x[0] for x in parts)])
+        self.lengths, self.starts = lengths, np.cumsum(lengths) - lengths
+        self.words = pa.concat_arrays([self.words, words])
+        self.again = np.append(self.again, np.zeros(len(words), np.bool_))
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
-        words = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        distinct = set().union(*words)
-        new = distinct.difference(self.known)
-        if len(self.known) + 2 * len(new) > CACHED_WORDS:
-            self.known, self.older, new = {}, self.known, distinct
-        if new:
-            self._remember(new)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        """Ids of each text, as little-endian 32-bit numbers."""
+        split = split_words(texts)
+        words = split.values.dictionary_encode()
+        if len(self.words) > CACHED_WORDS:
+            often = np.flatnonzero(self.again)
+            self._keep(often if len(often) < 3 * CACHED_WORDS // 4 else None)
+        numbers = pc.fill_null(pc.index_in(words.dictionary, self.words), -1).to_numpy().astype(np.int64)
+        self.again[numbers[numbers >= 0]] = True
+        new = np.flatnonzero(numbers < 0)
+        latin = pc.match_substring_regex(words.dictionary.take(pa.array(new)), LATIN_WORD).to_numpy(zero_copy_only=False)
+        for some, is_latin in ((new[latin], True), (new[~latin], False)):
+            numbers[some] = len(self.words) + np.arange(len(some))
+            self._learn(words.dictionary.take(pa.array(some)), is_latin)
+        used = numbers[words.indices.to_numpy()]
+        return [self._joined(used[a:b]).tobytes() for a, b in pairwise(split.offsets.to_pylist())]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

@@ -92,3 +92,33 @@ def test_word_ids_are_the_tokenizers_own():
     texts = ["".join(rng.choices(letters, k=rng.randrange(1, 30))) for _ in range(5000)]
     for text, ids in zip(texts, words.ids(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_words_are_tokenized_once_and_in_small_calls():
+    words = packing.WordTokenizer(tokenizer_path())
+    calls, tokenizer = [], words.tokenizer
+
+    class Recorded:
+        normalizer = tokenizer.normalizer
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(sum(len(t.split()) for t in texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Recorded()
+    words.ids(["One one, one. (one", "one; One! one"])
+    assert sum(calls) == 6  # one, (one and four marks
+    calls.clear()
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words.ids([" ".join(a + b + c + d for a in letters for b in letters for c in letters for d in "xy")])
+    assert sum(calls) == 2 * 26**3 and max(calls) <= 10_000
+
+
+def test_forgotten_words_get_the_same_ids_again(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 40)
+    words = packing.WordTokenizer(tokenizer_path())
+    rng = random.Random(3)
+    for _ in range(60):
+        texts = [" ".join(f"w{chr(97 + min(25, int(rng.expovariate(0.2))))}{rng.choice('xyzß1')}" for _ in range(12)), "", "The end."]
+        for text, ids in zip(texts, words.ids(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
