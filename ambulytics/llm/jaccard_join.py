@@ -289,7 +289,9 @@ def similarity_groups(
     links = saved(_verified(pairs, classes, texts, percent), "closest-links")
     roots = connected_components(links)
     more = saved(_candidates(meetings, light, roots, percent), "open-pairs")
-    roots = connected_components(links.union(_verified(more, classes, texts, percent)))
+    # Saved first, as a task that runs two Python functions in a row keeps two Python workers, each with its own memory.
+    rest = saved(_verified(more, classes, texts, percent), "open-links")
+    roots = connected_components(links.union(rest))
     classes = classes.join(roots, classes["row"] == roots["node"], "left").withColumn("root", F.coalesce("root", "row"))
     smallest = classes.groupBy("root").agg(F.min("id").alias("component_id"))
     labels = classes.join(smallest, "root").select("set_key", "component_id", "n_equal")

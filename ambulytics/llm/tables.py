@@ -62,3 +62,5 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: int, size: int = 4 <<
             end = max(int(np.searchsorted(ends, limit, "right")), start + 1)
             yield batch.slice(start, end - start)
             start = end
+    # Spark keeps the worker for later tasks, and Arrow would keep the memory that this one has freed.
+    pa.default_memory_pool().release_unused()

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ambulytics.llm import jaccard_join
 from ambulytics.llm.exact_dedup import MAX_CHUNK, chunk_ends, drop_equal_texts, equal_text_groups
 from ambulytics.llm.jaccard_join import LISTED, drop_similar_texts, similarity_groups
 
@@ -84,6 +85,21 @@ def test_similarity_groups_match_all_pairs(docs, texts, listed):
     assert drop_similar_texts(docs).count() == len(set(root))
 
 
+def test_links_are_saved_before_they_are_joined_up(docs, monkeypatch, capsys):
+    plans, joined_up = [], jaccard_join.connected_components
+
+    def recorded(links):
+        capsys.readouterr()
+        links.explain()
+        plans.append(capsys.readouterr().out)
+        return joined_up(links)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", recorded)
+    similarity_groups(docs)
+    assert len(plans) == 2 and all("FileScan parquet" in p for p in plans)
+    assert not any("MapInArrow" in p for p in plans)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert equal_text_groups(none).count() == similarity_groups(none).count() == 0

@@ -1,5 +1,9 @@
+import re
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ambulytics.llm.tables import small_batches
 from ambulytics.llm.words import SLICE_BYTES, shingle_sets, word_hashes
@@ -38,3 +42,15 @@ def test_small_batches_keep_every_row_in_order():
     assert max(sum(len(x or "") for x in p.column(0).to_pylist()) for p in parts if p.num_rows > 1) <= 10
     assert list(small_batches(iter([batch.slice(0, 0)]), 0)) == []
     assert np.all([p.num_rows for p in parts])
+
+
+def test_memory_of_small_batches_is_given_back_at_the_end():
+    def own_mb():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    batch = pa.RecordBatch.from_arrays([pa.array(["a b " * 25] * 10_000)], ["text"])
+    before = own_mb()
+    for part in small_batches(iter([batch] * 3), 0):
+        derived = [pc.ascii_split_whitespace(part.column(0)) for _ in range(20)]
+        del derived
+    assert own_mb() - before < 20
