load_declared_star: join dimensions from their stored rows

Symptom: loading the declared tables shuffled several times the bytes of the incidents it read.
Evidence: with 160,000 incidents (7 MB of Parquet) 39 MB were written to shuffles and 39 MB read. Besides the numbering, the fact was dealt out by key once for the loaded and once for the rejected rows, to find references to rejected dimension rows. Spark took dimensions gathered from the incidents for as large as they are; for the same reason looking up the incident types sometimes moved every incident as well.
Fix: the dimensions are stored before the fact, and the fact is joined to their stored rejected rows. Keys are looked up in a stored copy of each dimension. Spark then knows the true sizes and still shuffles where a dimension is large.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2111 -> 1756 s, shuffle 4.86 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.47 GB, longest task 52 -> 46 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 9234 -> 8174 s, shuffle 34.41 -> 13.45 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.77 GB, longest task 84 -> 83 s, peak JVM execution memory of a task 285 -> 252 MB; with hot keys, at 1 GB of input CPU 1936 -> 1757 s, shuffle 5.57 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 54 -> 57 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -36,39 +36,42 @@ def checked_dimension(name: str, rows: DataFrame, rules: Sequence[ColumnRule] =
     return _tagged(rows, {f"{r.column_name} longer than {r.max_length}": r.breaks() for r in rules if r.table_name == name})
 
 
-def checked_fact(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """Rows of the fact with the references they break; ``dimensions`` are the checked ones, by their key in the fact.
+def checked_fact(fact: DataFrame, rejected: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the fact with the references they break; ``rejected`` are the dimensions' rejected rows, by their key in the fact.
 
     Keys come from the dimensions themselves, so a reference can only fail by being null or by pointing at a rejected row. There
-    are few of those, which keeps the joins small.
+    are few of those. Read from their tables, they have a size that Spark knows, so it need not move the fact to join them.
     """
     breaks = {}
-    for key, dimension in dimensions.items():
-        rejected = dimension.where(F.size("broken_rules") > 0).select(key, F.lit(True).alias(f"{key}_rejected"))
-        fact = fact.join(rejected, key, "left")
+    for key, rows in rejected.items():
+        fact = fact.join(rows.select(key, F.lit(True).alias(f"{key}_rejected")), key, "left")
         breaks[f"{key} missing"] = F.col(key).isNull()
         breaks[f"{key} of a rejected row"] = F.col(f"{key}_rejected")
-    return _tagged(fact, breaks).drop(*[f"{key}_rejected" for key in dimensions])
+    return _tagged(fact, breaks).drop(*[f"{key}_rejected" for key in rejected])
 
 
 def load_declared_star(spark: SparkSession, model: StarModel, database: str) -> DataFrame:
     """Replace the rows of the declared star tables in ``database`` and of their rejected_ tables; return counts per table."""
-    checked = {
+    dimensions = {
         "dim_date": checked_dimension("dim_date", model.dim_date),
         "dim_shift": checked_dimension("dim_shift", model.dim_shift),
         "dim_hospital": checked_dimension("dim_hospital", model.dim_hospital),
         "dim_incident_type": checked_dimension("dim_incident_type", model.dim_incident_type),
     }
     keys = {"date_key": "dim_date", "shift_key": "dim_shift", "hospital_key": "dim_hospital", "incident_type_key": "dim_incident_type"}
-    checked["fact_emergency_response"] = checked_fact(model.fact(), {key: checked[name] for key, name in keys.items()})
     offered = {
         "dim_date": model.dim_date, "dim_shift": model.dim_shift, "dim_hospital": model.hospitals,
         "dim_incident_type": model.valid.select("incident_type").distinct(), "fact_emergency_response": model.valid,
     }
     counts = []
-    for name, rows in checked.items():
+
+    def load(name: str, rows: DataFrame) -> None:
         loaded, rejected = f"{database}.{name}", f"{database}.rejected_{name}"
         replace_rows(spark, loaded, rows.where(F.size("broken_rules") == 0))
         replace_rows(spark, rejected, rows.where(F.size("broken_rules") > 0))
         counts.append((name, offered[name].count(), spark.table(loaded).count(), spark.table(rejected).count()))
+
+    for name, rows in dimensions.items():
+        load(name, rows)
+    load("fact_emergency_response", checked_fact(model.fact(), {key: spark.table(f"{database}.rejected_{name}") for key, name in keys.items()}))
     return spark.createDataFrame(counts, "table_name string, offered_rows bigint, loaded_rows bigint, rejected_rows bigint")

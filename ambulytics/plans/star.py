@@ -31,8 +31,9 @@ from ambulytics.functions.timestamps import (
 )
 from ambulytics.operators.keys import dense_int_keys, dense_sequence
 from ambulytics.operators.quality import parse_incident_fields, with_broken_rules
-from ambulytics.session import shared_root
+from ambulytics.session import fresh_location, shared_root
 from ambulytics.sources.schemas import DETAIL_COLUMNS, FACT_COLUMNS
+from ambulytics.sources.sinks import write_parquet
 
 SLA_MINUTES = 40
 
@@ -225,6 +226,17 @@ def incident_detail(star: DataFrame) -> DataFrame:
     return star.select(*DETAIL_COLUMNS)
 
 
+def stored_copy(dimension: DataFrame) -> DataFrame:
+    """The same rows, read back from files, whose size Spark knows.
+
+    Spark takes a dimension gathered from the incidents for about as large as they are, and would deal out every incident to
+    look up a few keys in it.
+    """
+    path = fresh_location(dimension.sparkSession, "dimension")
+    write_parquet(dimension, path)
+    return dimension.sparkSession.read.schema(dimension.schema).parquet(path)
+
+
 class StarModel:
     """The star tables of one load, defined lazily from the raw feeds.
 
@@ -274,7 +286,7 @@ class StarModel:
 
     @cached_property
     def fact_rows(self) -> DataFrame:
-        return fact_rows(self.valid, self.dim_hospital, self.dim_incident_type)
+        return fact_rows(self.valid, stored_copy(self.dim_hospital), stored_copy(self.dim_incident_type))
 
     def fact(self) -> DataFrame:
         """The numbered fact, as published."""

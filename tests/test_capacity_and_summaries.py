@@ -4,10 +4,10 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from sample import SAMPLE, incident_row, sample_hospitals, sample_incidents
+from sample import HOSPITALS, SAMPLE, incident_row, sample_hospitals, sample_incidents
 
 from ambulytics.operators import layout
-from ambulytics.plans import capacity, core, dashboard, percentile_store, reports, warehouse
+from ambulytics.plans import capacity, core, dashboard, declared, percentile_store, reports, warehouse
 from ambulytics.plans.declared import load_declared_star
 from ambulytics.plans.star import StarModel
 from ambulytics.plans.timeline import incident_event_timeline
@@ -89,6 +89,24 @@ def test_declared_load_sets_rejected_rows_aside(spark, scratch):
     assert "varchar(150)" in spark.sql("SHOW CREATE TABLE declared_core.dim_hospital").first()[0].lower()
 
 
+def test_declared_load_leaves_the_fact_where_it_lies(spark, scratch, monkeypatch):
+    """No join deals the fact out by key; a hospital id that comes twice gives an incident two rows, each judged by its own hospital."""
+    plans = {}
+
+    def replace(session, table, rows):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        warehouse.replace_rows(session, table, rows)
+
+    monkeypatch.setattr(declared, "replace_rows", replace)
+    warehouse.create_layered_tables(spark, f"{scratch}/tables", prefix="still_")
+    hospitals = sample_hospitals(spark, [*HOSPITALS, ("H001", "x" * 151, "Sacramento", "CA", "West", 1, 1)])
+    model = StarModel(sample_incidents(spark), hospitals, checkpoint=True)
+    counts = {r["table_name"]: tuple(r)[1:] for r in load_declared_star(spark, model, "still_core").collect()}
+    at_first = sum(r[3] == "H001" for r in SAMPLE)
+    assert counts["dim_hospital"] == (4, 3, 1) and counts["fact_emergency_response"] == (10, 10, at_first)
+    assert "SortMergeJoin" not in plans["still_core.fact_emergency_response"] + plans["still_core.rejected_fact_emergency_response"]
+
+
 def test_rollup_keeps_nameless_cities_apart_from_totals(spark):
     hospitals = [("H001", "a", None, "CA", "West", 1, 1), ("H002", "b", "Oakland", "CA", "West", 1, 1), ("H003", "c", None, "ca", "West", 1, 1)]
     groups = spark.createDataFrame([("Stroke", "Neuro")], "incident_type string, incident_group_name string")

@@ -209,3 +209,9 @@ def test_totals_merge_namesakes_keep_null_names_and_drop_unknown_hospitals(spark
 def test_totals_are_summed_before_the_hospitals_are_joined(model):
     plan = model.totals("full_date")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_keys_are_looked_up_without_moving_the_incidents(spark):
+    """Types are gathered from the incidents, yet Spark must not take them for as many."""
+    rows = StarModel(sample_incidents(spark), sample_hospitals(spark), checkpoint=True).fact_rows
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
