write_fact_by_month: write numbered rows where they lie

Symptom: the monthly fact shuffled almost seven times the bytes of the incidents it read.
Evidence: with 1.6 million incidents (44 MB of Parquet) Spark's event log shows 300 MB written to shuffles and 300 MB read: 224 MB to number the rows by time, then 75 MB to deal them out by month.
Fix: rows numbered by time already lie in ranges of months, so they are written without a second shuffle. The time as sent and the stored form of the metadata, which this table leaves out, no longer move with the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1428 -> 1170 s, shuffle 3.02 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.89 GB, longest task 54 -> 39 s, peak JVM execution memory of a task 71 -> 68 MB; at 6 GB of input CPU 6074 -> 5530 s, shuffle 18.16 -> 11.10 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 4.98 GB, longest task 92 -> 78 s, peak JVM execution memory of a task 252 -> 218 MB; with hot keys, at 1 GB of input CPU 1337 -> 1452 s, shuffle 2.98 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.87 GB, longest task 41 -> 60 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -34,13 +34,17 @@ def _row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*[c for c, kind in df.dtypes if not kind.startswith(("map", "variant"))])
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "errorifexists") -> None:
+def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "errorifexists", in_ranges: bool = False) -> None:
     """Write one folder per value of ``by``, each by a few tasks.
 
     Rows are dealt by range on ``by`` and then on a hash of the row, so a value with a large
     share of the rows gets as many files as it needs, and a small one mostly a single file.
+
+    Rows that already lie in ranges of ``by``, like those just numbered by time when ``by`` is
+    their month, are written where they are: set ``in_ranges`` for them.
     """
-    df.repartitionByRange(tasks_for(df), by, _row_hash(df)).write.mode(mode).partitionBy(by).parquet(path)
+    dealt = df if in_ranges else df.repartitionByRange(tasks_for(df), by, _row_hash(df))
+    dealt.write.mode(mode).partitionBy(by).parquet(path)
 
 
 def month_bounds(start: datetime.datetime, end: datetime.datetime) -> tuple[int, int]:

@@ -531,13 +531,14 @@ MONTHLY_COLUMNS = [
 def _monthly_fact(spark: SparkSession, source_dir: str) -> str:
     """Write the numbered fact with its incident time into monthly partitions; return the folder."""
     star = _star(spark, source_dir, checkpoint=True)
-    keyed = dense_sequence(star.fact_rows, FACT_ORDER, "response_key")
+    # Numbering moves whole rows; the time as sent and the stored form of the metadata are not in this table.
+    keyed = dense_sequence(star.fact_rows.drop("incident_ts", "metadata_norm"), FACT_ORDER, "response_key")
     rows = layout.with_month(
         keyed.withColumn("incident_ts", F.col("event_ts")).withColumn("created_at", core.audit_time(AUDIT_TIME))
     ).select(*MONTHLY_COLUMNS)
     path = join_path(fresh_location(spark, "layout"), "fact_emergency_response_monthly")
-    # A full load replaces the whole monthly table.
-    layout.write_partitioned(rows, path, "incident_month", mode="overwrite")
+    # A full load replaces the whole monthly table. Rows numbered by time lie in ranges of months.
+    layout.write_partitioned(rows, path, "incident_month", mode="overwrite", in_ranges=True)
     return path
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ambulytics import session
 from ambulytics.operators import layout
 from ambulytics.operators.keys import dense_sequence
-from ambulytics.plans import maintenance
+from ambulytics.plans import jobs, maintenance
 from ambulytics.plans.core import audit_time, core_fact, core_rows
 from ambulytics.plans.reports import daily_hospital_metrics
 from ambulytics.plans.star import StarModel
@@ -228,3 +228,17 @@ def test_more_rows_are_shared_by_more_tasks(spark, scratch, monkeypatch):
     layout.write_partitioned(numbered, scratch + "/m", "month")
     assert len(glob.glob(scratch + "/m/month=202601/*.parquet")) >= 15
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_monthly_files_keep_the_order_of_the_numbering(spark, scratch):
+    """The fact is moved once, to number it; its files then hold successive keys, also where incidents or hospitals are repeated."""
+    rows = [incident_row(k % 150, 5 + k % 20, k % 24, ("H001", "H002", None)[k % 3], "Fall", 3, 5, 50, 10, "911") for k in range(200)]
+    hospitals = sample_hospitals(spark)
+    write_parquet(sample_incidents(spark, rows), scratch + "/incidents.parquet")
+    write_parquet(hospitals.unionAll(hospitals.where("hospital_id = 'H002'")), scratch + "/hospitals.parquet")
+    fact = jobs.write_fact_by_month_job(spark, scratch)
+    files = fact.groupBy(F.input_file_name().alias("file")).agg(F.min("response_key").alias("low"), F.max("response_key").alias("high"))
+    ranges = sorted((r["low"], r["high"]) for r in files.collect())
+    count = 210 + sum(r[2] == "H002" for r in [*rows, *sample_incidents(spark).collect()])
+    assert len(ranges) > 1 and ranges[0][0] == 1 and ranges[-1][1] == count
+    assert all(after[0] == before[1] + 1 for before, after in zip(ranges, ranges[1:]))
