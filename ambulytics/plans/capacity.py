@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ambulytics.functions.timestamps import SHIFTS, parse_feed_timestamp, shift_key
-from ambulytics.session import shared_root
 
 
 def peak_response_load(valid: DataFrame) -> DataFrame:
@@ -40,23 +39,24 @@ def peak_response_load(valid: DataFrame) -> DataFrame:
             )
         ),
     )
-    shared_root(valid.sparkSession)
-    seconds = (
-        changes.groupBy("hospital_id", F.col("at").cast("date").alias("load_date"), "at")
-        .agg(F.sum("change").alias("change"), F.max("is_start").alias("is_start"))
-        .checkpoint(eager=True)
+    # Summed by second before they meet by day, so a busy day takes no more memory than its seconds do.
+    seconds = changes.groupBy("hospital_id", F.col("at").cast("date").alias("load_date"), "at").agg(
+        F.sum("change").alias("change"), F.max("is_start").alias("is_start")
     )
-    # One row per hospital and date, so these windows are bounded by the calendar.
-    before = Window.partitionBy("hospital_id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = seconds.groupBy("hospital_id", "load_date").agg(F.sum("change").alias("day_change"))
-    days = days.withColumn("carried", F.coalesce(F.sum("day_change").over(before), F.lit(0))).drop("day_change")
     so_far = Window.partitionBy("hospital_id", "load_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    running = seconds.withColumn("within_day", F.sum("change").over(so_far)).where("is_start")
-    loads = running.join(days, ["hospital_id", "load_date"]).withColumn("load", F.col("within_day") + F.col("carried"))
+    running = seconds.withColumn("within_day", F.sum("change").over(so_far))
+    # What is carried over from earlier dates is the same all day, so it doesn't decide which moment is the peak.
+    days = running.groupBy("hospital_id", "load_date").agg(
+        F.sum("change").alias("day_change"),
+        F.min(F.when(F.col("is_start"), F.struct((-F.col("within_day")).alias("least"), "at"))).alias("peak"),
+    )
+    # One row per hospital and date, so this window is bounded by the calendar.
+    before = Window.partitionBy("hospital_id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("day_change").over(before), F.lit(0))
     return (
-        loads.groupBy("hospital_id", "load_date")
-        .agg(F.min(F.struct((-F.col("load")).alias("least"), "at")).alias("peak"))
-        .select("hospital_id", "load_date", (-F.col("peak.least")).alias("peak_responses"), F.col("peak.at").alias("peak_ts"))
+        days.withColumn("carried", carried)
+        .where(F.col("peak").isNotNull())
+        .select("hospital_id", "load_date", (F.col("carried") - F.col("peak.least")).alias("peak_responses"), F.col("peak.at").alias("peak_ts"))
     )
 
 

@@ -1,5 +1,6 @@
 import datetime
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -55,6 +56,22 @@ def test_peaks_equal_a_count_of_overlaps(spark):
     assert found == expected
 
 
+def test_peak_load_meets_by_day_once_and_summed_by_second(spark):
+    """Repeated rows, a rerouted incident and one without a hospital beside one that stays open overnight."""
+    day = 24 * 60
+    rows = [
+        response(1, 60, day + 120), response(1, 60, day + 120), response(2, 70, 80), response(2, 75, 90),
+        response(3, day + 30, day + 40), response(4, day + 40, day + 50), response(5, 10, 20, None), response(6, 50, 50),
+    ]
+    peaks = capacity.peak_response_load(valid(spark, rows))
+    found = sorted((r["hospital_id"], r["peak_responses"], r["peak_ts"]) for r in peaks.collect())
+    assert found == [("H001", 2, DAY + datetime.timedelta(minutes=70)), ("H001", 2, DAY + datetime.timedelta(minutes=day + 30))]
+    plan = peaks._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+    assert re.search(r"Window [^\n]*AS within_day[^\n]*\n[^\n]*Aggregate ", plan)
+    assert capacity.peak_response_load(valid(spark, rows[6:])).count() == 0
+
+
 @pytest.mark.parametrize("names, types", [((), ()), (("Mercy General",), ()), (("Bay Medical", "Mercy General"), ("Trauma", "Stroke"))])
 def test_panels_are_the_same_from_the_stored_summary(spark, scratch, names, types):
     extra = [(*incident_row(1, 5, 9, "H001", "Stroke", 5, 5, 50, 1, "911")[:8], None, *incident_row(1, 5, 9, "H001", "Stroke", 5, 5, 50, 1, "911")[9:12], None, "{}")]
